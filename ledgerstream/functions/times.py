@@ -55,7 +55,7 @@ def field0_date(text: Column) -> Column:
     (``yyyyMMdd``), NULL when they are not a valid date."""
     head = F.substring(text, 1, 8)
     return F.when(
-        head.rlike(r"\A[0-9]{8}\z"), F.try_to_date(head, F.lit("yyyyMMdd"))
+        head.rlike(r"\A[0-9]{8}\z"), F.try_to_date(head, "yyyyMMdd")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstream.operators import errors, messages, records
-from ledgerstream.schemas import ACCOUNT_FEED, ACCOUNT_ENVELOPES, RAW_LINES, TRANSFER_MESSAGES
+from ledgerstream.schemas import ACCOUNT_ENVELOPES, RAW_LINES, TRANSFER_MESSAGES
 from ledgerstream.sources import TableSet, topics
 
 
@@ -73,6 +73,11 @@ def parse_account_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.parse_account_activity(explode_account_lines(spark, data_dir))
 
 
+def typed_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed transfer rows that the delivered messages contain."""
+    return records.transfer_rows(parse_transfer_lines(spark, data_dir))
+
+
 def transfer_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transfer line that ingestion sets aside, with its reason."""
     return errors.line_rejects(parse_transfer_lines(spark, data_dir), "transfer", "message_id")
@@ -123,13 +128,3 @@ def raw_archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
                                          .withColumn("line_no", F.lit(None).cast("int")),
                                          "account", "message_id"))
     )
-
-
-__all__ = [
-    "account_rejects", "decode_payloads", "explode_account_lines",
-    "explode_transfer_lines", "message_event_time", "parse_account_lines",
-    "parse_transfer_lines", "raw_archive_rejects", "read_account_envelopes",
-    "read_transfer_messages", "rebuild_account_activity_from_raw",
-    "rebuild_transfers_from_raw", "stop_message_cut", "transfer_rejects",
-    "unwrap_envelopes", "ACCOUNT_FEED",
-]
