@@ -1,0 +1,23 @@
+"""Joins whose broadcast side is checked, not assumed, to be small."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows broadcast to every executor.  A few million short
+# rows stay well within an executor's memory; above it the join shuffles and
+# adaptive execution splits skewed partitions.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def checked_join(large: DataFrame, small: DataFrame, on, how: str = "inner",
+                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``large`` with ``small``, broadcasting ``small`` only when it
+    has at most ``max_rows`` rows.  ``small`` is persisted (spilling to disk
+    if needed) so the count and the join read it once."""
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if small.count() <= max_rows:
+        return large.join(F.broadcast(small), on, how)
+    return large.join(small, on, how)
