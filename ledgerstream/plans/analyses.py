@@ -15,6 +15,14 @@ from ledgerstream.schemas import (
     TRANSFER_MESSAGES,
 )
 from ledgerstream.operators import errors, messages
+from ledgerstream.plans.sql_rules import (
+    MESSAGE_EVENT_TIME,
+    TRANSFER_LINES,
+    ascii_norm,
+    field0_time,
+    parsed_accounts,
+    parsed_transfers,
+)
 from ledgerstream.sources import TableSet
 
 
@@ -172,3 +180,129 @@ def reject_counts_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
         "account", "event_id"))
     return transfer.unionByName(account).groupBy("feed", "reason", "severity").agg(
         F.count(F.lit(1)).alias("rows"))
+
+
+# --- the same results stated in DuckDB SQL over the stored tables ---------
+
+TRANSFER_VOLUME_BY_SOURCE_ACCOUNT_SQL = """
+SELECT srcacct, count(*) AS transfers, sum(amount) AS total_amount,
+       count(DISTINCT destacct) AS destinations
+FROM transfer_activities GROUP BY srcacct"""
+
+TOP_SOURCE_ACCOUNTS_BY_AMOUNT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, srcacct) AS INTEGER) AS rank,
+       srcacct, total_amount
+FROM (SELECT srcacct, sum(amount) AS total_amount FROM transfer_activities GROUP BY srcacct)
+ORDER BY total_amount DESC, srcacct LIMIT 10"""
+
+DAILY_TRANSFER_TOTALS_BY_ACTION_SQL = f"""
+SELECT CASE WHEN regexp_full_match(substr("timestamp", 1, 8), '[0-9]{{8}}')
+            THEN CAST(try_strptime(substr("timestamp", 1, 8), '%Y%m%d') AS DATE) END AS day,
+       {ascii_norm("action")} AS action,
+       count(*) AS transfers, sum(amount) AS total_amount
+FROM transfer_activities GROUP BY ALL"""
+
+TRANSFERS_BETWEEN_ACCOUNT_PAIRS_SQL = """
+SELECT srcacct, destacct, count(*) AS transfers, sum(amount) AS total_amount
+FROM transfer_activities GROUP BY srcacct, destacct"""
+
+SELF_TRANSFERS_SQL = """
+SELECT * FROM transfer_activities WHERE srcacct = destacct"""
+
+AMOUNT_SIGN_BY_ACTION_SQL = f"""
+SELECT {ascii_norm("action")} AS action, count(*) AS transfers,
+       count(*) FILTER (WHERE amount < 0) AS negative,
+       count(*) FILTER (WHERE amount = 0) AS zero,
+       count(*) - count(*) FILTER (WHERE amount < 0) - count(*) FILTER (WHERE amount = 0) AS positive
+FROM transfer_activities GROUP BY ALL"""
+
+CUSTOMER_NAME_VARIANTS_SQL = """
+SELECT srcacct, count(DISTINCT customername) AS names, count(*) AS transfers
+FROM transfer_activities GROUP BY srcacct HAVING count(DISTINCT customername) >= 2"""
+
+TRANSFER_TIME_FROM_ID_SQL = f"""
+SELECT "timestamp", {field0_time('"timestamp"')} AS ts
+FROM (SELECT DISTINCT "timestamp" FROM transfer_activities)"""
+
+IP_ADDRESSES_PER_ACCOUNT_SQL = """
+SELECT accountnumber, count(*) AS actions,
+       count(DISTINCT CASE WHEN ipaddress <> '' THEN ipaddress END) AS addresses
+FROM account_activities GROUP BY accountnumber"""
+
+SHARED_IP_ACCOUNTS_SQL = """
+SELECT ipaddress, count(DISTINCT accountnumber) AS accounts, count(*) AS actions
+FROM account_activities WHERE ipaddress <> ''
+GROUP BY ipaddress HAVING count(DISTINCT accountnumber) >= 2"""
+
+ACCOUNT_ACTIONS_BY_ACTOR_SQL = f"""
+SELECT {ascii_norm("actionby")} AS actionby, {ascii_norm("action")} AS action, count(*) AS actions
+FROM account_activities GROUP BY ALL"""
+
+NULL_ACTIONID_RATE_BY_ACTION_SQL = f"""
+SELECT {ascii_norm("action")} AS action, count(*) AS actions,
+       count(*) FILTER (WHERE actionid IS NULL) AS null_actionid,
+       CAST(count(*) FILTER (WHERE actionid IS NULL) AS DOUBLE) / count(*) AS null_rate
+FROM account_activities GROUP BY ALL"""
+
+FIRST_AND_LAST_ACTION_PER_ACCOUNT_SQL = """
+SELECT accountnumber, min(id) AS first_id, max(id) AS last_id, count(*) AS actions
+FROM account_activities GROUP BY accountnumber"""
+
+RECONCILE_TRANSFER_COUNTS_SQL = f"""
+WITH {TRANSFER_LINES}, {parsed_transfers("transfer_lines", "p")},
+d AS (SELECT message_id, count(*) AS deliveries FROM transfer_messages GROUP BY message_id),
+c AS (SELECT message_id, count(*) AS n,
+             count(*) FILTER (WHERE error IS NULL) AS good,
+             count(*) FILTER (WHERE error = 'too_few_fields') AS short,
+             count(*) FILTER (WHERE error = 'bad_amount') AS bad
+      FROM p GROUP BY message_id)
+SELECT d.message_id, d.deliveries,
+       CAST(COALESCE(c.n, 0) // d.deliveries AS INTEGER) AS lines,
+       CAST(COALESCE(c.good, 0) // d.deliveries AS INTEGER) AS good_lines,
+       CAST(COALESCE(c.short, 0) // d.deliveries AS INTEGER) AS too_few_fields,
+       CAST(COALESCE(c.bad, 0) // d.deliveries AS INTEGER) AS bad_amount
+FROM d LEFT JOIN c USING (message_id)"""
+
+REDELIVERED_MESSAGES_SQL = """
+SELECT 'transfer' AS feed, message_id, count(*) AS deliveries
+FROM transfer_messages GROUP BY message_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'account' AS feed, event_id AS message_id, count(*) AS deliveries
+FROM account_envelopes GROUP BY event_id HAVING count(*) >= 2"""
+
+DEDUPE_TRANSFER_MESSAGES_SQL = """
+SELECT DISTINCT ON (message_id) message_id, publish_time, ordering_key, attributes, payload
+FROM transfer_messages"""
+
+DEDUPE_ACCOUNT_ENVELOPES_SQL = """
+SELECT DISTINCT ON (event_id) event_id, event_time, source, body FROM account_envelopes"""
+
+LATE_TRANSFER_MESSAGES_SQL = f"""
+WITH {MESSAGE_EVENT_TIME}
+SELECT DISTINCT message_id, publish_time, event_time,
+       (epoch_us(publish_time) - epoch_us(event_time)) / 1e6 AS lag_seconds
+FROM message_times
+WHERE event_time IS NOT NULL AND epoch_us(publish_time) - epoch_us(event_time) > 3600000000"""
+
+EVENT_TIME_COVERAGE_BY_DAY_SQL = f"""
+WITH {MESSAGE_EVENT_TIME},
+m AS (SELECT DISTINCT ON (message_id) message_id, CAST(publish_time AS DATE) AS day,
+             event_time IS NOT NULL AS has_time,
+             COALESCE(epoch_us(publish_time) - epoch_us(event_time) > 3600000000, false) AS late
+      FROM message_times)
+SELECT day, count(*) AS messages, count(*) FILTER (WHERE has_time) AS with_event_time,
+       count(*) FILTER (WHERE NOT has_time) AS without_event_time,
+       count(*) FILTER (WHERE late) AS late
+FROM m GROUP BY day"""
+
+RAW_ARCHIVE_ERROR_COUNTS_SQL = f"""
+WITH {parsed_transfers("transfer_raw", "t")}, {parsed_accounts("account_raw", "a")}
+SELECT 'transfer' AS archive, COALESCE(error, 'ok') AS outcome, count(*) AS lines
+FROM t GROUP BY ALL
+UNION ALL
+SELECT 'account' AS archive, COALESCE(error, warning, 'ok') AS outcome, count(*) AS lines
+FROM a GROUP BY ALL"""
+
+DUPLICATE_RAW_LINES_SQL = """
+SELECT message, count(*) AS copies FROM transfer_raw
+WHERE message IS NOT NULL GROUP BY message HAVING count(*) >= 2"""

@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstream.operators import errors, messages, records
+from ledgerstream.plans.sql_rules import (
+    MESSAGE_EVENT_TIME,
+    TRANSFER_LINES,
+    parsed_accounts,
+    parsed_transfers,
+)
 from ledgerstream.schemas import ACCOUNT_ENVELOPES, RAW_LINES, TRANSFER_MESSAGES
 from ledgerstream.sources import TableSet, topics
 
@@ -128,3 +134,32 @@ def raw_archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
                                          .withColumn("line_no", F.lit(None).cast("int")),
                                          "account", "message_id"))
     )
+
+
+# --- the same results stated in DuckDB SQL over the stored tables ---------
+
+TRANSFER_COLUMNS_SQL = 'p."timestamp", p.ipaddr, p.action, p.srcacct, p.destacct, p.amount, p.customername'
+ACCOUNT_COLUMNS_SQL = "p.id, p.ipaddress, p.action, p.accountnumber, p.actionid, p.name, p.actionby"
+
+EXPLODE_TRANSFER_LINES_SQL = f"""WITH {TRANSFER_LINES}
+SELECT message_id, line_no, message FROM transfer_lines"""
+
+PARSE_TRANSFER_LINES_SQL = f"""WITH {TRANSFER_LINES}, {parsed_transfers("transfer_lines", "p")}
+SELECT p.message_id, p.line_no, p.message, {TRANSFER_COLUMNS_SQL}, p.error FROM p"""
+
+TYPED_TRANSFERS_SQL = f"""WITH {TRANSFER_LINES}, {parsed_transfers("transfer_lines", "p")}
+SELECT {TRANSFER_COLUMNS_SQL} FROM p WHERE p.error IS NULL"""
+
+TRANSFER_REJECTS_SQL = f"""WITH {TRANSFER_LINES}, {parsed_transfers("transfer_lines", "p")}
+SELECT 'transfer' AS feed, 'line' AS stage, p.error AS reason, 'error' AS severity,
+       p.message_id, p.line_no, p.message AS input
+FROM p WHERE p.error IS NOT NULL"""
+
+REBUILD_TRANSFERS_FROM_RAW_SQL = f"""WITH {parsed_transfers("transfer_raw", "p")}
+SELECT {TRANSFER_COLUMNS_SQL} FROM p WHERE p.error IS NULL"""
+
+REBUILD_ACCOUNT_ACTIVITY_FROM_RAW_SQL = f"""WITH {parsed_accounts("account_raw", "p")}
+SELECT {ACCOUNT_COLUMNS_SQL} FROM p WHERE p.error IS NULL"""
+
+MESSAGE_EVENT_TIME_SQL = f"""WITH {MESSAGE_EVENT_TIME}
+SELECT message_id, publish_time, event_time FROM message_times"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstream.operators import asof, graphs, messages, records, scoring, sessions, sketches, status
+from ledgerstream.plans.sql_rules import MESSAGE_EVENT_TIME, ascii_norm, field0_time, parsed_transfers
 from ledgerstream.plans.workspace import Workspace
 from ledgerstream.schemas import (
     ACCOUNT_ACTIVITIES,
@@ -107,3 +108,73 @@ def heavy_hitter_source_accounts(spark: SparkSession, data_dir: str) -> DataFram
 def score_unusual_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed transfer scored for how unusual it is for its account."""
     return scoring.score_transfers(_transfers(spark, data_dir))
+
+
+# --- the same results stated in DuckDB SQL over the stored tables ---------
+
+TRANSFERS_PER_MINUTE_SQL = f"""
+WITH {MESSAGE_EVENT_TIME},
+m AS (SELECT DISTINCT ON (message_id) * FROM message_times WHERE event_time IS NOT NULL),
+l AS (SELECT message_id, event_time, unnest(lines) AS message
+      FROM (SELECT message_id, event_time,
+                   CASE WHEN regexp_full_match(payload, '\\n+') THEN []::VARCHAR[]
+                        ELSE string_split(rtrim(payload, chr(10)), chr(10)) END AS lines
+            FROM m)),
+{parsed_transfers("l", "p")}
+SELECT make_timestamp(minute_no * 60000000) AS window_start,
+       make_timestamp((minute_no + 1) * 60000000) AS window_end,
+       count(*) AS transfers, sum(amount) AS total_amount
+FROM (SELECT *, epoch_us(event_time) // 60000000 AS minute_no FROM p WHERE error IS NULL)
+GROUP BY minute_no"""
+
+ACCOUNT_ACTIVITY_SESSIONS_SQL = f"""
+WITH a AS (SELECT accountnumber, {field0_time("id")} AS t FROM account_activities),
+b AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL
+                       OR epoch_us(t) - epoch_us(lag(t) OVER w) > 1800000000 THEN 1 ELSE 0 END AS new
+      FROM a WHERE t IS NOT NULL
+      WINDOW w AS (PARTITION BY accountnumber ORDER BY t)),
+c AS (SELECT *, sum(new) OVER (PARTITION BY accountnumber ORDER BY t
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s FROM b)
+SELECT accountnumber, min(t) AS session_start, max(t) AS session_end, count(*) AS actions
+FROM c GROUP BY accountnumber, s"""
+
+TRANSFERS_AFTER_CREDENTIAL_CHANGE_SQL = f"""
+WITH t AS (SELECT row_number() OVER () AS rid, "timestamp", srcacct, destacct, amount,
+                  {field0_time('"timestamp"')} AS tt FROM transfer_activities),
+c AS (SELECT accountnumber, id, {field0_time("id")} AS ct FROM account_activities
+      WHERE {ascii_norm("action")} IN ('PASSWORD_RESET', 'ADDRESS_CHANGE'))
+SELECT any_value(t."timestamp") AS "timestamp", any_value(t.srcacct) AS srcacct,
+       any_value(t.destacct) AS destacct, any_value(t.amount) AS amount, max(c.id) AS change_id
+FROM t JOIN c ON c.accountnumber = t.srcacct AND c.ct <= t.tt
+             AND epoch_us(t.tt) - epoch_us(c.ct) <= 86400000000
+WHERE t.tt IS NOT NULL AND c.ct IS NOT NULL
+GROUP BY t.rid"""
+
+TRANSFER_REACH_THREE_HOPS_SQL = """
+WITH e AS (SELECT DISTINCT srcacct AS a, destacct AS b FROM transfer_activities
+           WHERE srcacct IS NOT NULL AND destacct IS NOT NULL),
+s AS (SELECT srcacct AS start FROM transfer_activities WHERE srcacct IS NOT NULL
+      GROUP BY srcacct ORDER BY count(*) DESC, srcacct LIMIT 1),
+h1 AS (SELECT DISTINCT e.b AS account, 1 AS hops FROM e JOIN s ON e.a = s.start),
+h2 AS (SELECT DISTINCT e.b AS account, 2 AS hops FROM e JOIN h1 ON e.a = h1.account),
+h3 AS (SELECT DISTINCT e.b AS account, 3 AS hops FROM e JOIN h2 ON e.a = h2.account)
+SELECT account, CAST(min(hops) AS INTEGER) AS hops
+FROM (SELECT * FROM h1 UNION ALL SELECT * FROM h2 UNION ALL SELECT * FROM h3)
+WHERE account <> (SELECT start FROM s)
+GROUP BY account"""
+
+MONEY_FLOW_COMPONENTS_SQL = """
+WITH RECURSIVE
+e AS (SELECT srcacct AS a, destacct AS b FROM transfer_activities
+      WHERE srcacct IS NOT NULL AND destacct IS NOT NULL
+      UNION SELECT destacct, srcacct FROM transfer_activities
+      WHERE srcacct IS NOT NULL AND destacct IS NOT NULL),
+v AS (SELECT srcacct AS account FROM transfer_activities WHERE srcacct IS NOT NULL
+      UNION SELECT destacct FROM transfer_activities WHERE destacct IS NOT NULL),
+r(account, other) AS (SELECT account, account FROM v
+                      UNION SELECT r.account, e.b FROM r JOIN e ON r.other = e.a)
+SELECT account, min(other) AS component FROM r GROUP BY account"""
+
+HEAVY_HITTER_SOURCE_ACCOUNTS_SQL = """
+SELECT srcacct, CAST(count(*) AS DOUBLE) AS est_transfers FROM transfer_activities
+GROUP BY srcacct HAVING count(*) >= 0.01 * (SELECT count(*) FROM transfer_activities)"""
