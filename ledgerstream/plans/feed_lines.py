@@ -121,7 +121,8 @@ def rebuild_account_activity_from_raw(spark: SparkSession, data_dir: str) -> Dat
 
 def raw_archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejects of both raw archives when rebuilt: the lines that give no
-    typed row, and account lines whose action id does not read."""
+    typed row, and account lines whose action id does not read.  Archive
+    rows carry no message id or position, so those columns are NULL."""
     tables = TableSet(data_dir)
     transfer = records.parse_transfers(tables.read(spark, "transfer_raw", RAW_LINES))
     account = records.parse_account_activity(tables.read(spark, "account_raw", RAW_LINES))
