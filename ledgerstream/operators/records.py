@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerstream.functions import line_fields, strict_decimal, strict_int
 from ledgerstream.schemas import (
@@ -83,10 +84,18 @@ def parse_account_activity(lines: DataFrame, line: str = "message") -> DataFrame
 
 
 def typed_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """Rows without ``error`` in the order and types of the feed's table."""
-    return parsed.where(F.col("error").isNull()).select(
-        *[F.col(f.name).cast(f.dataType) for f in feed.typed_schema.fields]
-    )
+    """Rows without ``error`` in the order and types of the feed's table.
+
+    The rows are emitted by a generator (zero or one per line) rather than
+    kept by a filter: a filter on ``error`` would be pushed below the
+    parsing projection with the parsing expressions copied into it, so every
+    line would be split and its numbers matched twice.
+    """
+    row = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                     for f in feed.typed_schema.fields])
+    kept = F.when(F.col("error").isNull(), F.array(row)).otherwise(
+        F.array().cast(T.ArrayType(feed.typed_schema)))
+    return parsed.select(F.inline(kept))
 
 
 def transfer_rows(parsed: DataFrame) -> DataFrame:

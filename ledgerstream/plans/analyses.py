@@ -9,12 +9,13 @@ from ledgerstream.functions import field0_instant
 from ledgerstream.operators import analysis, feed_checks, records
 from ledgerstream.schemas import (
     ACCOUNT_ACTIVITIES,
+    ACCOUNT_FEED,
     ACCOUNT_ENVELOPES,
     RAW_LINES,
     TRANSFER_ACTIVITIES,
     TRANSFER_MESSAGES,
 )
-from ledgerstream.operators import errors, messages
+from ledgerstream.operators import errors, loads, messages
 from ledgerstream.plans.sql_rules import (
     MESSAGE_EVENT_TIME,
     TRANSFER_LINES,
@@ -174,10 +175,8 @@ def reject_counts_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     transfer = errors.line_rejects(
         records.parse_transfers(messages.transfer_lines(_transfer_topic(spark, data_dir))),
         "transfer", "message_id")
-    decoded = messages.decoded_envelopes(_account_topic(spark, data_dir))
-    account = errors.envelope_rejects(decoded).unionByName(errors.line_rejects(
-        records.parse_account_activity(messages.explode_lines(decoded, "event_id")),
-        "account", "event_id"))
+    account = loads.load_rejects(loads.classify_accounts(_account_topic(spark, data_dir)),
+                                 ACCOUNT_FEED, "event_id")
     return transfer.unionByName(account).groupBy("feed", "reason", "severity").agg(
         F.count(F.lit(1)).alias("rows"))
 

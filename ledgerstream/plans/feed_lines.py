@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstream.operators import errors, messages, records
+from ledgerstream.operators import errors, loads, messages, records
 from ledgerstream.plans.sql_rules import (
     MESSAGE_EVENT_TIME,
     TRANSFER_LINES,
     parsed_accounts,
     parsed_transfers,
 )
-from ledgerstream.schemas import ACCOUNT_ENVELOPES, RAW_LINES, TRANSFER_MESSAGES
+from ledgerstream.schemas import ACCOUNT_ENVELOPES, ACCOUNT_FEED, RAW_LINES, TRANSFER_MESSAGES
 from ledgerstream.sources import TableSet, topics
 
 
@@ -90,12 +90,10 @@ def transfer_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed account envelopes, short lines and warned lines."""
-    decoded = messages.decoded_envelopes(_account_topic(spark, data_dir))
-    parsed = records.parse_account_activity(
-        messages.explode_lines(decoded, "event_id"))
-    return errors.envelope_rejects(decoded).unionByName(
-        errors.line_rejects(parsed, "account", "event_id"))
+    """Failed account envelopes, short lines and warned lines, from one
+    pass over the envelopes."""
+    classified = loads.classify_accounts(_account_topic(spark, data_dir))
+    return loads.load_rejects(classified, ACCOUNT_FEED, "event_id")
 
 
 def stop_message_cut(spark: SparkSession, data_dir: str) -> DataFrame:
