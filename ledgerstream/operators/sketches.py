@@ -11,23 +11,37 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstream.functions import ascii_upper_trim, field0_date
+from ledgerstream.operators.joins import checked_join
 
 
 def approx_distinct_per_day(transfers: DataFrame, column: str = "srcacct",
-                            rsd: float = 0.01) -> DataFrame:
-    """Per day written in field 0: estimated distinct ``column`` values
-    (relative standard deviation ``rsd``); rows without a valid date are
-    left out."""
-    return (
-        transfers.withColumn("day", field0_date(F.col("timestamp")))
-        .where(F.col("day").isNotNull())
-        .groupBy("day")
-        .agg(F.approx_count_distinct(column, rsd).cast("double").alias("est_accounts"))
-    )
+                            rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """Per day written in field 0: estimated distinct ``column`` values;
+    rows without a valid date are left out.
+
+    Every day is first sketched with HyperLogLog++ (relative standard
+    deviation ``rsd``), which is accurate for large counts.  For small counts
+    its error is discrete, since one register collision among ten values is
+    already a 10% error.  So the days whose estimate is below
+    ``exact_below`` are counted exactly in a second pass restricted to them
+    (a semi-join against the list of those days, which is bounded by the
+    date range and broadcast only after its size is checked).
+    """
+    dated = (transfers.withColumn("day", field0_date(F.col("timestamp")))
+             .where(F.col("day").isNotNull()))
+    estimates = dated.groupBy("day").agg(F.approx_count_distinct(column, rsd).alias("_est")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    small_days = estimates.where(F.col("_est") < exact_below).select("day")
+    exact = (checked_join(dated, small_days, "day", "left_semi")
+             .groupBy("day").agg(F.count_distinct(column).alias("_exact")))
+    return estimates.join(exact, "day", "left").select(
+        "day", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("est_accounts"))
 
 
 def approx_quantiles_by_action(transfers: DataFrame,
