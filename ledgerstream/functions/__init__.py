@@ -5,7 +5,14 @@ Spark's own functions, so the work stays in the JVM and inside whole-stage
 code generation wherever Spark supports it.  None of them needs a shuffle.
 """
 
-from ledgerstream.functions.envelopes import base64_text, envelope_parts
+from ledgerstream.functions.envelopes import (
+    bad_base64_error,
+    base64_utf8,
+    envelope_error,
+    json_document,
+    message_field,
+    strict_base64,
+)
 from ledgerstream.functions.numbers import strict_decimal, strict_int
 from ledgerstream.functions.text import ascii_upper_trim, line_fields, split_lines
 from ledgerstream.functions.times import (
@@ -18,8 +25,12 @@ from ledgerstream.functions.times import (
 __all__ = [
     "ascii_upper_trim",
     "attribute_event_time",
-    "base64_text",
-    "envelope_parts",
+    "bad_base64_error",
+    "base64_utf8",
+    "envelope_error",
+    "json_document",
+    "message_field",
+    "strict_base64",
     "field0_date",
     "field0_instant",
     "line_fields",

@@ -1,4 +1,10 @@
-"""JSON push envelopes and their base64 data."""
+"""JSON push envelopes and their base64 data.
+
+The building blocks are small column functions.  The operators apply them
+in stages (parse once into a column, then classify and extract from that
+column), so the JSON of a body is parsed once per row however many values
+are taken from it.
+"""
 
 from __future__ import annotations
 
@@ -10,63 +16,53 @@ from ledgerstream.schemas import BAD_BASE64, BAD_JSON, MISSING_DATA
 _JSON_SPACE = " \t\r\n"
 
 # Standard base64 alphabet followed by at most two padding characters; the
-# length rules are checked separately (see ``base64_text``).
+# length rules are checked separately (see ``strict_base64``).
 _BASE64_CHARS = r"\A[A-Za-z0-9+/]*={0,2}\z"
 
 
-def envelope_parts(body: Column) -> Column:
-    """Parse an envelope body into ``struct<error, data, message_id,
-    publish_time>``.
+def json_document(body: Column) -> Column:
+    """The body parsed as a variant, NULL when it is not valid JSON."""
+    return F.try_parse_json(body)
+
 
-    The body must be one JSON object (``bad_json`` otherwise).  Key names are
-    case-sensitive and other keys, or other fields of the wrong type, are
-    ignored.  ``missing_data`` when the body is NULL or has no ``message``
-    object holding a string ``data``.  The three values are NULL when
-    ``error`` is set; an empty ``data`` string is valid.
-    """
-    doc = F.try_parse_json(body)
+def envelope_error(body: Column, doc: Column) -> Column:
+    """``missing_data`` for a NULL body, ``bad_json`` unless the body is one
+    JSON object, ``missing_data`` unless ``message.data`` is a string (key
+    names are case-sensitive), else NULL."""
     trimmed = F.btrim(body, F.lit(_JSON_SPACE))
-    is_object = (
-        doc.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
-    )
+    is_object = doc.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
     data_kind = F.schema_of_variant(F.try_variant_get(doc, "$.message.data", "variant"))
-    error = (
+    return (
         F.when(body.isNull(), F.lit(MISSING_DATA))
         .when(~F.coalesce(is_object, F.lit(False)), F.lit(BAD_JSON))
         .when(F.coalesce(data_kind != "STRING", F.lit(True)), F.lit(MISSING_DATA))
     )
 
-    def value(path: str) -> Column:
-        return F.when(error.isNull(), F.try_variant_get(doc, path, "string"))
-
-    return F.struct(
-        error.alias("error"),
-        value("$.message.data").alias("data"),
-        value("$.message.messageId").alias("message_id"),
-        value("$.message.publishTime").alias("publish_time"),
-    )
 
+def message_field(doc: Column, name: str) -> Column:
+    """``message.<name>`` of a parsed envelope as text."""
+    return F.try_variant_get(doc, f"$.message.{name}", "string")
 
-def base64_text(data: Column) -> Column:
-    """Decode strict base64 into UTF-8 text: ``struct<payload, error>``.
 
-    Valid data uses only the standard alphabet, and its padding is either
-    absent or complete (``YQ`` and ``YQ==`` are valid, ``YQ=`` is not).
-    Whitespace, line breaks and URL-safe characters make it ``bad_base64``.
-    Invalid UTF-8 sequences become U+FFFD.  Empty data decodes to an empty
-    payload.
-    """
+def strict_base64(data: Column) -> Column:
+    """True when ``data`` is standard base64 whose padding is absent or
+    complete (``YQ`` and ``YQ==`` are valid, ``YQ=`` and ``Y`` are not);
+    whitespace, line breaks and URL-safe characters are invalid."""
     n = F.length(data)
     pad = n - F.length(F.rtrim(data, F.lit("=")))
     body = n - pad
     length_ok = F.when(pad == 0, (body % 4) != 1).otherwise(
         ((n % 4) == 0) & ((body % 4) == (4 - pad))
     )
-    valid = data.rlike(_BASE64_CHARS) & length_ok
-    payload = F.make_valid_utf8(
-        F.try_to_binary(data, F.lit("base64")).cast("string")
-    )
-    return F.struct(
-        F.when(valid, payload).alias("payload"),
-        F.when(data.isNotNull() & ~valid, F.lit(BAD_BASE64)).alias("error"),
-    )
+    return data.rlike(_BASE64_CHARS) & length_ok
+
+
+def base64_utf8(data: Column) -> Column:
+    """Decode base64 (already checked strict) into UTF-8 text, invalid
+    sequences replaced by U+FFFD."""
+    return F.make_valid_utf8(F.try_to_binary(data, F.lit("base64")).cast("string"))
+
+
+def bad_base64_error(data: Column, valid: Column) -> Column:
+    """``bad_base64`` for present data that is not strict base64."""
+    return F.when(data.isNotNull() & ~valid, F.lit(BAD_BASE64))

@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstream.functions import line_fields, split_lines
-from ledgerstream.operators.records import is_short
+from ledgerstream.functions import split_lines
+from ledgerstream.operators.records import is_short_line
+from ledgerstream.operators.rows import keep_rows
 from ledgerstream.schemas import SKIPPED_AFTER_ERROR
 
 POLICIES = ("quarantine", "stop_message", "fail")
@@ -33,7 +34,7 @@ def line_rejects(parsed: DataFrame, feed: str, key: str) -> DataFrame:
     has_warning = "warning" in parsed.columns
     reason = F.coalesce(F.col("error"), F.col("warning")) if has_warning else F.col("error")
     severity = F.when(F.col("error").isNotNull(), F.lit("error")).otherwise(F.lit("warning"))
-    return parsed.where(reason.isNotNull()).select(
+    return keep_rows(parsed.select(
         F.lit(feed).alias("feed"),
         F.lit("line").alias("stage"),
         reason.alias("reason"),
@@ -41,13 +42,13 @@ def line_rejects(parsed: DataFrame, feed: str, key: str) -> DataFrame:
         F.col(key).alias("message_id"),
         F.col("line_no").cast("int").alias("line_no"),
         F.col("message").alias("input"),
-    )
+    ), F.col("reason").isNotNull())
 
 
 def envelope_rejects(decoded: DataFrame, feed: str = "account") -> DataFrame:
     """One reject per envelope that could not be unwrapped or decoded, with
     the body as input."""
-    return decoded.where(F.col("envelope_error").isNotNull()).select(
+    return keep_rows(decoded.select(
         F.lit(feed).alias("feed"),
         F.lit("envelope").alias("stage"),
         F.col("envelope_error").alias("reason"),
@@ -55,13 +56,13 @@ def envelope_rejects(decoded: DataFrame, feed: str = "account") -> DataFrame:
         F.col("event_id").alias("message_id"),
         F.lit(None).cast("int").alias("line_no"),
         F.col("body").alias("input"),
-    )
+    ), F.col("reason").isNotNull())
 
 
 def first_short_line(lines: Column, width: int = 7) -> Column:
     """1-based position of the first line of under ``width`` fields in a
     payload's line array, 0 when there is none."""
-    flags = F.transform(lines, lambda line: is_short(line_fields(line), width))
+    flags = F.transform(lines, lambda line: is_short_line(line, width))
     return F.array_position(flags, True).cast("int")
 
 
@@ -83,11 +84,17 @@ def stop_message_lines(messages: DataFrame, key: str, payload: str = "payload",
     ``stop_message``.  The cut is decided on each payload's own line array,
     so it needs no shuffle and no ordering across rows."""
     arr = split_lines(F.col(payload))
+    # The cut is computed in its own projection before exploding: next to
+    # the generator it would be evaluated once per produced line.  The outer
+    # explode keeps Spark from inferring a non-empty filter on the array and
+    # pushing it, with the whole decoding chain, below the projections.
     return (
         messages
         .select(key, *keep, arr.alias("_lines"))
-        .select(key, *keep, first_short_line(F.col("_lines")).alias("_first_short"),
-                F.posexplode("_lines").alias("line_no", "message"))
+        .select(key, *keep, "_lines", first_short_line(F.col("_lines")).alias("_first_short"))
+        .select(key, *keep, "_first_short",
+                F.posexplode_outer("_lines").alias("line_no", "message"))
+        .where(F.col("line_no").isNotNull())
         .withColumn("outcome", line_outcome(F.col("line_no"), F.col("_first_short")))
         .drop("_first_short")
     )
@@ -95,7 +102,7 @@ def stop_message_lines(messages: DataFrame, key: str, payload: str = "payload",
 
 def skipped_rejects(lines: DataFrame, feed: str, key: str) -> DataFrame:
     """Rejects for lines that ``stop_message`` skipped."""
-    return lines.where(F.col("outcome") == "skipped").select(
+    return keep_rows(lines.select(
         F.lit(feed).alias("feed"),
         F.lit("line").alias("stage"),
         F.lit(SKIPPED_AFTER_ERROR).alias("reason"),
@@ -103,7 +110,8 @@ def skipped_rejects(lines: DataFrame, feed: str, key: str) -> DataFrame:
         F.col(key).alias("message_id"),
         F.col("line_no").cast("int").alias("line_no"),
         F.col("message").alias("input"),
-    )
+        F.col("outcome"),
+    ), F.col("outcome") == "skipped").drop("outcome")
 
 
 def fail_on_errors(parsed: DataFrame, feed: str, key: str) -> DataFrame:

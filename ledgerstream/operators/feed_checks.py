@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerstream.functions import line_fields, split_lines, strict_decimal, strict_int, utc_date
 from ledgerstream.operators.messages import decoded_envelopes, with_event_time
-from ledgerstream.operators.records import is_short
+from ledgerstream.operators.records import is_short, is_short_line
 
 
 def _count(arr: Column, predicate) -> Column:
@@ -22,7 +22,7 @@ def _count(arr: Column, predicate) -> Column:
 
 
 def _short(line: Column) -> Column:
-    return is_short(line_fields(line))
+    return is_short_line(line)
 
 
 def _bad_amount(line: Column) -> Column:

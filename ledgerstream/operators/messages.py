@@ -14,10 +14,15 @@ from pyspark.sql import types as T
 
 from ledgerstream.functions import (
     attribute_event_time,
-    base64_text,
-    envelope_parts,
+    bad_base64_error,
+    base64_utf8,
+    envelope_error,
+    json_document,
+    message_field,
     split_lines,
+    strict_base64,
 )
+from ledgerstream.operators.rows import keep_rows
 from ledgerstream.sources.topics import attributes_map
 
 
@@ -34,45 +39,51 @@ def with_event_time(messages: DataFrame, attribute: str = "timestamp",
     return messages.withColumn("event_time", attribute_event_time(value))
 
 
+def _parsed(envelopes: DataFrame) -> DataFrame:
+    """Envelopes with ``_doc`` (the body parsed once) and ``_error``."""
+    return (envelopes
+            .withColumn("_doc", json_document(F.col("body")))
+            .withColumn("_error", envelope_error(F.col("body"), F.col("_doc"))))
+
+
 def unwrap_envelopes(envelopes: DataFrame) -> DataFrame:
     """Parse each envelope body: ``event_id, message_id, publish_time, data,
     error`` (``bad_json`` or ``missing_data``; the values are NULL then).
     One row per input row."""
-    parts = envelope_parts(F.col("body"))
-    return envelopes.select(
+    ok = F.col("_error").isNull()
+    return _parsed(envelopes).select(
         "event_id",
-        parts["message_id"].alias("message_id"),
-        parts["publish_time"].alias("publish_time"),
-        parts["data"].alias("data"),
-        parts["error"].alias("error"),
+        F.when(ok, message_field(F.col("_doc"), "messageId")).alias("message_id"),
+        F.when(ok, message_field(F.col("_doc"), "publishTime")).alias("publish_time"),
+        F.when(ok, message_field(F.col("_doc"), "data")).alias("data"),
+        F.col("_error").alias("error"),
     )
 
 
 def decoded_envelopes(envelopes: DataFrame) -> DataFrame:
-    """Unwrap and decode in one projection.
+    """Unwrap and decode, each step once per row.
 
     Keeps every input column and adds ``payload`` (UTF-8 text) and
     ``envelope_error`` (``bad_json``, ``missing_data``, ``bad_base64`` or
     NULL).  ``payload`` is NULL exactly when the envelope failed.
     """
     return (
-        envelopes
-        .withColumn("_parts", envelope_parts(F.col("body")))
-        .withColumn("_decoded", base64_text(F.col("_parts.data")))
-        .withColumn("payload", F.col("_decoded.payload"))
-        .withColumn("envelope_error",
-                    F.coalesce(F.col("_parts.error"), F.col("_decoded.error")))
-        .drop("_parts", "_decoded")
+        _parsed(envelopes)
+        .withColumn("_data", F.when(F.col("_error").isNull(), message_field(F.col("_doc"), "data")))
+        .withColumn("_strict", strict_base64(F.col("_data")))
+        .withColumn("payload", F.when(F.col("_strict"), base64_utf8(F.col("_data"))))
+        .withColumn("envelope_error", F.coalesce(
+            F.col("_error"), bad_base64_error(F.col("_data"), F.col("_strict"))))
+        .drop("_doc", "_error", "_data", "_strict")
     )
 
 
 def decode_payloads(envelopes: DataFrame) -> DataFrame:
     """``event_id, payload, error`` for every envelope whose body yields
     data; ``error`` is ``bad_base64`` (payload NULL) or NULL."""
-    decoded = decoded_envelopes(envelopes)
-    return decoded.where(
-        F.col("envelope_error").isNull() | (F.col("envelope_error") == "bad_base64")
-    ).select("event_id", "payload", F.col("envelope_error").alias("error"))
+    decoded = decoded_envelopes(envelopes).select(
+        "event_id", "payload", F.col("envelope_error").alias("error"))
+    return keep_rows(decoded, F.col("error").isNull() | (F.col("error") == "bad_base64"))
 
 
 def explode_lines(messages: DataFrame, key: str, payload: str = "payload",

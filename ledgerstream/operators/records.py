@@ -31,6 +31,15 @@ def is_short(fields: Column, width: int = 7) -> Column:
     return ~F.coalesce(F.size(fields) >= width, F.lit(False))
 
 
+def is_short_line(line: Column, width: int = 7) -> Column:
+    """True when a line has fewer than ``width`` fields, counted by commas
+    after trailing commas are dropped, without splitting it (NULL line
+    included)."""
+    trimmed = F.rtrim(line, F.lit(","))
+    commas = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(","), F.lit("")))
+    return ~F.coalesce(commas >= width - 1, F.lit(False))
+
+
 def structure_lines(lines: DataFrame, feed: Feed, line: str = "message") -> DataFrame:
     """Parse every line into the feed's fields.
 

@@ -66,3 +66,17 @@ def test_aggregations_combine_before_the_shuffle(spark, tiny_dir):
 def test_typed_rows_parse_each_line_once(spark, tiny_dir):
     plan = _plan(feed_lines.typed_transfers(spark, tiny_dir))
     assert plan.count("split(rtrim(message") == 1
+
+
+ACCOUNT_JOBS = [
+    feed_lines.unwrap_envelopes, feed_lines.decode_payloads, feed_lines.explode_account_lines,
+    feed_lines.parse_account_lines, feed_lines.account_rejects, feed_lines.stop_message_cut,
+    analyses.reconcile_account_counts, analyses.reject_counts_by_reason,
+]
+
+
+@pytest.mark.parametrize("job", ACCOUNT_JOBS, ids=[j.__name__ for j in ACCOUNT_JOBS])
+def test_each_envelope_is_parsed_once(spark, tiny_dir, job):
+    plan = _plan(job(spark, tiny_dir))
+    assert plan.count("parseJson(") == 1
+    assert plan.count("unbase64(") <= 1
