@@ -92,6 +92,11 @@ def parse_account_activity(lines: DataFrame, line: str = "message") -> DataFrame
     return structure_lines(lines, ACCOUNT_FEED, line)
 
 
+def raw_rows(lines: DataFrame) -> DataFrame:
+    """Archive rows: each line unchanged and unvalidated as ``message``."""
+    return lines.select("message")
+
+
 def typed_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
     """Rows without ``error`` in the order and types of the feed's table.
 

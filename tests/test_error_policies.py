@@ -96,3 +96,14 @@ def test_decoded_lines_match_raw_count(spark):
     df = spark.createDataFrame([("e1", None, "t", '{"message":{"data":"YQpiCg=="}}')],
                                "event_id string, event_time timestamp, source string, body string")
     assert [r["message"] for r in messages.account_lines(df).collect()] == ["a", "b"]
+
+
+def test_load_summary_counts(spark):
+    ws = Workspace.create(spark, "policy")
+    targets = _account_targets(ws)
+    summary = write_account_load(_envelopes(spark, f"{GOOD}\n{SHORT}\n{GOOD}\nk,i,a,c,x,n,b"),
+                                 targets, "L", 0, "quarantine")
+    assert summary == {"lines": 4, "typed": 3, "rejected": 1, "warnings": 1, "skipped": 0}
+    summary = write_account_load(_envelopes(spark, f"{GOOD}\n{SHORT}\n{GOOD}"), targets, "M", 0,
+                                 "stop_message")
+    assert summary == {"lines": 2, "typed": 1, "rejected": 1, "warnings": 0, "skipped": 1}
