@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerstream.functions import line_fields, split_lines, strict_decimal, strict_int, utc_date
 from ledgerstream.operators.messages import decoded_envelopes, with_event_time
 from ledgerstream.operators.records import is_short, is_short_line
+from ledgerstream.sources.topics import attributes_map
 
 
 def _count(arr: Column, predicate) -> Column:
@@ -83,6 +84,31 @@ def account_event_counts(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def rejects_by_origin(messages: DataFrame) -> DataFrame:
+    """Per sending system (the ``origin`` attribute, NULL when absent) and
+    UTC publish day: lines delivered, lines rejected by reason and the
+    reject rate.  Every delivery counts.  Lines are counted on each
+    payload's line array, so nothing is exploded before the partial
+    aggregation."""
+    lines = split_lines(F.col("payload"))
+    per_row = messages.select(
+        F.try_element_at(attributes_map(F.col("attributes")), F.lit("origin")).alias("origin"),
+        utc_date(F.col("publish_time")).alias("day"),
+        F.size(lines).alias("_lines"),
+        F.size(F.filter(lines, _short)).alias("_short"),
+        F.size(F.filter(lines, _bad_amount)).alias("_bad"),
+    )
+    return (
+        per_row.groupBy("origin", "day").agg(
+            F.sum("_lines").cast("bigint").alias("lines"),
+            F.sum("_short").cast("bigint").alias("too_few_fields"),
+            F.sum("_bad").cast("bigint").alias("bad_amount"))
+        .withColumn("reject_rate", F.when(
+            F.col("lines") > 0, (F.col("too_few_fields") + F.col("bad_amount")) / F.col("lines"))
+            .otherwise(F.lit(0.0)))
+    )
+
+
 def redeliveries(rows: DataFrame, key: str, feed: str) -> DataFrame:
     """Ids delivered in two or more rows, with the number of rows."""
     return (

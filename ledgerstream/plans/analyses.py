@@ -128,6 +128,11 @@ def reconcile_account_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.account_event_counts(_account_topic(spark, data_dir))
 
 
+def rejects_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfer lines and rejects per sending system and publish day."""
+    return feed_checks.rejects_by_origin(_transfer_topic(spark, data_dir))
+
+
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broker messages delivered more than once, on either feed."""
     return feed_checks.redeliveries(_transfer_topic(spark, data_dir), "message_id", "transfer") \
@@ -302,6 +307,28 @@ UNION ALL
 SELECT 'account' AS archive, COALESCE(error, warning, 'ok') AS outcome, count(*) AS lines
 FROM a GROUP BY ALL"""
 
+REJECTS_BY_ORIGIN_SQL = f"""
+WITH {TRANSFER_LINES}, {parsed_transfers("transfer_lines", "p")},
+m AS (SELECT message_id, payload,
+             list_last(list_transform(list_filter(attributes, lambda a: a.key = 'origin'),
+                                      lambda a: a.value)) AS origin,
+             CAST(timezone('UTC', publish_time) AS DATE) AS day
+      FROM transfer_messages),
+per_id AS (SELECT message_id, count(*) FILTER (WHERE error = 'too_few_fields') AS short,
+                  count(*) FILTER (WHERE error = 'bad_amount') AS bad, count(*) AS n
+           FROM p GROUP BY message_id),
+d AS (SELECT message_id, count(*) AS deliveries FROM transfer_messages GROUP BY message_id),
+one AS (SELECT DISTINCT ON (message_id) message_id, origin, day FROM m)
+SELECT one.origin, one.day,
+       CAST(COALESCE(sum(per_id.n), 0) AS BIGINT) AS lines,
+       CAST(COALESCE(sum(per_id.short), 0) AS BIGINT) AS too_few_fields,
+       CAST(COALESCE(sum(per_id.bad), 0) AS BIGINT) AS bad_amount,
+       CASE WHEN COALESCE(sum(per_id.n), 0) > 0
+            THEN CAST(COALESCE(sum(per_id.short), 0) + COALESCE(sum(per_id.bad), 0) AS DOUBLE)
+                 / sum(per_id.n) ELSE 0.0 END AS reject_rate
+FROM one JOIN d USING (message_id) LEFT JOIN per_id USING (message_id)
+GROUP BY one.origin, one.day"""
+
 DUPLICATE_RAW_LINES_SQL = """
 SELECT message, count(*) AS copies FROM transfer_raw
 WHERE message IS NOT NULL GROUP BY message HAVING count(*) >= 2"""
