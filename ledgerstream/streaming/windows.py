@@ -1,7 +1,10 @@
 """Event-time window counts over the ingested lines, batch and stream.
 
-Redelivered copies count once: lines are keyed by (message id, line number)
-and deduplicated on that small key, so payloads are never shuffled.  Windows
+Redelivered copies count once.  In batch, lines are summed per message and
+window before the shuffle; since copies are identical, a message's sums over
+all its copies are exact multiples of its per-copy sums, and dividing by the
+number of copies (the number of first lines) gives the per-copy values.  So
+one small row per message is shuffled, never its lines or payload.  Windows
 are aligned to the epoch, that is to whole UTC minutes and hours.  No
 watermark is set, so a line counts in its own window however late it comes.
 """
@@ -27,10 +30,22 @@ def transfer_lines_with_event_time(messages_df: DataFrame) -> DataFrame:
 def transfers_per_window(messages_df: DataFrame, duration: str = "60 seconds") -> DataFrame:
     """Per event-time window: good lines of distinct messages and their
     exact total amount.  Batch only; see :func:`transfers_per_window_stream`."""
-    lines = transfer_lines_with_event_time(messages_df).dropDuplicates(["message_id", "line_no"])
+    timed = messages.with_event_time(messages_df).where(F.col("event_time").isNotNull())
+    parsed = records.parse_transfers(messages.transfer_lines(timed, keep=("event_time",)))
+    good = F.col("error").isNull()
+    per_message = parsed.groupBy("message_id", F.window("event_time", duration).alias("w")).agg(
+        F.count_if(F.col("line_no") == 0).alias("_copies"),
+        F.count_if(good).alias("_good"),
+        F.sum(F.when(good, F.col("amount"))).alias("_sum"),
+    )
+    per_copy = per_message.where(F.col("_good") > 0).select(
+        "w",
+        (F.col("_good") / F.col("_copies")).cast("bigint").alias("_good"),
+        (F.col("_sum") / F.col("_copies")).cast("decimal(38,9)").alias("_sum"),
+    )
     return (
-        lines.groupBy(F.window("event_time", duration).alias("w"))
-        .agg(F.count(F.lit(1)).alias("transfers"), F.sum("amount").alias("total_amount"))
+        per_copy.groupBy("w")
+        .agg(F.sum("_good").alias("transfers"), F.sum("_sum").alias("total_amount"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "transfers", "total_amount")
     )
