@@ -51,3 +51,23 @@ def account_sessions(actions: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     20-digit ids."""
     timed = actions.select("accountnumber", field0_instant(F.col("id")).alias("t"))
     return sessionize(timed, gap_seconds)
+
+
+def account_sessions_stream(actions_stream: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Streaming form of :func:`account_sessions` with Spark's session
+    windows; run it in ``complete`` or ``update`` output mode.
+
+    A session window closes when the next event is at least ``gap`` after
+    the last one, whereas a session here continues through a gap of exactly
+    ``gap``; the window gap is therefore one microsecond longer.  The session
+    end is the last action time, not the window end.
+    """
+    timed = actions_stream.select("accountnumber", field0_instant(F.col("id")).alias("t")) \
+        .where(F.col("t").isNotNull())
+    window_gap = f"{int(gap_seconds) * 1_000_000 + 1} microseconds"
+    return (
+        timed.groupBy("accountnumber", F.session_window("t", window_gap).alias("w"))
+        .agg(F.min("t").alias("session_start"), F.max("t").alias("session_end"),
+             F.count(F.lit(1)).alias("actions"))
+        .select("accountnumber", "session_start", "session_end", "actions")
+    )

@@ -23,10 +23,9 @@ def _split_into_files(spark, df, folder, key, parts=3):
     """Write ``df`` as ``parts`` files, copies of one key possibly in
     different files, to drive a file stream one file per trigger."""
     bucket = F.abs(F.xxhash64(key, F.monotonically_increasing_id())) % parts
-    pdf = df.withColumn("_b", bucket).toPandas()
+    tagged = df.withColumn("_b", bucket).coalesce(1)
     for b in range(parts):
-        part = pdf[pdf["_b"] == b].drop(columns=["_b"])
-        spark.createDataFrame(part, df.schema).coalesce(1).write.parquet(folder, mode="append")
+        tagged.where(F.col("_b") == b).drop("_b").write.parquet(folder, mode="append")
 
 
 def _run_to_memory(stream_df, name, mode, checkpoint):
@@ -165,3 +164,27 @@ def test_approx_quantiles_within_bounds(spark, small_dir):
             est = got[action][col]
             low, high = exact(q - 0.01), exact(q + 0.01)
             assert low <= est <= high or abs(est - exact(q)) <= 0.05 * abs(exact(q))
+
+
+def test_sessions_stream_equals_batch(spark, small_dir, scratch):
+    from ledgerstream.operators import sessions
+    from ledgerstream.schemas import ACCOUNT_ACTIVITIES
+    actions = TableSet(small_dir).read(spark, "account_activities", ACCOUNT_ACTIVITIES)
+    folder = os.path.join(scratch, "actions")
+    _split_into_files(spark, actions, folder, "accountnumber")
+    stream = spark.readStream.schema(ACCOUNT_ACTIVITIES).option("maxFilesPerTrigger", 1).parquet(folder)
+    _run_to_memory(sessions.account_sessions_stream(stream), "sessions", "complete",
+                   os.path.join(scratch, "c"))
+    assert _rows(spark.table("sessions")) == _rows(sessions.account_sessions(actions))
+
+
+def test_status_merge_stream_equals_batch(spark, small_dir, scratch):
+    from ledgerstream.schemas import ACCOUNT_ACTIVITIES
+    actions = TableSet(small_dir).read(spark, "account_activities", ACCOUNT_ACTIVITIES)
+    folder = os.path.join(scratch, "actions")
+    _split_into_files(spark, actions, folder, "accountnumber")
+    ws = Workspace.create(spark, "status_stream")
+    stream = spark.readStream.schema(ACCOUNT_ACTIVITIES).option("maxFilesPerTrigger", 1).parquet(folder)
+    status.start_status_merge(stream, ws.table("s"), ws.path("s"), os.path.join(scratch, "c"),
+                              available_now=True).awaitTermination()
+    assert _rows(spark.table(ws.table("s"))) == _rows(status.latest_per_account(actions))
