@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from ledgerstream.functions import split_lines
 from ledgerstream.operators.records import is_short_line
 from ledgerstream.operators.rows import keep_rows
-from ledgerstream.schemas import SKIPPED_AFTER_ERROR
 
 POLICIES = ("quarantine", "stop_message", "fail")
 
@@ -45,20 +44,6 @@ def line_rejects(parsed: DataFrame, feed: str, key: str) -> DataFrame:
     ), F.col("reason").isNotNull())
 
 
-def envelope_rejects(decoded: DataFrame, feed: str = "account") -> DataFrame:
-    """One reject per envelope that could not be unwrapped or decoded, with
-    the body as input."""
-    return keep_rows(decoded.select(
-        F.lit(feed).alias("feed"),
-        F.lit("envelope").alias("stage"),
-        F.col("envelope_error").alias("reason"),
-        F.lit("error").alias("severity"),
-        F.col("event_id").alias("message_id"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.col("body").alias("input"),
-    ), F.col("reason").isNotNull())
-
-
 def first_short_line(lines: Column, width: int = 7) -> Column:
     """1-based position of the first line of under ``width`` fields in a
     payload's line array, 0 when there is none."""
@@ -98,30 +83,3 @@ def stop_message_lines(messages: DataFrame, key: str, payload: str = "payload",
         .withColumn("outcome", line_outcome(F.col("line_no"), F.col("_first_short")))
         .drop("_first_short")
     )
-
-
-def skipped_rejects(lines: DataFrame, feed: str, key: str) -> DataFrame:
-    """Rejects for lines that ``stop_message`` skipped."""
-    return keep_rows(lines.select(
-        F.lit(feed).alias("feed"),
-        F.lit("line").alias("stage"),
-        F.lit(SKIPPED_AFTER_ERROR).alias("reason"),
-        F.lit("error").alias("severity"),
-        F.col(key).alias("message_id"),
-        F.col("line_no").cast("int").alias("line_no"),
-        F.col("message").alias("input"),
-        F.col("outcome"),
-    ), F.col("outcome") == "skipped").drop("outcome")
-
-
-def fail_on_errors(parsed: DataFrame, feed: str, key: str) -> DataFrame:
-    """Raise when any row has an ``error``: the query fails with a message
-    naming the reason.  The check sits in a filter so that column pruning
-    cannot remove it; an action on the result runs it."""
-    trip = F.when(
-        F.col("error").isNotNull(),
-        F.raise_error(F.concat(F.lit(f"{feed} line rejected: "), F.col("error"),
-                               F.lit(" at message "), F.coalesce(F.col(key).cast("string"), F.lit("?")),
-                               F.lit(" line "), F.col("line_no").cast("string"))),
-    ).otherwise(F.lit(True))
-    return parsed.where(trip)
