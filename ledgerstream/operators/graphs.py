@@ -8,13 +8,13 @@ diameter.  Each round's edges are checkpointed to the session's checkpoint
 folder, which cuts lineage and survives the loss of an executor.
 
 Reachability within a few hops is a breadth-first search: each hop joins
-the current frontier with the edge list, broadcasting the frontier only when
-its row count allows.
+the current frontier with the edge list (adaptive execution broadcasts the
+frontier only when its measured size allows) and checkpoints the accounts
+reached so far, so nothing is held in executor memory between hops.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,15 +86,16 @@ def reach_within(links: DataFrame, start: str, max_hops: int = 3) -> DataFrame:
     """``account, hops``: every vertex other than ``start`` reachable along
     directed links ``a -> b`` in at most ``max_hops`` steps, with the fewest
     steps needed."""
-    edges = links.where(F.col("a").isNotNull() & F.col("b").isNotNull()) \
-        .select("a", "b").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     spark = links.sparkSession
+    checkpoint_root(spark)
+    edges = links.where(F.col("a").isNotNull() & F.col("b").isNotNull()) \
+        .select("a", "b").distinct().checkpoint()
     seen = spark.createDataFrame([(start, 0)], "account string, hops int")
     frontier = seen.select(F.col("account").alias("a"))
     for hop in range(1, max_hops + 1):
         step = checked_join(edges, frontier, "a").select(F.col("b").alias("account")).distinct()
         new = step.join(seen.select("account"), "account", "left_anti") \
-            .withColumn("hops", F.lit(hop)).persist(StorageLevel.MEMORY_AND_DISK)
-        seen = seen.unionByName(new).persist(StorageLevel.MEMORY_AND_DISK)
-        frontier = new.select(F.col("account").alias("a"))
+            .withColumn("hops", F.lit(hop))
+        seen = seen.unionByName(new).checkpoint()
+        frontier = seen.where(F.col("hops") == hop).select(F.col("account").alias("a"))
     return seen.where(F.col("hops") > 0)

@@ -1,23 +1,21 @@
-"""Joins whose broadcast side is checked, not assumed, to be small."""
+"""Joins whose broadcast side is measured, not assumed, to be small.
+
+With adaptive query execution on (``build_session`` sets it), Spark plans a
+join of two computed frames as a shuffle join, runs the stages that produce
+both sides, and converts the join to a broadcast only when the measured size
+of one side is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``; a
+skewed partition of a shuffle join is split (``skewJoin``).  So no broadcast
+hint is given on data whose size grows with the input: the size check
+happens at run time on the real data, and the shuffle join is the way
+beyond it.  Hints are kept for sides of one row.
+"""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest number of rows broadcast to every executor.  A few million short
-# rows stay well within an executor's memory; above it the join shuffles and
-# adaptive execution splits skewed partitions.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def checked_join(large: DataFrame, small: DataFrame, on, how: str = "inner",
-                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``large`` with ``small``, broadcasting ``small`` only when it
-    has at most ``max_rows`` rows.  ``small`` is persisted (spilling to disk
-    if needed) so the count and the join read it once."""
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.count() <= max_rows:
-        return large.join(F.broadcast(small), on, how)
+def checked_join(large: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``large`` with a side expected to be small; adaptive execution
+    broadcasts ``small`` only if its measured size allows."""
     return large.join(small, on, how)

@@ -9,8 +9,8 @@ Two signals, both relative to the account's own history in the table:
 
 ``score = |amount_zscore| + (1 - destination_share)``, higher is more
 unusual.  Per-account and per-pair statistics are partial-aggregated
-group-bys joined back to the rows; the joins broadcast the statistics only
-when their row count allows and otherwise shuffle, with adaptive execution
+group-bys joined back to the rows; adaptive execution broadcasts the
+statistics only when their measured size allows and otherwise shuffles,
 splitting a hot account's partition.
 """
 

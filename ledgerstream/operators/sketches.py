@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstream.functions import ascii_upper_trim, field0_date
 from ledgerstream.operators.joins import checked_join
+from ledgerstream.session import checkpoint_root
 
 
 def approx_distinct_per_day(transfers: DataFrame, column: str = "srcacct",
@@ -31,12 +31,14 @@ def approx_distinct_per_day(transfers: DataFrame, column: str = "srcacct",
     already a 10% error.  So the days whose estimate is below
     ``exact_below`` are counted exactly in a second pass restricted to them
     (a semi-join against the list of those days, which is bounded by the
-    date range and broadcast only after its size is checked).
+    date range).  The per-day estimates, one row per day, are checkpointed
+    so the data is read once for them.
     """
     dated = (transfers.withColumn("day", field0_date(F.col("timestamp")))
              .where(F.col("day").isNotNull()))
+    checkpoint_root(transfers.sparkSession)
     estimates = dated.groupBy("day").agg(F.approx_count_distinct(column, rsd).alias("_est")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint()
     small_days = estimates.where(F.col("_est") < exact_below).select("day")
     exact = (checked_join(dated, small_days, "day", "left_semi")
              .groupBy("day").agg(F.count_distinct(column).alias("_exact")))
