@@ -4,6 +4,8 @@ from ledgerstream.sources.tables import TableSet, read_table
 from ledgerstream.sources.topics import (
     account_envelopes,
     attributes_map,
+    envelopes_from_broker,
+    messages_from_broker,
     read_account_envelopes,
     read_transfer_messages,
     transfer_messages,
@@ -13,6 +15,8 @@ __all__ = [
     "TableSet",
     "account_envelopes",
     "attributes_map",
+    "envelopes_from_broker",
+    "messages_from_broker",
     "read_account_envelopes",
     "read_table",
     "read_transfer_messages",

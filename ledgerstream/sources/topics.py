@@ -56,6 +56,45 @@ def attributes_map(attributes: Column) -> Column:
     return F.map_from_entries(unique)
 
 
+def _header_map(headers: Column) -> Column:
+    """Broker record headers (``array<struct<key, value: binary>>``) as
+    attributes, values read as UTF-8."""
+    return F.transform(headers, lambda h: F.struct(
+        h["key"].alias("key"), F.make_valid_utf8(h["value"].cast("string")).alias("value")))
+
+
+def messages_from_broker(records: DataFrame) -> DataFrame:
+    """Transfer topic rows from a broker source's records (``key, value,
+    topic, partition, offset, timestamp, headers``, as Spark's Kafka source
+    gives them): the value is the payload, the record key the ordering key,
+    the headers the attributes, and ``topic-partition-offset`` the message
+    id, which a redelivered record repeats."""
+    headers = (_header_map(F.col("headers")) if "headers" in records.columns
+               else F.array().cast("array<struct<key:string,value:string>>"))
+    return records.select(
+        F.concat_ws("-", F.col("topic"), F.col("partition").cast("string"),
+                    F.col("offset").cast("string")).alias("message_id"),
+        F.col("timestamp").alias("publish_time"),
+        F.col("key").cast("string").alias("ordering_key"),
+        F.coalesce(headers, F.array().cast("array<struct<key:string,value:string>>"))
+        .alias("attributes"),
+        F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
+    )
+
+
+def envelopes_from_broker(records: DataFrame) -> DataFrame:
+    """Account topic rows from a broker source's records: the value is the
+    envelope body (NULL when the record has no value), the record timestamp
+    the event time and ``topic-partition-offset`` the event id."""
+    return records.select(
+        F.concat_ws("-", F.col("topic"), F.col("partition").cast("string"),
+                    F.col("offset").cast("string")).alias("event_id"),
+        F.col("timestamp").alias("event_time"),
+        F.col("topic").alias("source"),
+        F.col("value").cast("string").alias("body"),
+    )
+
+
 def read_transfer_messages(messages: DataFrame) -> DataFrame:
     """Typed message frame: ``message_id, publish_time, attributes`` as
     ``map<string,string>`` and the untouched ``payload``.  One row per input

@@ -188,3 +188,42 @@ def test_status_merge_stream_equals_batch(spark, small_dir, scratch):
     status.start_status_merge(stream, ws.table("s"), ws.path("s"), os.path.join(scratch, "c"),
                               available_now=True).awaitTermination()
     assert _rows(spark.table(ws.table("s"))) == _rows(status.latest_per_account(actions))
+
+
+def test_minute_windows_kept_in_a_table(spark, small_dir, scratch):
+    from ledgerstream.operators.upserts import start_keyed_table
+    topic = TableSet(small_dir).read(spark, "transfer_messages", TRANSFER_MESSAGES)
+    folder = os.path.join(scratch, "topic")
+    _split_into_files(spark, topic, folder, "message_id")
+    stream = spark.readStream.schema(TRANSFER_MESSAGES).option("maxFilesPerTrigger", 1).parquet(folder)
+    ws = Workspace.create(spark, "windows")
+    start_keyed_table(windows.transfers_per_window_stream(stream), ws.table("minutes"),
+                      ["window_start"], ws.path("minutes"), os.path.join(scratch, "c"),
+                      available_now=True).awaitTermination()
+    assert _rows(spark.table(ws.table("minutes"))) == _rows(windows.transfers_per_window(topic))
+
+
+def test_broker_records_map_to_topic_frames(spark):
+    import datetime as dt
+    # made-up broker records for the test: two deliveries of one record, one bad value
+    rows = [
+        (b"GB00", b"t,i,a,s,d,1.5,n\nt,i,a", "transfers", 0, 7, dt.datetime(2026, 1, 1),
+         [("timestamp", b"1000"), ("origin", b"gw")]),
+        (b"GB00", b"t,i,a,s,d,1.5,n\nt,i,a", "transfers", 0, 7, dt.datetime(2026, 1, 1),
+         [("timestamp", b"1000"), ("origin", b"gw")]),
+        (None, b"\xff", "transfers", 1, 3, dt.datetime(2026, 1, 2), None),
+    ]
+    schema = ("key binary, value binary, topic string, partition int, offset long, "
+              "timestamp timestamp, headers array<struct<key:string,value:binary>>")
+    records_df = spark.createDataFrame(rows, schema)
+    msgs = topics.messages_from_broker(records_df)
+    assert msgs.schema.simpleString() == TRANSFER_MESSAGES.simpleString()
+    got = {r["message_id"]: r for r in msgs.collect()}
+    assert set(got) == {"transfers-0-7", "transfers-1-3"}
+    assert got["transfers-1-3"]["payload"] == "�" and got["transfers-1-3"]["attributes"] == []
+    timed = messages.with_event_time(msgs).where("message_id = 'transfers-0-7'").first()
+    assert timed["event_time"] == dt.datetime(1970, 1, 1, 0, 0, 1)
+    lines = messages.transfer_lines(msgs)
+    assert lines.count() == 5
+    env = topics.envelopes_from_broker(records_df)
+    assert env.schema.simpleString() == ACCOUNT_ENVELOPES.simpleString()
