@@ -20,6 +20,7 @@ from ledgerstream.functions.times import (
     field0_instant,
     field0_date,
     utc_date,
+    utc_hour,
 )
 
 __all__ = [
@@ -38,4 +39,5 @@ __all__ = [
     "strict_decimal",
     "strict_int",
     "utc_date",
+    "utc_hour",
 ]

@@ -59,6 +59,13 @@ def field0_date(text: Column) -> Column:
     )
 
 
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour of an instant, independent of the session zone
+    (``date_trunc`` truncates in the session zone)."""
+    hour = F.lit(3_600_000_000)
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour).cast("bigint") * hour)
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of an instant, independent of the session zone."""
     return F.date_from_unix_date(

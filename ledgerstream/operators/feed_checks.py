@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstream.functions import line_fields, split_lines, strict_decimal, strict_int, utc_date
+from ledgerstream.functions import (
+    line_fields,
+    split_lines,
+    strict_decimal,
+    strict_int,
+    utc_date,
+    utc_hour,
+)
 from ledgerstream.operators.messages import decoded_envelopes, with_event_time
 from ledgerstream.operators.records import is_short_line
 from ledgerstream.sources.topics import attributes_map
@@ -109,6 +116,31 @@ def rejects_by_origin(messages: DataFrame) -> DataFrame:
     )
 
 
+def lag_by_origin(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per sending system (the ``origin`` attribute) and UTC publish hour,
+    over distinct messages: how many there are, how many carry an event
+    time, the approximate 50th, 90th and 99th percentile and the exact
+    maximum of publish time minus event time in seconds.  Only small
+    per-message rows are deduplicated before the partial aggregation."""
+    lag = (F.unix_micros("publish_time") - F.unix_micros("event_time")) / F.lit(1e6)
+    per_message = (
+        with_event_time(messages)
+        .select("message_id",
+                F.try_element_at(attributes_map(F.col("attributes")), F.lit("origin")).alias("origin"),
+                utc_hour(F.col("publish_time")).alias("hour"),
+                lag.cast("double").alias("lag"))
+        .dropDuplicates(["message_id"])
+    )
+    return per_message.groupBy("origin", "hour").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("lag").alias("timed"),
+        F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy).alias("_q"),
+        F.max("lag").alias("max_lag_seconds"),
+    ).select("origin", "hour", "messages", "timed",
+             F.col("_q")[0].alias("lag_p50_seconds"), F.col("_q")[1].alias("lag_p90_seconds"),
+             F.col("_q")[2].alias("lag_p99_seconds"), "max_lag_seconds")
+
+
 def redeliveries(rows: DataFrame, key: str, feed: str) -> DataFrame:
     """Ids delivered in two or more rows, with the number of rows."""
     return (

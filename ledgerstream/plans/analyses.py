@@ -133,6 +133,11 @@ def rejects_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.rejects_by_origin(_transfer_topic(spark, data_dir))
 
 
+def ingest_lag_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-time lag of transfer messages per sending system and hour."""
+    return feed_checks.lag_by_origin(_transfer_topic(spark, data_dir))
+
+
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broker messages delivered more than once, on either feed."""
     return feed_checks.redeliveries(_transfer_topic(spark, data_dir), "message_id", "transfer") \

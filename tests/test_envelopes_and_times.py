@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerstream.functions import attribute_event_time, field0_date, field0_instant, utc_date
+from ledgerstream.functions import attribute_event_time, field0_date, field0_instant, utc_date, utc_hour
 from ledgerstream.operators import messages
 
 UTC = dt.timezone.utc
@@ -116,13 +116,15 @@ def test_field0_instant(spark, text, expected):
 
 
 def test_field0_and_utc_dates_ignore_session_zone(spark):
-    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:
         row = spark.createDataFrame([("20221016010000000000",)], "v string").select(
             field0_date(F.col("v")).alias("d"),
             utc_date(field0_instant(F.col("v"))).alias("u"),
             F.unix_micros(field0_instant(F.col("v"))).alias("us"),
+            F.unix_micros(utc_hour(field0_instant(F.col("v")))).alias("hour_us"),
         ).first()
+        assert row["hour_us"] == 1665882000000000
         assert row["d"] == dt.date(2022, 10, 16)
         assert row["u"] == dt.date(2022, 10, 16)
         assert row["us"] == 1665882000000000

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ledgerstream.functions import ascii_upper_trim, field0_date
+from ledgerstream.functions import ascii_upper_trim, field0_date, utc_hour
 from ledgerstream.operators import feed_checks, messages, records, sketches, status
 from ledgerstream.plans import investigations
 from ledgerstream.plans.workspace import Workspace
@@ -227,3 +227,22 @@ def test_broker_records_map_to_topic_frames(spark):
     assert lines.count() == 5
     env = topics.envelopes_from_broker(records_df)
     assert env.schema.simpleString() == ACCOUNT_ENVELOPES.simpleString()
+
+
+def test_lag_by_origin_counts_and_bounds(spark, small_dir):
+    from ledgerstream.plans import analyses
+    got = analyses.ingest_lag_by_origin(spark, small_dir)
+    topic = TableSet(small_dir).read(spark, "transfer_messages", TRANSFER_MESSAGES)
+    timed = messages.with_event_time(topic).dropDuplicates(["message_id"]).select(
+        F.try_element_at(topics.attributes_map(F.col("attributes")), F.lit("origin")).alias("origin"),
+        utc_hour(F.col("publish_time")).alias("hour"),
+        ((F.unix_micros("publish_time") - F.unix_micros("event_time")) / 1e6).alias("lag")).toPandas()
+    rows = {(r["origin"], r["hour"]): r for r in got.collect()}
+    assert sum(r["messages"] for r in rows.values()) == topic.select("message_id").distinct().count()
+    for (origin, hour), group in timed.groupby(["origin", "hour"], dropna=False):
+        row = rows[(None if origin != origin else origin, hour.to_pydatetime())]
+        lags = sorted(group["lag"].dropna())
+        assert row["messages"] == len(group) and row["timed"] == len(lags)
+        if lags:
+            assert abs(row["max_lag_seconds"] - lags[-1]) < 1e-6
+            assert lags[0] <= row["lag_p50_seconds"] <= lags[-1]
