@@ -8,8 +8,9 @@ Three policies decide what a bad line does to the rest of the load:
 
 - ``quarantine`` (default): every line is archived, good lines are typed and
   bad ones become rejects;
-- ``stop_message``: the first too-short line of a payload is archived and
-  ends its message; later lines are reported as ``skipped_after_error``;
+- ``stop_message``: the first bad line of a payload (too short; for
+  transfers also a bad amount) is archived and ends its message; later lines
+  are reported as ``skipped_after_error``;
 - ``fail``: any bad line fails the batch before anything is written.
 """
 
@@ -24,9 +25,6 @@ from ledgerstream.operators.rows import keep_rows
 
 POLICIES = ("quarantine", "stop_message", "fail")
 
-REJECT_COLUMNS = ["feed", "stage", "reason", "severity", "message_id", "line_no", "input"]
-
-
 def line_rejects(parsed: DataFrame, feed: str, key: str) -> DataFrame:
     """One reject per line with ``error`` (severity ``error``) and, where a
     ``warning`` column exists, one per warned line (severity ``warning``)."""
