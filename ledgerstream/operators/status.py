@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerstream.functions import field0_instant
+
 STATUS_COLUMNS = ["accountnumber", "last_id", "action", "actionid", "actionby"]
 
 
@@ -64,3 +66,39 @@ def start_status_merge(actions_stream: DataFrame, table: str, folder: str, check
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def status_history(actions: DataFrame, slot_seconds: int = 86_400) -> DataFrame:
+    """Type-2 history of each account's status: one row per account and
+    distinct action time (read from the 20-digit id), with the action,
+    action id and actor of that time (the greatest such row when several
+    share it), ``valid_from`` that time and ``valid_to`` the account's next
+    action time (NULL for the current status).  Rows without a valid time
+    are left out.
+
+    The next time is found without ordering a whole account in one task:
+    within each account and day slot a window gives the next time; the last
+    time of a slot takes the first time of the account's next non-empty
+    slot, found by ordering one summary row per slot.
+    """
+    slot_us = int(slot_seconds) * 1_000_000
+    versions = (
+        actions.select("accountnumber", field0_instant(F.col("id")).alias("valid_from"),
+                       F.struct("id", "action", "actionid", "actionby").alias("s"))
+        .where(F.col("valid_from").isNotNull() & F.col("accountnumber").isNotNull())
+        .groupBy("accountnumber", "valid_from").agg(F.max("s").alias("s"))
+        .withColumn("_slot", F.floor(F.unix_micros("valid_from") / F.lit(slot_us)))
+    )
+    within = Window.partitionBy("accountnumber", "_slot").orderBy("valid_from")
+    with_next = versions.withColumn("_next", F.lead("valid_from").over(within))
+    firsts = versions.groupBy("accountnumber", "_slot").agg(F.min("valid_from").alias("_first"))
+    across = Window.partitionBy("accountnumber").orderBy("_slot")
+    next_slot = firsts.select("accountnumber", "_slot",
+                              F.lead("_first").over(across).alias("_next_slot_first"))
+    return (
+        with_next.join(next_slot, ["accountnumber", "_slot"])
+        .select("accountnumber", "valid_from",
+                F.coalesce("_next", "_next_slot_first").alias("valid_to"),
+                F.col("s.id").alias("id"), F.col("s.action").alias("action"),
+                F.col("s.actionid").alias("actionid"), F.col("s.actionby").alias("actionby"))
+    )

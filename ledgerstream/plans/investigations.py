@@ -51,6 +51,12 @@ def current_account_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).select(*status.STATUS_COLUMNS)
 
 
+def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's status over time, one row per action time with the
+    time the next action replaced it."""
+    return status.status_history(_actions(spark, data_dir))
+
+
 def account_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's actions grouped into sessions split by more than 30
     minutes of inactivity."""
@@ -175,6 +181,18 @@ r(account, other) AS (SELECT account, account FROM v
                       UNION SELECT r.account, e.b FROM r JOIN e ON r.other = e.a)
 SELECT account, min(other) AS component FROM r GROUP BY account"""
 
+STATUS_HISTORY_SQL = f"""
+WITH a AS (SELECT accountnumber, {field0_time("id")} AS t, id, action, actionid, actionby
+           FROM account_activities),
+v AS (SELECT *, row_number() OVER (PARTITION BY accountnumber, t
+                                   ORDER BY id DESC, action DESC, actionid DESC NULLS LAST,
+                                            actionby DESC) AS pick
+      FROM a WHERE t IS NOT NULL AND accountnumber IS NOT NULL)
+SELECT accountnumber, t AS valid_from,
+       lead(t) OVER (PARTITION BY accountnumber ORDER BY t) AS valid_to,
+       id, action, actionid, actionby
+FROM v WHERE pick = 1"""
+
 HEAVY_HITTER_SOURCE_ACCOUNTS_SQL = """
 SELECT srcacct, CAST(count(*) AS DOUBLE) AS est_transfers FROM transfer_activities
 GROUP BY srcacct HAVING count(*) >= 0.01 * (SELECT count(*) FROM transfer_activities)"""
