@@ -246,3 +246,26 @@ def test_lag_by_origin_counts_and_bounds(spark, small_dir):
         if lags:
             assert abs(row["max_lag_seconds"] - lags[-1]) < 1e-6
             assert lags[0] <= row["lag_p50_seconds"] <= lags[-1]
+
+
+def test_dedupe_stream_drops_copies_after_restart(spark, tiny_dir, scratch):
+    topic = TableSet(tiny_dir).read(spark, "transfer_messages", TRANSFER_MESSAGES)
+    folder = os.path.join(scratch, "topic")
+    topic.coalesce(1).write.parquet(folder, mode="append")
+    checkpoint = os.path.join(scratch, "c")
+    out = os.path.join(scratch, "out")
+
+    def run():
+        stream = spark.readStream.schema(TRANSFER_MESSAGES).parquet(folder)
+        (feed_checks.dedupe(stream, "message_id").writeStream.format("parquet")
+         .option("path", out).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start().awaitTermination())
+
+    run()
+    # every message delivered again after the restart, plus one new message
+    again = topic.unionByName(topic.limit(1).withColumn("message_id", F.lit("new-id")))
+    again.coalesce(1).write.parquet(folder, mode="append")
+    run()
+    result = spark.read.schema(TRANSFER_MESSAGES).parquet(out)
+    assert result.count() == topic.select("message_id").distinct().count() + 1
+    assert result.groupBy("message_id").count().where("count > 1").count() == 0
