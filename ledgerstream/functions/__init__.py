@@ -19,6 +19,7 @@ from ledgerstream.functions.times import (
     attribute_event_time,
     field0_instant,
     field0_date,
+    slot_start,
     utc_date,
     utc_hour,
 )
@@ -38,6 +39,7 @@ __all__ = [
     "split_lines",
     "strict_decimal",
     "strict_int",
+    "slot_start",
     "utc_date",
     "utc_hour",
 ]

@@ -59,15 +59,19 @@ def field0_date(text: Column) -> Column:
     )
 
 
+def slot_start(micros: Column, width_micros: int) -> Column:
+    """Start, in epoch microseconds, of the ``width``-long slot holding an
+    instant given in epoch microseconds; exact integer arithmetic."""
+    return micros - F.pmod(micros, F.lit(int(width_micros)))
+
+
 def utc_hour(ts: Column) -> Column:
     """Start of the UTC hour of an instant, independent of the session zone
     (``date_trunc`` truncates in the session zone)."""
-    hour = F.lit(3_600_000_000)
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour).cast("bigint") * hour)
+    return F.timestamp_micros(slot_start(F.unix_micros(ts), 3_600_000_000))
 
 
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of an instant, independent of the session zone."""
-    return F.date_from_unix_date(
-        F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int")
-    )
+    day_start = slot_start(F.unix_micros(ts), _MICROS_PER_DAY)
+    return F.date_from_unix_date((day_start / F.lit(_MICROS_PER_DAY)).cast("int"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerstream.functions import ascii_upper_trim, field0_instant
+from ledgerstream.functions import ascii_upper_trim, field0_instant, slot_start
 
 CREDENTIAL_CHANGES = ("PASSWORD_RESET", "ADDRESS_CHANGE")
 
@@ -45,7 +45,7 @@ def transfers_after_change(transfers: DataFrame, actions: DataFrame,
         .where(F.col("_us").isNotNull() & F.col("accountnumber").isNotNull())
         .select(F.col("accountnumber").alias("_acct"), "_us", F.col("id"))
     )
-    slot = F.floor(F.col("_us") / F.lit(horizon))
+    slot = slot_start(F.col("_us"), horizon)
     change_struct = F.struct(F.col("_us").alias("us"), F.col("id").alias("id"))
     empty_cols = [F.lit(None).cast("string").alias("timestamp"),
                   F.lit(None).cast("string").alias("srcacct"),
@@ -56,7 +56,7 @@ def transfers_after_change(transfers: DataFrame, actions: DataFrame,
     carried = (
         c.groupBy("_acct", slot.alias("_slot")).agg(F.max(change_struct).alias("_change"))
         .select("_acct", F.col("_change.us").alias("_us"), F.lit(0).alias("_kind"),
-                "_change", *empty_cols, (F.col("_slot") + 1).alias("_slot"))
+                "_change", *empty_cols, (F.col("_slot") + F.lit(horizon)).alias("_slot"))
     )
     events = (
         t.withColumn("_slot", slot)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerstream.functions import field0_instant
+from ledgerstream.functions import field0_instant, slot_start
 
 
 def sessionize(actions: DataFrame, gap_seconds: int = 1800, key: str = "accountnumber",
@@ -27,7 +27,7 @@ def sessionize(actions: DataFrame, gap_seconds: int = 1800, key: str = "accountn
     slots = (
         actions.where(F.col(time_col).isNotNull())
         .withColumn("_us", micros)
-        .groupBy(key, F.floor(F.col("_us") / F.lit(gap_us)).alias("_slot"))
+        .groupBy(key, slot_start(F.col("_us"), gap_us).alias("_slot"))
         .agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"),
              F.count(F.lit(1)).alias("_n"))
     )

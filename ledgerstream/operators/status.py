@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerstream.functions import field0_instant
+from ledgerstream.functions import field0_instant, slot_start
 
 STATUS_COLUMNS = ["accountnumber", "last_id", "action", "actionid", "actionby"]
 
@@ -87,7 +87,7 @@ def status_history(actions: DataFrame, slot_seconds: int = 86_400) -> DataFrame:
                        F.struct("id", "action", "actionid", "actionby").alias("s"))
         .where(F.col("valid_from").isNotNull() & F.col("accountnumber").isNotNull())
         .groupBy("accountnumber", "valid_from").agg(F.max("s").alias("s"))
-        .withColumn("_slot", F.floor(F.unix_micros("valid_from") / F.lit(slot_us)))
+        .withColumn("_slot", slot_start(F.unix_micros("valid_from"), slot_us))
     )
     within = Window.partitionBy("accountnumber", "_slot").orderBy("valid_from")
     with_next = versions.withColumn("_next", F.lead("valid_from").over(within))
