@@ -1,4 +1,4 @@
-"""The two documented single-line cases and two-line sample messages."""
+"""Documented sample lines and two-line sample messages of both feeds."""
 
 from __future__ import annotations
 
