@@ -17,7 +17,8 @@ from ledgerstream.session import build_session
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[4]", "ledgerstream-tests", {
+    # two attempts per task, so that a failed task is retried as on a cluster
+    session = build_session("local[4,2]", "ledgerstream-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
         "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="ledgerstream-warehouse-"),
