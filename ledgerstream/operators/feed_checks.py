@@ -116,6 +116,35 @@ def rejects_by_origin(messages: DataFrame) -> DataFrame:
     )
 
 
+def account_rejects_by_origin(envelopes: DataFrame) -> DataFrame:
+    """Per sending system (``message.attributes.origin`` of the envelope,
+    NULL when absent or unreadable) and UTC event day: envelopes delivered,
+    envelope failures by reason, decoded lines, short lines and lines with an
+    unreadable action id.  Every delivery counts; the JSON of each body is
+    parsed once and lines are counted on their array, not exploded."""
+    decoded = decoded_envelopes(envelopes, {"origin": "$.message.attributes.origin"})
+    lines = F.coalesce(split_lines(F.col("payload")), F.array().cast("array<string>"))
+    error = F.col("envelope_error")
+    per_row = decoded.select(
+        "origin", utc_date(F.col("event_time")).alias("day"),
+        (error == "bad_json").cast("int").alias("_bad_json"),
+        (error == "missing_data").cast("int").alias("_missing"),
+        (error == "bad_base64").cast("int").alias("_bad_b64"),
+        F.size(lines).alias("_lines"),
+        F.size(F.filter(lines, _short)).alias("_short"),
+        F.size(F.filter(lines, _bad_action_id)).alias("_bad_id"),
+    )
+    return per_row.groupBy("origin", "day").agg(
+        F.count(F.lit(1)).alias("envelopes"),
+        F.sum(F.coalesce("_bad_json", F.lit(0))).cast("bigint").alias("bad_json"),
+        F.sum(F.coalesce("_missing", F.lit(0))).cast("bigint").alias("missing_data"),
+        F.sum(F.coalesce("_bad_b64", F.lit(0))).cast("bigint").alias("bad_base64"),
+        F.sum("_lines").cast("bigint").alias("lines"),
+        F.sum("_short").cast("bigint").alias("too_few_fields"),
+        F.sum("_bad_id").cast("bigint").alias("bad_action_id"),
+    )
+
+
 def lag_by_origin(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per sending system (the ``origin`` attribute) and UTC publish hour,
     over distinct messages: how many there are, how many carry an event

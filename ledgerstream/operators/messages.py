@@ -60,15 +60,20 @@ def unwrap_envelopes(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def decoded_envelopes(envelopes: DataFrame) -> DataFrame:
+def decoded_envelopes(envelopes: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
     """Unwrap and decode, each step once per row.
 
     Keeps every input column and adds ``payload`` (UTF-8 text) and
     ``envelope_error`` (``bad_json``, ``missing_data``, ``bad_base64`` or
-    NULL).  ``payload`` is NULL exactly when the envelope failed.
+    NULL).  ``payload`` is NULL exactly when the envelope failed.  ``fields``
+    maps further column names to JSON paths read, as text, from the same
+    parse of the body (NULL when absent or not readable).
     """
+    parsed = _parsed(envelopes)
+    for name, path in (fields or {}).items():
+        parsed = parsed.withColumn(name, F.try_variant_get(F.col("_doc"), path, "string"))
     return (
-        _parsed(envelopes)
+        parsed
         .withColumn("_data", F.when(F.col("_error").isNull(), message_field(F.col("_doc"), "data")))
         .withColumn("_strict", strict_base64(F.col("_data")))
         .withColumn("payload", F.when(F.col("_strict"), base64_utf8(F.col("_data"))))

@@ -133,6 +133,12 @@ def rejects_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.rejects_by_origin(_transfer_topic(spark, data_dir))
 
 
+def account_rejects_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account envelopes, failures and line problems per sending system and
+    event day."""
+    return feed_checks.account_rejects_by_origin(_account_topic(spark, data_dir))
+
+
 def ingest_lag_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time lag of transfer messages per sending system and hour."""
     return feed_checks.lag_by_origin(_transfer_topic(spark, data_dir))

@@ -72,6 +72,7 @@ ACCOUNT_JOBS = [
     feed_lines.unwrap_envelopes, feed_lines.decode_payloads, feed_lines.explode_account_lines,
     feed_lines.parse_account_lines, feed_lines.account_rejects, feed_lines.stop_message_cut,
     analyses.reconcile_account_counts, analyses.reject_counts_by_reason,
+    analyses.account_rejects_by_origin,
 ]
 
 

@@ -269,3 +269,19 @@ def test_dedupe_stream_drops_copies_after_restart(spark, tiny_dir, scratch):
     result = spark.read.schema(TRANSFER_MESSAGES).parquet(out)
     assert result.count() == topic.select("message_id").distinct().count() + 1
     assert result.groupBy("message_id").count().where("count > 1").count() == 0
+
+
+def test_account_rejects_by_origin_adds_up(spark, small_dir):
+    from ledgerstream.plans import analyses, feed_lines
+    got = analyses.account_rejects_by_origin(spark, small_dir)
+    totals = got.agg(*[F.sum(c).alias(c) for c in
+                       ["envelopes", "bad_json", "missing_data", "bad_base64", "lines",
+                        "too_few_fields", "bad_action_id"]]).first()
+    envelopes = TableSet(small_dir).read(spark, "account_envelopes", ACCOUNT_ENVELOPES)
+    rejects = {r["reason"]: r["count"] for r in
+               feed_lines.account_rejects(spark, small_dir).groupBy("reason").count().collect()}
+    assert totals["envelopes"] == envelopes.count()
+    for reason in ("bad_json", "missing_data", "bad_base64", "too_few_fields", "bad_action_id"):
+        assert totals[reason] == rejects.get(reason, 0)
+    assert totals["lines"] == feed_lines.explode_account_lines(spark, small_dir).count()
+    assert got.where(F.col("origin").isNotNull()).count() > 0
