@@ -161,3 +161,53 @@ def test_invalid_utf8_is_replaced(spark, blobs):
             assert text == b.decode("utf-8")
         else:
             assert "�" in text
+
+
+RFC3339 = re.compile(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})")
+
+
+def event_time_rule(value: str):
+    import datetime as dt
+    if re.fullmatch(r"[0-9]{1,15}", value):
+        return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(value))
+    m = RFC3339.fullmatch(value)
+    if not m:
+        return None
+    year, month, day, hour, minute, second = (int(g) for g in m.groups()[:6])
+    millis = int(((m.group(7) or ".")[1:] + "000")[:3])
+    try:
+        local = dt.datetime(year, month, day, hour, minute, second, millis * 1000)
+    except ValueError:
+        return None
+    zone = m.group(8)
+    if zone == "Z":
+        return local
+    sign = 1 if zone[0] == "+" else -1
+    oh, om = int(zone[1:3]), int(zone[4:6])
+    if oh > 18 or om > 59:
+        return None
+    return local - sign * dt.timedelta(hours=oh, minutes=om)
+
+
+stamp = st.builds(
+    lambda y, mo, d, h, mi, s, frac, zone: f"{y:04d}-{mo:02d}-{d:02d}T{h:02d}:{mi:02d}:{s:02d}{frac}{zone}",
+    st.integers(1971, 2100), st.integers(1, 12), st.integers(1, 31), st.integers(0, 23),
+    st.integers(0, 59), st.integers(0, 59),
+    st.one_of(st.just(""), st.text(st.sampled_from("0123456789"), min_size=1, max_size=9).map(lambda f: "." + f)),
+    st.one_of(st.just("Z"), st.builds(lambda sg, h, m: f"{sg}{h:02d}:{m:02d}",
+                                      st.sampled_from("+-"), st.integers(0, 14), st.sampled_from([0, 30, 45]))),
+)
+attribute_value = st.one_of(
+    stamp, st.integers(0, 10**15 - 1).map(str), st.integers(10**15, 10**17).map(str),
+    st.text(st.sampled_from(list("0123456789-T:.Z ")), max_size=12),
+)
+
+
+@SETTINGS
+@given(st.lists(attribute_value, min_size=1, max_size=40))
+def test_event_time_matches_rule(spark, values):
+    from ledgerstream.functions import attribute_event_time
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r["i"]: r["t"] for r in df.select("i", attribute_event_time(F.col("v")).alias("t")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == event_time_rule(v), repr(v)
