@@ -9,11 +9,12 @@ redelivered copies of one message.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstream.functions import (
     line_fields,
+    slot_start,
     split_lines,
     strict_decimal,
     strict_int,
@@ -145,6 +146,48 @@ def account_rejects_by_origin(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def ordering_gaps(messages: DataFrame, slot_seconds: int = 86_400) -> DataFrame:
+    """Messages that arrive out of order for their ordering key.
+
+    Over distinct messages with an ordering key and an event time, taken in
+    publish order (publish time, then message id) per key, a message is out
+    of order when its event time is earlier than the latest event time of a
+    message published before it under the same key.  Returns
+    ``ordering_key, message_id, publish_time, event_time,
+    prior_max_event_time, behind_seconds``.
+
+    The running maximum is taken within each key and publish-day slot; the
+    maximum of all earlier slots of the key is carried in from a running
+    maximum over one summary row per slot, so a hot key is never ordered
+    in one task.
+    """
+    slot_us = int(slot_seconds) * 1_000_000
+    rows = (
+        with_event_time(messages)
+        .where(F.col("ordering_key").isNotNull() & F.col("event_time").isNotNull())
+        .select("ordering_key", "message_id", "publish_time", "event_time")
+        .dropDuplicates(["message_id"])
+        .withColumn("_slot", slot_start(F.unix_micros("publish_time"), slot_us))
+    )
+    within = Window.partitionBy("ordering_key", "_slot").orderBy("publish_time", "message_id") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    slot_max = rows.groupBy("ordering_key", "_slot").agg(F.max("event_time").alias("_slot_max"))
+    earlier = Window.partitionBy("ordering_key").orderBy("_slot") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    carried = slot_max.select("ordering_key", "_slot",
+                              F.max("_slot_max").over(earlier).alias("_carried"))
+    prior = F.greatest(F.col("_within"), F.col("_carried"))
+    return (
+        rows.withColumn("_within", F.max("event_time").over(within))
+        .join(carried, ["ordering_key", "_slot"])
+        .withColumn("prior_max_event_time", prior)
+        .where(F.col("event_time") < F.col("prior_max_event_time"))
+        .select("ordering_key", "message_id", "publish_time", "event_time", "prior_max_event_time",
+                ((F.unix_micros("prior_max_event_time") - F.unix_micros("event_time")) / F.lit(1e6))
+                .alias("behind_seconds"))
+    )
+
+
 def lag_by_origin(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per sending system (the ``origin`` attribute) and UTC publish hour,
     over distinct messages: how many there are, how many carry an event

@@ -139,6 +139,12 @@ def account_rejects_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.account_rejects_by_origin(_account_topic(spark, data_dir))
 
 
+def transfer_ordering_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfer messages whose event time falls behind an earlier-published
+    message of the same ordering key."""
+    return feed_checks.ordering_gaps(_transfer_topic(spark, data_dir))
+
+
 def ingest_lag_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time lag of transfer messages per sending system and hour."""
     return feed_checks.lag_by_origin(_transfer_topic(spark, data_dir))
@@ -318,6 +324,19 @@ UNION ALL
 SELECT 'account' AS archive, COALESCE(error, warning, 'ok') AS outcome, count(*) AS lines
 FROM a GROUP BY ALL"""
 
+TRANSFER_ORDERING_GAPS_SQL = f"""
+WITH {MESSAGE_EVENT_TIME},
+k AS (SELECT DISTINCT ON (message_id) t.message_id, t.publish_time, t.event_time, m.ordering_key
+      FROM message_times t JOIN (SELECT DISTINCT message_id, ordering_key FROM transfer_messages) m
+           USING (message_id)
+      WHERE m.ordering_key IS NOT NULL AND t.event_time IS NOT NULL),
+p AS (SELECT *, max(event_time) OVER (PARTITION BY ordering_key ORDER BY publish_time, message_id
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM k)
+SELECT ordering_key, message_id, publish_time, event_time, prior AS prior_max_event_time,
+       (epoch_us(prior) - epoch_us(event_time)) / 1e6 AS behind_seconds
+FROM p WHERE event_time < prior"""
+
 REJECTS_BY_ORIGIN_SQL = f"""
 WITH {TRANSFER_LINES}, {parsed_transfers("transfer_lines", "p")},
 m AS (SELECT message_id, payload,
