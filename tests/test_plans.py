@@ -81,3 +81,17 @@ def test_each_envelope_is_parsed_once(spark, tiny_dir, job):
     plan = _plan(job(spark, tiny_dir))
     assert plan.count("parseJson(") == 1
     assert plan.count("unbase64(") <= 1
+
+
+SLOTTED = [investigations.account_activity_sessions, investigations.transfers_after_credential_change,
+           investigations.status_history, analyses.transfer_ordering_gaps]
+
+
+@pytest.mark.parametrize("job", SLOTTED, ids=[j.__name__ for j in SLOTTED])
+def test_ordered_work_never_takes_a_whole_key(spark, tiny_dir, job):
+    plan = _plan(job(spark, tiny_dir))
+    windows = [line for line in plan.splitlines() if line.strip().lstrip("+-: ").startswith("Window [")]
+    assert windows
+    for line in windows:
+        partition, order = re.findall(r"\], \[([^\]]*)\], \[([^\]]*)\]", line)[-1]
+        assert "_slot" in partition or order.lstrip().startswith("_slot"), line
