@@ -130,3 +130,13 @@ def test_field0_and_utc_dates_ignore_session_zone(spark):
         assert row["us"] == 1665882000000000
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_event_time_from_attribute_map(spark, tiny_dir):
+    from ledgerstream.schemas import TRANSFER_MESSAGES
+    from ledgerstream.sources import TableSet, topics
+    raw = TableSet(tiny_dir).read(spark, "transfer_messages", TRANSFER_MESSAGES)
+    from_list = messages.with_event_time(raw).select("message_id", "event_time")
+    from_map = messages.with_event_time(topics.read_transfer_messages(raw)).select("message_id", "event_time")
+    assert sorted(map(tuple, from_list.collect())) == sorted(map(tuple, from_map.collect()))
+    assert from_map.where("event_time IS NOT NULL").count() > 0
