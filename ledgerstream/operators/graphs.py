@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstream.operators.joins import checked_join
 from ledgerstream.session import checkpoint_root
 
 
@@ -93,7 +92,8 @@ def reach_within(links: DataFrame, start: str, max_hops: int = 3) -> DataFrame:
     seen = spark.createDataFrame([(start, 0)], "account string, hops int")
     frontier = seen.select(F.col("account").alias("a"))
     for hop in range(1, max_hops + 1):
-        step = checked_join(edges, frontier, "a").select(F.col("b").alias("account")).distinct()
+        # the frontier is broadcast by adaptive execution only if measured small
+        step = edges.join(frontier, "a").select(F.col("b").alias("account")).distinct()
         new = step.join(seen.select("account"), "account", "left_anti") \
             .withColumn("hops", F.lit(hop))
         seen = seen.unionByName(new).checkpoint()

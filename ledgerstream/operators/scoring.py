@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstream.operators.joins import checked_join
 
 
 def score_transfers(transfers: DataFrame) -> DataFrame:
@@ -33,8 +32,9 @@ def score_transfers(transfers: DataFrame) -> DataFrame:
     )
     per_pair = transfers.groupBy("srcacct", "destacct").agg(
         F.count(F.lit(1)).alias("destination_transfers"))
-    joined = checked_join(checked_join(transfers, per_account, "srcacct"),
-                          per_pair, ["srcacct", "destacct"])
+    # No broadcast hint: the statistics grow with the number of accounts, so
+    # adaptive execution decides from their measured size.
+    joined = transfers.join(per_account, "srcacct").join(per_pair, ["srcacct", "destacct"])
     z = F.when(F.col("_sd") > 0, (amount - F.col("_mean")) / F.col("_sd")).otherwise(F.lit(0.0))
     share = F.col("destination_transfers") / F.col("account_transfers")
     return (

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstream.functions import ascii_upper_trim, field0_date
-from ledgerstream.operators.joins import checked_join
 from ledgerstream.session import checkpoint_root
 
 
@@ -40,7 +39,7 @@ def approx_distinct_per_day(transfers: DataFrame, column: str = "srcacct",
     estimates = dated.groupBy("day").agg(F.approx_count_distinct(column, rsd).alias("_est")) \
         .checkpoint()
     small_days = estimates.where(F.col("_est") < exact_below).select("day")
-    exact = (checked_join(dated, small_days, "day", "left_semi")
+    exact = (dated.join(small_days, "day", "left_semi")
              .groupBy("day").agg(F.count_distinct(column).alias("_exact")))
     return estimates.join(exact, "day", "left").select(
         "day", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("est_accounts"))
