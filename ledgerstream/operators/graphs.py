@@ -4,8 +4,8 @@ Connected components use the alternating large-star / small-star algorithm
 of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC
 2014): every round is one aggregation and one join over the edge list and
 the number of rounds grows with the logarithm of the graph size, not its
-diameter.  Each round's edges are checkpointed to the session's checkpoint
-folder, which cuts lineage and survives the loss of an executor.
+diameter.  Each round's edges are written to the session's shared folder,
+which cuts lineage and survives the loss of an executor.
 
 Reachability within a few hops is a breadth-first search: each hop joins
 the current frontier with the edge list (adaptive execution broadcasts the
@@ -18,37 +18,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstream.session import checkpoint_root
+from ledgerstream.session import checkpoint_root, stored
 
 
-def _symmetric(edges: DataFrame) -> DataFrame:
-    """Both directions of every link, self-links and repeats removed."""
-    both = edges.select(F.col("a"), F.col("b")).unionByName(
-        edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return both.where(F.col("a") != F.col("b")).distinct()
+def _both_ways(links: DataFrame) -> DataFrame:
+    """Every link in both directions from one pass, self-links and repeats
+    removed."""
+    return links.where(F.col("a") != F.col("b")).select(F.inline(F.array(
+        F.struct(F.col("a"), F.col("b")),
+        F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))).distinct()
 
 
-def _neighbour_min(edges: DataFrame) -> DataFrame:
-    """Per vertex ``a``: the smallest of itself and its neighbours."""
-    return edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+def _star(edges: DataFrame, larger: bool) -> DataFrame:
+    """One star round: link the larger neighbours of every vertex (or else
+    the vertex and its smaller neighbours) to its neighbourhood's minimum.
 
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of each vertex to the vertex's
-    neighbourhood minimum."""
-    m = _neighbour_min(edges)
-    return _symmetric(
-        edges.where(F.col("b") > F.col("a")).join(m, "a")
-        .select(F.col("b").alias("a"), F.col("m").alias("b")))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each vertex and its smaller neighbours to the smallest of them."""
-    m = _neighbour_min(edges)
-    smaller = edges.where(F.col("b") < F.col("a")).join(m, "a") \
-        .select(F.col("b").alias("a"), F.col("m").alias("b"))
-    itself = m.select(F.col("a"), F.col("m").alias("b"))
-    return _symmetric(smaller.unionByName(itself))
+    The minima are written before the join.  Both sides are then plain scans,
+    so that adaptive execution can split the neighbours of a hub."""
+    minima = stored(edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m")), "component-minima")
+    side = edges.where(F.col("b") > F.col("a")) if larger else edges.where(F.col("b") < F.col("a"))
+    links = side.join(minima, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    if not larger:
+        links = links.unionByName(minima.select("a", F.col("m").alias("b")))
+    return stored(_both_ways(links), "component-edges")
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -57,28 +49,20 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return row["n"], row["h"]
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``vertex, component`` for a frame of links ``a, b`` (direction
     ignored; NULL ends dropped).  ``component`` is the smallest vertex of
     the component; a vertex linked only to itself is its own component."""
-    spark = links.sparkSession
-    checkpoint_root(spark)
-    clean = links.where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    vertices = clean.select(F.col("a").alias("vertex")).unionByName(
-        clean.select(F.col("b").alias("vertex"))).distinct()
-    edges = _symmetric(clean).checkpoint()
-    previous = _fingerprint(edges)
-    for _ in range(max_rounds):
-        edges = _small_star(_large_star(edges)).checkpoint()
-        current = _fingerprint(edges)
-        if current == previous:
-            break
-        previous = current
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    centre = _neighbour_min(edges).select(F.col("a").alias("vertex"), F.col("m").alias("component"))
-    return vertices.join(centre, "vertex", "left").select(
-        "vertex", F.coalesce(F.col("component"), F.col("vertex")).alias("component"))
+    clean = stored(links.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+                   .select("a", "b").distinct(), "component-links")
+    edges = stored(_both_ways(clean), "component-edges")
+    previous, current = None, _fingerprint(edges)
+    while current != previous:
+        edges = _star(_star(edges, larger=True), larger=False)
+        previous, current = current, _fingerprint(edges)
+    centre = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("component"))
+    alone = clean.where(F.col("a") == F.col("b")).select("a").distinct().join(centre, "a", "left_anti")
+    return centre.unionByName(alone.withColumn("component", F.col("a"))).withColumnRenamed("a", "vertex")
 
 
 def reach_within(links: DataFrame, start: str, max_hops: int = 3) -> DataFrame:
