@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 
 from ledgerstream.session import stored
 
-CROWDED = 20_000
+#: A task lays at most this many surroundings under each other, some 70 MB of text.
+CROWDED = 100_000
 _BLOCK = 1 << 21
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -97,45 +98,40 @@ def anchors(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield at + low, start + low, end + low, grams[at], around
 
 
-def repeated_ends(rows: np.ndarray, groups: np.ndarray, length: int) -> np.ndarray:
-    """Where matches of ``length`` symbols with another row of the group end.
+def repeated_ends(rows: np.ndarray, inside: np.ndarray, groups: np.ndarray, length: int) -> np.ndarray:
+    """Where matches of ``length`` bytes with another row of the group end.
 
-    ``rows`` has a row of symbols per string, ``groups`` ascending numbers.  The
-    result is true at (row, column) if the ``length`` symbols up to the column
-    equal those of another row of the same group in the same columns.
+    ``rows`` has a string per row, of which the columns from ``inside[:, 0]`` up to
+    ``inside[:, 1]`` count, and ``groups`` ascending numbers.  A match has the same bytes
+    in the same columns.  Returns the first and last column in which a match of each
+    row ends, or -1.
     """
     n, width = rows.shape
-    ends = np.zeros((n, width), bool)
+    ends = np.full((n, 2), -1)
+    own, step = 256 + np.arange(n), 256 + n  # outside the text nothing matches
     order, since = np.arange(n), np.zeros(n + 1, np.int64)  # match starts between neighbours
-    step = int(rows.max(initial=0)) + 1
     for column in range(width):
-        symbols = groups[order] * step + rows[order, column]
+        there = (inside[order, 0] <= column) & (column < inside[order, 1])
+        symbols = groups[order] * step + np.where(there, rows[order, column], own[order])
         moved = np.argsort(symbols, kind="stable")
         before, after = moved[:-1], moved[1:]
         same = symbols[before] == symbols[after]
         fresh = np.full(n + 1, column + 1, np.int64)
-        inside = same & (after == before + 1)  # within a run, neighbours stay neighbours
-        fresh[1:n][inside] = since[after[inside]]
-        joins = np.flatnonzero(same & ~inside)  # the end of a run meets the start of another
+        within = same & (after == before + 1)  # within a run, neighbours stay neighbours
+        fresh[1:n][within] = since[after[within]]
+        joins = np.flatnonzero(same & ~within)  # the end of a run meets the start of another
         if len(joins):
             spans = np.column_stack([before[joins] + 1, after[joins] + 1]).ravel()
             fresh[1 + joins] = np.maximum.reduceat(since, spans)[::2]
         order, since = order[moved], fresh
         if column + 1 >= length:
             long = np.flatnonzero(column + 1 - since[1:n] >= length) + 1
-            ends[order[long], column] = True
-            ends[order[long - 1], column] = True
+            found = np.concatenate([order[long], order[long - 1]])
+            ends[found[ends[found, 0] < 0], 0] = column
+            ends[found, 1] = column
     return ends
 
 
-def _runs(ends: np.ndarray, length: int) -> list[tuple[int, int]]:
-    """Intervals covered by strings of ``length`` that end at the given places."""
-    if not len(ends):
-        return []
-    cuts = np.flatnonzero(np.diff(ends) > length) + 1
-    return [(int(p[0]) - length + 1, int(p[-1]) + 1) for p in np.split(ends, cuts)]
-
-
 def _digest(text: Column) -> Column:
     return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
 
@@ -169,19 +165,18 @@ def _matched(surroundings: DataFrame, length: int, lot: int = 6000) -> DataFrame
         key = rows["anchor"].to_numpy()
         around = rows["around"].to_numpy()
         data = rows["data"].to_pylist()
-        shift = reach - (rows["at"].to_numpy() - rows["start"].to_numpy())
+        at = rows["at"].to_numpy()
         first = np.concatenate([[True], (key[1:] != key[:-1]) | (around[1:] != around[:-1])])
         chosen = np.flatnonzero(first)  # equal surroundings are equal rows
         groups = np.cumsum(np.concatenate([[0], key[chosen][1:] != key[chosen][:-1]]))
-        symbols = np.empty((len(chosen), reach + length), np.int64)
-        symbols[:] = 256 + np.arange(len(chosen))[:, None]  # outside a text nothing matches
-        for k, row in enumerate(chosen):
-            symbols[k, shift[row]:shift[row] + len(data[row])] = np.frombuffer(data[row], np.uint8)
-        ends = repeated_ends(symbols, groups, length)
-        digests, at = rows["digest"], rows["at"].to_numpy()
-        out = [(digests[int(row)].as_py(), int(at[row]) - reach + a, int(at[row]) - reach + b)
-               for k, row in enumerate(chosen) if ends[k].any()
-               for a, b in _runs(np.flatnonzero(ends[k]), length)]
+        shift = (reach - (at - rows["start"].to_numpy()))[chosen]
+        inside = np.column_stack([shift, shift + [len(data[row]) for row in chosen]])
+        symbols = np.zeros((len(chosen), reach + length), np.uint8)
+        for row, (start, end), source in zip(symbols, inside, chosen):
+            row[start:end] = np.frombuffer(data[source], np.uint8)
+        # All matches of a row cover its anchor, so together they cover one span.
+        out = [(rows["digest"][int(row)].as_py(), int(at[row]) - reach + int(a) - length + 1, int(at[row]) - reach + int(b) + 1)
+               for row, (a, b) in zip(chosen, repeated_ends(symbols, inside, groups, length)) if a >= 0]
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
 
@@ -209,21 +204,21 @@ def _counted(surroundings: DataFrame, length: int) -> DataFrame:
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for digest, start, data in zip(*(batch.column(c) for c in ("digest", "start", "data"))):
-                data = data.as_py()
+            for digest, place, start, data in zip(*(c.to_pylist() for c in batch.columns)):
                 at = np.arange(len(data) - length + 1)
                 if len(at):
                     yield pa.RecordBatch.from_arrays([
-                        pa.array([digest.as_py()] * len(at), pa.binary()), pa.array(at + start.as_py()),
-                        pa.array(_Hashes(data).of(at, at + length).view(np.int64))],
-                        names=["digest", "start", "string"])
+                        pa.array([digest] * len(at), pa.binary()), pa.array(np.full(len(at), place)),
+                        pa.array(at + start), pa.array(_Hashes(data).of(at, at + length).view(np.int64))],
+                        names=["digest", "at", "start", "string"])
 
-    rows = stored(surroundings.select("digest", "start", "data").mapInArrow(
-        strings, "digest binary, start long, string long"), "passage-strings")
+    rows = stored(surroundings.select("digest", "at", "start", "data").mapInArrow(
+        strings, "digest binary, at long, start long, string long"), "passage-strings")
     place = F.struct("digest", "start")
     twice = stored(rows.groupBy("string").agg(F.min(place).alias("a"), F.max(place).alias("b"))
                    .where("a != b").select("string"), "repeated-strings")
-    return rows.join(twice, "string").select("digest", "start", (F.col("start") + length).alias("end"))
+    return rows.join(twice, "string").groupBy("digest", "at").agg(
+        F.min("start").alias("start"), (F.max("start") + length).alias("end")).select("digest", "start", "end")
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 400,
