@@ -1,10 +1,11 @@
 """Token ids of a corpus in Arrow stream files of equal-length sequences.
 
 Documents are ordered by key over range partitions.  Each partition writes one
-stream of record batches with two fixed-size-list columns: ``ids``, the token ids of
-its documents end to end, and ``mask``, 1 for a token, 2 for the last token of a document
-and 0 for the filling of the last sequence.  A memory-mapped file gives any sequence
-without copying.  A table beside the files names them in order, with the documents of each.
+stream of record batches with three fixed-size-list columns: ``ids``, the token ids of its
+documents end to end; ``mask``, false for the filling of the last sequence; and ``last``,
+true for the last token of a document.  Ids take two bytes where the vocabulary allows.
+A memory-mapped file gives any sequence without copying.  A table beside the files names
+them and the documents of each.
 
 File names are unique to a task attempt and enter the table only when the attempt
 succeeds, so retried and lost tasks leave at most files that nothing refers to.
@@ -26,8 +27,9 @@ from ledgerstream.llm.tokens import Encoder, tokenizer_path
 SEQUENCES_PER_BATCH = 256
 
 
-def _file_schema(length: int) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def _file_schema(length: int, wide: bool) -> pa.Schema:
+    return pa.schema([("ids", pa.list_(pa.uint32() if wide else pa.uint16(), length)),
+                      ("mask", pa.list_(pa.bool_(), length)), ("last", pa.list_(pa.bool_(), length))])
 
 
 def _filesystem(uri: str):
@@ -38,37 +40,40 @@ def _filesystem(uri: str):
 class _SequenceFile:
     """Appends documents to one stream file."""
 
-    def __init__(self, sink, length: int):
-        self._writer = pa.ipc.new_stream(sink, _file_schema(length))
-        self._length, self._ids, self._mask, self._held = length, [], [], 0
+    def __init__(self, sink, length: int, wide: bool):
+        self._schema = _file_schema(length, wide)
+        self._writer = pa.ipc.new_stream(sink, self._schema)
+        self._length, self._type = length, np.uint32 if wide else np.uint16
+        self._ids, self._sizes, self._held, self._open = [], [], 0, 0
 
     def add(self, ids: np.ndarray) -> None:
-        mask = np.ones(len(ids), np.uint8)
-        mask[-1] = 2
-        self._ids.append(ids)
-        self._mask.append(mask)
+        self._ids.append(ids.astype(self._type))
+        self._sizes.append(len(ids))
         self._held += len(ids)
         if self._held >= self._length * SEQUENCES_PER_BATCH:
-            self._flush(self._held - self._held % self._length)
+            self._write(self._held - self._held % self._length)
 
-    def _flush(self, n: int) -> None:
-        ids, mask = np.concatenate(self._ids), np.concatenate(self._mask)
+    def _write(self, n: int, fill: int = 0) -> None:
+        """Write the first ``n`` ids, the last ``fill`` of which are filling."""
+        ids, ends = np.concatenate(self._ids), np.cumsum(self._sizes)
+        last, mask = np.zeros(len(ids), bool), np.arange(len(ids)) < len(ids) - fill
+        last[ends - 1] = True
         size = self._length * SEQUENCES_PER_BATCH
         for at in range(0, n, size):
             part = slice(at, min(n, at + size))
-            self._writer.write_batch(pa.RecordBatch.from_arrays([
-                pa.FixedSizeListArray.from_arrays(pa.array(ids[part]), self._length),
-                pa.FixedSizeListArray.from_arrays(pa.array(mask[part]), self._length)],
-                schema=_file_schema(self._length)))
-        self._ids, self._mask, self._held = [ids[n:]], [mask[n:]], self._held - n
+            self._writer.write_batch(pa.RecordBatch.from_arrays(
+                [pa.FixedSizeListArray.from_arrays(pa.array(c[part]), self._length) for c in (ids, mask, last)],
+                schema=self._schema))
+        rest = ends[ends > n]
+        self._ids, self._held = [ids[n:]], self._held - n
+        self._sizes = np.diff(np.concatenate([[n], rest])).tolist()
 
     def close(self) -> None:
         if self._held:
             fill = -self._held % self._length
-            self._ids.append(np.zeros(fill, np.uint32))
-            self._mask.append(np.zeros(fill, np.uint8))
+            self._ids.append(np.zeros(fill, self._type))
             self._held += fill
-            self._flush(self._held)
+            self._write(self._held, fill)
         self._writer.close()
 
 
@@ -93,7 +98,8 @@ def write_token_files(docs: DataFrame, folder: str, text: str = "text", key: str
                     filesystem, root = _filesystem(folder)
                     filesystem.create_dir(root, recursive=True)
                     sink = filesystem.open_output_stream(f"{root}/{name}")
-                    encoder, out = Encoder(path), _SequenceFile(sink, length)
+                    encoder = Encoder(path)
+                    out = _SequenceFile(sink, length, max(encoder.n_ids, end_id + 1) > 1 << 16)
                 sizes = []
                 for value in batch.column(1):
                     ids = np.frombuffer(encoder.encode(value.as_py() or "") + end_id.to_bytes(4, "little"), "<u4")
@@ -132,15 +138,16 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 position, crc, size, start, rows = 0, 0, 0, 0, []
                 with filesystem.open_input_stream(f"{root}/{name}") as source:
                     for part in pa.ipc.open_stream(source):
-                        ids = part.column("ids").flatten().to_numpy()
-                        mask = part.column("mask").flatten().to_numpy()
+                        ids = part.column("ids").flatten().to_numpy().astype("<u4")
+                        mask, last = (part.column(c).flatten().to_numpy(zero_copy_only=False)
+                                      for c in ("mask", "last"))
                         at = 0
-                        for end in (np.flatnonzero(mask == 2) + 1).tolist():
+                        for end in (np.flatnonzero(last) + 1).tolist():
                             crc = zlib.crc32(ids[at:end].tobytes(), crc)
                             size += end - at
                             rows.append((name, position, start, size, crc))
                             position, start, size, crc, at = position + 1, start + size, 0, 0, end
-                        rest = ids[at:][mask[at:] > 0]
+                        rest = ids[at:][mask[at:]]
                         crc, size = zlib.crc32(rest.tobytes(), crc), size + len(rest)
                         if rows:
                             yield _rows(rows)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import numpy as np
 
@@ -11,6 +12,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _SIGNS = (" ", "\n", ",", ".")
 _JOINED_SIGNS = ("..", ",,", ".,", ",.", "\0")
+#: Behind a letter or digit before anything else, and before a space.
+_ANY_CUT = re.compile(r"(?<=[^\W_])(?=[\W_])|(?<=\S)(?= )")
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -23,8 +26,8 @@ class Encoder:
 
     Byte-level tokenizers never join a character to a space behind it, nor a
     letter to punctuation, so their texts are cut there and each distinct
-    piece is encoded once.  Texts with special tokens or runs of punctuation,
-    and all texts of other tokenizers, are encoded whole.
+    piece is encoded once.  Texts with special tokens, and all texts of other
+    tokenizers, are encoded whole.
     """
 
     LARGEST = 600_000
@@ -39,13 +42,15 @@ class Encoder:
         self._by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                           and not split.get("add_prefix_space") and not made_of.get("normalizer"))
         self._special = [t["content"] for t in made_of.get("added_tokens", [])]
+        self.n_ids = max(self._tokenizer.get_vocab(with_added_tokens=True).values(), default=0) + 1
         self._line_end = self._tokenizer.encode("\n", add_special_tokens=False).ids[:1]
+        self._odd: dict[str, bytes] = {}
         self._cut: dict[str, bytes | None] = {"\n": self._whole("\n")}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: set[str]) -> None:
         """Add pieces to the known ones; None stands for a piece that might be
         encoded together with its neighbours: one that is neither a single
         sign nor bounded by letters or digits."""
@@ -56,7 +61,8 @@ class Encoder:
         for piece in pieces:
             if piece == "\n":
                 continue
-            if piece in _SIGNS[2:] or piece[-1:].isalnum() and (piece[0] == " " or piece[0].isalnum()):
+            if piece in _SIGNS[2:] or "\n" not in piece and piece[-1:].isalnum() and (
+                    piece[0] == " " or piece[0].isalnum()):
                 sure.append(piece)
             else:
                 self._cut[piece] = None
@@ -76,12 +82,23 @@ class Encoder:
             cut = text
             for sign in _SIGNS:
                 cut = cut.replace(sign, "\0" + sign)
-            pieces = cut.replace("\n", "\n\0").split("\0")
-            known = self._cut
-            new = [p for p in pieces if p not in known]
-            if new:
-                self._learn(list(dict.fromkeys(pieces if len(known) > self.LARGEST else new)))
-            found = list(map(known.__getitem__, pieces))
+            found = self._found(cut.replace("\n", "\n\0").split("\0"))
             if None not in found:
                 return b"".join(found)
-        return self._whole(text)
+        pieces = _ANY_CUT.split(text)
+        return b"".join(self._odd_piece(p) if ids is None else ids
+                        for p, ids in zip(pieces, self._found(pieces)))
+
+    def _found(self, pieces: list[str]) -> list[bytes | None]:
+        distinct = set(pieces)
+        new = distinct.difference(self._cut)
+        if new:
+            self._learn(distinct if len(self._cut) > self.LARGEST else new)
+        return list(map(self._cut.__getitem__, pieces))
+
+    def _odd_piece(self, piece: str) -> bytes:
+        if piece not in self._odd:
+            if len(self._odd) > self.LARGEST:
+                self._odd.clear()
+            self._odd[piece] = self._whole(piece)
+        return self._odd[piece]
