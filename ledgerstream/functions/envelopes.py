@@ -21,8 +21,16 @@ _BASE64_CHARS = r"\A[A-Za-z0-9+/]*={0,2}\z"
 
 
 def json_document(body: Column) -> Column:
-    """The body parsed as a variant, NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body parsed as a variant, NULL when it is not one JSON value.
+
+    The parser ignores text behind the first value.  So the body is parsed as
+    an array's first element, before a tag that is found again as the second
+    only if the body ends where its value does.
+    """
+    tag = F.xxhash64(body).cast("string")
+    tagged = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), tag, F.lit('"]')))
+    return F.transform(F.array(tagged), lambda d: F.when(
+        F.try_variant_get(d, "$[1]", "string") == tag, F.try_variant_get(d, "$[0]", "variant")))[0]
 
 
 def envelope_error(body: Column, doc: Column) -> Column:

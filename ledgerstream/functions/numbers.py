@@ -23,9 +23,12 @@ def strict_decimal(text: Column) -> Column:
     """Amount as ``decimal(38,9)``, rounded half-up to nine places.
 
     NULL when the text is not a plain decimal literal or its magnitude does
-    not fit below 1e29.
+    not fit below 1e29.  Zero and values too small for nine places are zero
+    whatever their exponent, which the decimal cast refuses when it is large.
     """
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(AMOUNT_TYPE))
+    vanishing = F.abs(text.try_cast("double")) < 1e-10
+    return F.when(text.rlike(DECIMAL_PATTERN), F.coalesce(
+        text.try_cast(AMOUNT_TYPE), F.when(vanishing, F.lit(0).cast(AMOUNT_TYPE))))
 
 
 def strict_int(text: Column) -> Column:

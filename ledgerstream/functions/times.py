@@ -15,7 +15,7 @@ EPOCH_MILLIS_PATTERN = r"\A[0-9]{1,15}\z"
 # RFC 3339 date-time: date, 'T', time, optional fraction, 'Z' or an offset.
 RFC3339_PATTERN = (
     r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
+    r"(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])\z"
 )
 
 # Field 0 of both feeds: yyyyMMddHHmmss followed by six microsecond digits.
@@ -24,14 +24,23 @@ FIELD0_PATTERN = r"\A[0-9]{20}\z"
 _MICROS_PER_DAY = 86_400_000_000
 
 
+def _offset_minutes(value: Column) -> Column:
+    """Minutes by which the local time at the end of ``value`` is ahead of UTC."""
+    hours = F.substring(value, -5, 2).try_cast("int")
+    minutes = hours * 60 + F.substring(value, -2, 2).try_cast("int")
+    return F.when(value.endswith("Z"), 0).when(F.substring(value, -6, 1) == "-", -minutes).otherwise(minutes)
+
+
 def attribute_event_time(value: Column) -> Column:
     """Event time from a message's ``timestamp`` attribute, to the
     millisecond: epoch milliseconds or an RFC 3339 date-time, else NULL."""
+    # Spark's own parser knows offsets up to 18 hours only.
+    local = F.try_to_timestamp(F.concat(F.regexp_replace(value, r"(Z|[+-][0-9]{2}:[0-9]{2})\z", ""), F.lit("Z")))
     return (
         F.when(value.rlike(EPOCH_MILLIS_PATTERN),
                F.timestamp_millis(value.cast("bigint")))
         .when(value.rlike(RFC3339_PATTERN),
-              F.date_trunc("millisecond", F.try_to_timestamp(value)))
+              F.timestamp_millis(F.unix_millis(local) - _offset_minutes(value) * 60_000))
     )
 
 

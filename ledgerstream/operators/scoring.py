@@ -8,10 +8,10 @@ Two signals, both relative to the account's own history in the table:
   this destination; a first-time or rare destination has a small share.
 
 ``score = |amount_zscore| + (1 - destination_share)``, higher is more
-unusual.  Per-account and per-pair statistics are partial-aggregated
-group-bys joined back to the rows; adaptive execution broadcasts the
-statistics only when their measured size allows and otherwise shuffles,
-splitting a hot account's partition.
+unusual.  Per-account and per-pair statistics are written before they are
+joined back to the rows: the planner then knows their size and broadcasts them
+only if it is small, and a join of plain scans is one that adaptive execution
+can split at a hot account.
 """
 
 from __future__ import annotations
@@ -19,19 +19,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstream.session import stored
 
 
 def score_transfers(transfers: DataFrame) -> DataFrame:
     """The transfer rows with ``account_transfers, amount_zscore,
     destination_transfers, destination_share, score``."""
     amount = F.col("amount").cast("double")
-    per_account = transfers.groupBy("srcacct").agg(
+    per_account = stored(transfers.groupBy("srcacct").agg(
         F.count(F.lit(1)).alias("account_transfers"),
         F.avg(amount).alias("_mean"),
         F.stddev_pop(amount).alias("_sd"),
-    )
-    per_pair = transfers.groupBy("srcacct", "destacct").agg(
-        F.count(F.lit(1)).alias("destination_transfers"))
+    ), "account-statistics")
+    per_pair = stored(transfers.groupBy("srcacct", "destacct").agg(
+        F.count(F.lit(1)).alias("destination_transfers")), "pair-statistics")
     # No broadcast hint: the statistics grow with the number of accounts, so
     # adaptive execution decides from their measured size.
     joined = transfers.join(per_account, "srcacct").join(per_pair, ["srcacct", "destacct"])

@@ -1,6 +1,6 @@
 """Approximate summaries for very large transfer tables.
 
-Distinct counts use Spark's HyperLogLog++ aggregate and quantiles its
+Distinct counts use Spark's theta sketch and quantiles its
 mergeable quantile summaries; both combine partially before the shuffle and
 keep a fixed-size state per group.  Heavy hitters are exact in batch (a
 partial-aggregated count) and, on a stream, a Misra-Gries summary of at most
@@ -10,39 +10,28 @@ partial-aggregated count) and, on a stream, a Misra-Gries summary of at most
 from __future__ import annotations
 
 import math
+import uuid
 
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstream.functions import ascii_upper_trim, field0_date
-from ledgerstream.session import checkpoint_root
 
 
 def approx_distinct_per_day(transfers: DataFrame, column: str = "srcacct",
-                            rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+                            log_entries: int = 14) -> DataFrame:
     """Per day written in field 0: estimated distinct ``column`` values;
     rows without a valid date are left out.
 
-    Every day is first sketched with HyperLogLog++ (relative standard
-    deviation ``rsd``), which is accurate for large counts.  For small counts
-    its error is discrete, since one register collision among ten values is
-    already a 10% error.  So the days whose estimate is below
-    ``exact_below`` are counted exactly in a second pass restricted to them
-    (a semi-join against the list of those days, which is bounded by the
-    date range).  The per-day estimates, one row per day, are checkpointed
-    so the data is read once for them.
+    One theta sketch per day keeps the ``2 ** log_entries`` smallest hashes,
+    so days with fewer distinct values are exact and larger ones within about
+    one percent, all from a single pass.
     """
-    dated = (transfers.withColumn("day", field0_date(F.col("timestamp")))
-             .where(F.col("day").isNotNull()))
-    checkpoint_root(transfers.sparkSession)
-    estimates = dated.groupBy("day").agg(F.approx_count_distinct(column, rsd).alias("_est")) \
-        .checkpoint()
-    small_days = estimates.where(F.col("_est") < exact_below).select("day")
-    exact = (dated.join(small_days, "day", "left_semi")
-             .groupBy("day").agg(F.count_distinct(column).alias("_exact")))
-    return estimates.join(exact, "day", "left").select(
-        "day", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("est_accounts"))
+    return (transfers.withColumn("day", field0_date(F.col("timestamp")))
+            .where(F.col("day").isNotNull()).groupBy("day")
+            .agg(F.theta_sketch_agg(F.col(column), log_entries).alias("_sketch"))
+            .select("day", F.theta_sketch_estimate("_sketch").cast("double").alias("est_accounts")))
 
 
 def approx_quantiles_by_action(transfers: DataFrame,
@@ -104,7 +93,8 @@ def start_heavy_hitter_summary(transfers_stream: DataFrame, table: str, folder:
     Each micro-batch is counted with a partial-aggregated group-by and merged
     into the summary, which never holds more than ``k = 1/error`` counters.
     Estimates undercount by at most ``error`` times the total; report values
-    whose estimate reaches ``support - error`` of the total.
+    whose estimate reaches ``support - error`` of the total.  The summary
+    remembers its last batch and belongs to one checkpoint.
     """
     k = summary_size(error)
 
@@ -116,15 +106,19 @@ def start_heavy_hitter_summary(transfers_stream: DataFrame, table: str, folder:
             .select(F.lit(None).cast("string").alias(column), "count")
         if spark.catalog.tableExists(table):
             stored = spark.table(table)
+            if stored.agg(F.max("batch_id")).first()[0] >= batch_id:
+                return  # replayed after a crash; its rows are already counted
+            stored = stored.drop("batch_id")
             old = stored.where(F.col(column).isNotNull())
             old_total = stored.where(F.col(column).isNull())
         else:
             old = counts.limit(0)
             old_total = total.limit(0)
         new_total = old_total.unionByName(total).groupBy(column).agg(F.sum("count").alias("count"))
-        summary = merge_counter_summary(old, counts, k, column).unionByName(new_total)
-        version = f"{folder.rstrip('/')}/batch-{batch_id:012d}"
-        summary.write.mode("overwrite").parquet(version)
+        summary = merge_counter_summary(old, counts, k, column).unionByName(new_total) \
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        version = f"{folder.rstrip('/')}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        summary.write.parquet(version)
         if spark.catalog.tableExists(table):
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
             spark.catalog.refreshTable(table)

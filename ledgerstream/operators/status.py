@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstream.functions import field0_instant, slot_start
@@ -24,10 +24,12 @@ from ledgerstream.functions import field0_instant, slot_start
 STATUS_COLUMNS = ["accountnumber", "last_id", "action", "actionid", "actionby"]
 
 
-def latest_per_account(actions: DataFrame) -> DataFrame:
-    """One row per account from rows with ``id`` (or ``last_id``)."""
+def latest_per_account(actions: DataFrame, preferred: Column | None = None) -> DataFrame:
+    """One row per account from rows with ``id`` (or ``last_id``).  Of rows
+    with the greatest id, one for which ``preferred`` is true wins."""
     id_col = "id" if "id" in actions.columns else "last_id"
-    best = F.max(F.struct(F.col(id_col).alias("last_id"), "action", "actionid", "actionby"))
+    best = F.max(F.struct(
+        F.col(id_col).alias("last_id"), F.lit(False) if preferred is None else preferred, "action", "actionid", "actionby"))
     return (
         actions.where(F.col("accountnumber").isNotNull() & F.col(id_col).isNotNull())
         .groupBy("accountnumber").agg(best.alias("s"))
@@ -41,7 +43,9 @@ def merge_status(updates: DataFrame, table: str, folder: str) -> None:
     spark = updates.sparkSession
     new = latest_per_account(updates)
     if spark.catalog.tableExists(table):
-        merged = latest_per_account(spark.table(table).select(*STATUS_COLUMNS).unionByName(new))
+        stored = spark.table(table).select(*STATUS_COLUMNS).withColumn("_stored", F.lit(True))
+        merged = latest_per_account(
+            stored.unionByName(new.withColumn("_stored", F.lit(False))), F.col("_stored"))
     else:
         merged = new
     version = f"{folder.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"

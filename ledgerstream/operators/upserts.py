@@ -11,8 +11,11 @@ writes the same values again, which changes nothing.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def replace_by_key(updates: DataFrame, table: str, keys: list[str], folder: str) -> None:
@@ -21,7 +24,9 @@ def replace_by_key(updates: DataFrame, table: str, keys: list[str], folder: str)
     spark = updates.sparkSession
     if spark.catalog.tableExists(table):
         current = spark.table(table).select(*updates.columns)
-        kept = current.join(updates.select(*keys), keys, "left_anti")
+        changed = updates.select(*(F.col(k).alias(f"_new_{k}") for k in keys))
+        same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys))
+        kept = current.join(changed, same, "left_anti")
         merged = kept.unionByName(updates)
     else:
         merged = updates

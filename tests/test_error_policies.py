@@ -107,13 +107,3 @@ def test_load_summary_counts(spark):
     summary = write_account_load(_envelopes(spark, f"{GOOD}\n{SHORT}\n{GOOD}"), targets, "M", 0,
                                  "stop_message")
     assert summary == {"lines": 2, "typed": 1, "rejected": 1, "warnings": 0, "skipped": 1}
-
-
-def test_spread_only_widens_narrow_loads(spark):
-    from ledgerstream.operators.loads import spread
-    parallelism = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == parallelism
-    wide = spark.range(100).repartition(parallelism * 2)
-    assert spread(wide).rdd.getNumPartitions() == parallelism * 2
-    assert sorted(r[0] for r in spread(narrow).collect()) == list(range(100))

@@ -166,10 +166,11 @@ def test_invalid_utf8_is_replaced(spark, blobs):
 RFC3339 = re.compile(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})")
 
 
-def event_time_rule(value: str):
+def event_time_rule(value: str) -> int | None:
+    """Epoch milliseconds of an event time attribute."""
     import datetime as dt
     if re.fullmatch(r"[0-9]{1,15}", value):
-        return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(value))
+        return int(value)
     m = RFC3339.fullmatch(value)
     if not m:
         return None
@@ -180,13 +181,13 @@ def event_time_rule(value: str):
     except ValueError:
         return None
     zone = m.group(8)
-    if zone == "Z":
-        return local
-    sign = 1 if zone[0] == "+" else -1
-    oh, om = int(zone[1:3]), int(zone[4:6])
-    if oh > 18 or om > 59:
-        return None
-    return local - sign * dt.timedelta(hours=oh, minutes=om)
+    ahead = 0
+    if zone != "Z":
+        oh, om = int(zone[1:3]), int(zone[4:6])
+        if oh > 23 or om > 59:
+            return None
+        ahead = (60 * oh + om) * (1 if zone[0] == "+" else -1)
+    return (local - dt.datetime(1970, 1, 1)) // dt.timedelta(milliseconds=1) - 60_000 * ahead
 
 
 stamp = st.builds(
@@ -208,6 +209,7 @@ attribute_value = st.one_of(
 def test_event_time_matches_rule(spark, values):
     from ledgerstream.functions import attribute_event_time
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
-    got = {r["i"]: r["t"] for r in df.select("i", attribute_event_time(F.col("v")).alias("t")).collect()}
+    got = {r["i"]: r["t"] for r in df.select(
+        "i", F.unix_millis(attribute_event_time(F.col("v"))).alias("t")).collect()}
     for i, v in enumerate(values):
         assert got[i] == event_time_rule(v), repr(v)
