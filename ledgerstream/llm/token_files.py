@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstream.llm.tokens import Encoder, tokenizer_path
+from ledgerstream.session import stored
 
 SEQUENCES_PER_BATCH = 256
 
@@ -162,8 +163,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     before = Window.orderBy(F.col("first").asc_nulls_first(), F.col("last").asc_nulls_first(), "file") \
         .rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     starts = files.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
-    found = files.select("file").repartition("file").mapInArrow(
-        read, "file string, position long, offset long, n_tokens long, ids_crc32 long")
+    # Stored, as a join would take the size of the short file list for that of its documents.
+    found = stored(files.select("file").repartition("file").mapInArrow(
+        read, "file string, position long, offset long, n_tokens long, ids_crc32 long"), "token-documents")
     return (documents.select("file", "position", "doc_id").join(found, ["file", "position"])
             .join(starts, "file")
             .select("doc_id", (F.col("base") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32"))
