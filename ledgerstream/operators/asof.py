@@ -1,24 +1,41 @@
-"""Transfers sent shortly after a credential change on the sending account.
+"""Transfers joined to the latest account action before them.
 
-For each transfer the answer is the latest change on its source account at
-or before the transfer time, provided it lies within the horizon (24 hours
-by default).  This is an as-of join, computed without emitting
-transfer-change pairs: time is cut into horizon-wide slots per account, the
-latest change of each slot is carried into the next slot, and a running
-maximum over each (account, slot) in time order gives every transfer its
-latest preceding change.  A change within the horizon of a transfer always
-lies in the transfer's slot or the one before, so the carried row suffices.
-The ordered pass sees one account-slot at a time, never a whole hot account.
+This is an as-of join, computed without emitting pairs of transfers and actions:
+the latest action so far is a running maximum over the transfers and actions of an
+account in time order, taken in short time slots (see ``running``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstream.functions import ascii_upper_trim, field0_instant, slot_start
+from ledgerstream.functions import ascii_upper_trim, field0_instant
+from ledgerstream.operators.running import up_to_now
 
 CREDENTIAL_CHANGES = ("PASSWORD_RESET", "ADDRESS_CHANGE")
+#: Actions that block or unblock an account; of several at the same time the last named wins.
+BLOCKING = ("UNFREEZE", "FREEZE", "CLOSE")
+
+
+def with_latest_action(transfers: DataFrame, actions: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """``timestamp, srcacct, destacct, amount`` and ``_us`` of every transfer row, with
+    the ``latest`` action of one of ``kinds`` on ``srcacct`` at or before it: a
+    struct of ``us``, ``rank`` (its place in ``kinds``) and ``id``, null if there is none.
+
+    Rows without a valid 20-digit time are left out on both sides.
+    """
+    sent = transfers.select(
+        F.col("srcacct").alias("_account"), F.unix_micros(field0_instant(F.col("timestamp"))).alias("_us"),
+        F.struct("timestamp", "srcacct", "destacct", "amount").alias("_transfer"))
+    kind = ascii_upper_trim(F.col("action"))
+    done = actions.where(kind.isin(*kinds)).select(
+        F.col("accountnumber").alias("_account"), F.unix_micros(field0_instant(F.col("id"))).alias("_us"),
+        F.array_position(F.array(*map(F.lit, kinds)), kind).alias("rank"), "id").where("_us IS NOT NULL")
+    done = done.select("_account", "_us", F.struct(F.col("_us").alias("us"), "rank", "id").alias("latest"))
+    events = sent.where("_us IS NOT NULL").unionByName(done.distinct(), allowMissingColumns=True)
+    return up_to_now(events, "_account", "_us", {"latest": "max"}) \
+        .where("_transfer IS NOT NULL").select("_transfer.*", "_us", "latest")
 
 
 def transfers_after_change(transfers: DataFrame, actions: DataFrame,
@@ -27,48 +44,22 @@ def transfers_after_change(transfers: DataFrame, actions: DataFrame,
     """``timestamp, srcacct, destacct, amount, change_id`` for every
     transfer row with a change of one of ``kinds`` on ``srcacct`` at or
     before it and at most ``horizon_seconds`` earlier; ``change_id`` is the
-    greatest such change id.  Rows without a valid 20-digit time are left
-    out on both sides."""
-    horizon = int(horizon_seconds) * 1_000_000
-    t = (
-        transfers
-        .withColumn("_us", F.unix_micros(field0_instant(F.col("timestamp"))))
-        .where(F.col("_us").isNotNull())
-        .select(F.col("srcacct").alias("_acct"), "_us", F.lit(1).alias("_kind"),
-                F.lit(None).cast("struct<us:bigint,id:string>").alias("_change"),
-                "timestamp", "srcacct", "destacct", "amount")
-    )
-    c = (
-        actions
-        .where(ascii_upper_trim(F.col("action")).isin(*kinds))
-        .withColumn("_us", F.unix_micros(field0_instant(F.col("id"))))
-        .where(F.col("_us").isNotNull() & F.col("accountnumber").isNotNull())
-        .select(F.col("accountnumber").alias("_acct"), "_us", F.col("id"))
-    )
-    slot = slot_start(F.col("_us"), horizon)
-    change_struct = F.struct(F.col("_us").alias("us"), F.col("id").alias("id"))
-    empty_cols = [F.lit(None).cast("string").alias("timestamp"),
-                  F.lit(None).cast("string").alias("srcacct"),
-                  F.lit(None).cast("string").alias("destacct"),
-                  F.lit(None).cast("decimal(38,9)").alias("amount")]
-    changes = c.select("_acct", "_us", F.lit(0).alias("_kind"),
-                       change_struct.alias("_change"), *empty_cols)
-    carried = (
-        c.groupBy("_acct", slot.alias("_slot")).agg(F.max(change_struct).alias("_change"))
-        .select("_acct", F.col("_change.us").alias("_us"), F.lit(0).alias("_kind"),
-                "_change", *empty_cols, (F.col("_slot") + F.lit(horizon)).alias("_slot"))
-    )
-    events = (
-        t.withColumn("_slot", slot)
-        .unionByName(changes.withColumn("_slot", slot))
-        .unionByName(carried)
+    greatest such change id."""
+    return (
+        with_latest_action(transfers, actions, kinds)
+        .where(F.col("_us") - F.col("latest.us") <= int(horizon_seconds) * 1_000_000)
+        .select("timestamp", "srcacct", "destacct", "amount", F.col("latest.id").alias("change_id"))
     )
-    running = Window.partitionBy("_acct", "_slot").orderBy("_us", "_kind") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def transfers_while_blocked(transfers: DataFrame, actions: DataFrame) -> DataFrame:
+    """``timestamp, srcacct, destacct, amount, blocked_by, block_time`` for every
+    transfer row sent while the latest blocking action on ``srcacct`` was a
+    freeze or a closure."""
     return (
-        events.withColumn("_best", F.max("_change").over(running))
-        .where((F.col("_kind") == 1) & F.col("_best").isNotNull()
-               & (F.col("_us") - F.col("_best.us") <= F.lit(horizon)))
+        with_latest_action(transfers, actions, BLOCKING)
+        .where(F.col("latest.rank") > 1)
         .select("timestamp", "srcacct", "destacct", "amount",
-                F.col("_best.id").alias("change_id"))
+                F.get(F.array(*map(F.lit, BLOCKING)), (F.col("latest.rank") - 1).cast("int")).alias("blocked_by"),
+                F.timestamp_micros("latest.us").alias("block_time"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstream.functions import (
+    field0_instant,
     line_fields,
     slot_start,
     split_lines,
@@ -21,8 +22,8 @@ from ledgerstream.functions import (
     utc_date,
     utc_hour,
 )
-from ledgerstream.operators.messages import decoded_envelopes, with_event_time
-from ledgerstream.operators.records import is_short_line
+from ledgerstream.operators.messages import account_lines, decoded_envelopes, with_event_time
+from ledgerstream.operators.records import is_short_line, parse_account_activity
 from ledgerstream.sources.topics import attributes_map
 
 
@@ -146,46 +147,59 @@ def account_rejects_by_origin(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def ordering_gaps(messages: DataFrame, slot_seconds: int = 86_400) -> DataFrame:
-    """Messages that arrive out of order for their ordering key.
+def behind_earlier(rows: DataFrame, key: str, order: list[str], time: str, latest: str,
+                   slot_seconds: int = 60) -> DataFrame:
+    """Rows whose ``time`` lies before that of a row delivered earlier under the same
+    ``key``, with the ``latest`` such time and ``behind_seconds``.
 
-    Over distinct messages with an ordering key and an event time, taken in
-    publish order (publish time, then message id) per key, a message is out
-    of order when its event time is earlier than the latest event time of a
-    message published before it under the same key.  Returns
-    ``ordering_key, message_id, publish_time, event_time,
-    prior_max_event_time, behind_seconds``.
-
-    The running maximum is taken within each key and publish-day slot; the
-    maximum of all earlier slots of the key is carried in from a running
-    maximum over one summary row per slot, so a hot key is never ordered
-    in one task.
+    Delivery follows ``order``, whose first column is a timestamp.  The running maximum
+    is taken within each key and short slot of delivery time; the maximum of all
+    earlier slots is carried in from one summary row per slot, so a hot key is
+    never ordered in one task.
     """
-    slot_us = int(slot_seconds) * 1_000_000
+    rows = rows.withColumn("_slot", slot_start(F.unix_micros(order[0]), int(slot_seconds) * 1_000_000))
+    within = Window.partitionBy(key, "_slot").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(key, "_slot").agg(F.max(time).alias("_slot_max")).select(
+        key, "_slot", F.max("_slot_max").over(earlier).alias("_carried"))
+    return (
+        rows.withColumn("_within", F.max(time).over(within))
+        .join(carried, [key, "_slot"])
+        .withColumn(latest, F.greatest("_within", "_carried"))
+        .where(F.col(time) < F.col(latest))
+        .withColumn("behind_seconds", (F.unix_micros(latest) - F.unix_micros(time)) / F.lit(1e6))
+        .drop("_slot", "_within", "_carried")
+    )
+
+
+def ordering_gaps(messages: DataFrame) -> DataFrame:
+    """Distinct messages whose event time is earlier than that of a message published
+    before them (publish time, then message id) under the same ordering key."""
     rows = (
         with_event_time(messages)
         .where(F.col("ordering_key").isNotNull() & F.col("event_time").isNotNull())
         .select("ordering_key", "message_id", "publish_time", "event_time")
         .dropDuplicates(["message_id"])
-        .withColumn("_slot", slot_start(F.unix_micros("publish_time"), slot_us))
     )
-    within = Window.partitionBy("ordering_key", "_slot").orderBy("publish_time", "message_id") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    slot_max = rows.groupBy("ordering_key", "_slot").agg(F.max("event_time").alias("_slot_max"))
-    earlier = Window.partitionBy("ordering_key").orderBy("_slot") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    carried = slot_max.select("ordering_key", "_slot",
-                              F.max("_slot_max").over(earlier).alias("_carried"))
-    prior = F.greatest(F.col("_within"), F.col("_carried"))
-    return (
-        rows.withColumn("_within", F.max("event_time").over(within))
-        .join(carried, ["ordering_key", "_slot"])
-        .withColumn("prior_max_event_time", prior)
-        .where(F.col("event_time") < F.col("prior_max_event_time"))
-        .select("ordering_key", "message_id", "publish_time", "event_time", "prior_max_event_time",
-                ((F.unix_micros("prior_max_event_time") - F.unix_micros("event_time")) / F.lit(1e6))
-                .alias("behind_seconds"))
+    return behind_earlier(rows, "ordering_key", ["publish_time", "message_id"], "event_time",
+                          "prior_max_event_time").select(
+        "ordering_key", "message_id", "publish_time", "event_time", "prior_max_event_time", "behind_seconds")
+
+
+def account_ordering_gaps(envelopes: DataFrame) -> DataFrame:
+    """Account lines of distinct events that are older, by the time in their id, than a
+    line delivered before them (event time, event id, line) on the same account."""
+    parsed = parse_account_activity(account_lines(envelopes, keep=("event_time",)))
+    rows = (
+        parsed.where(F.col("error").isNull())
+        .select("event_id", "line_no", "accountnumber", F.col("event_time").alias("publish_time"),
+                field0_instant(F.col("id")).alias("line_time"))
+        .where(F.col("line_time").isNotNull())
+        .dropDuplicates(["event_id", "line_no"])
     )
+    return behind_earlier(rows, "accountnumber", ["publish_time", "event_id", "line_no"], "line_time",
+                          "latest_before").select(
+        "event_id", "line_no", "accountnumber", "publish_time", "line_time", "latest_before", "behind_seconds")
 
 
 def lag_by_origin(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -72,7 +72,7 @@ def start_status_merge(actions_stream: DataFrame, table: str, folder: str, check
     return writer.start()
 
 
-def status_history(actions: DataFrame, slot_seconds: int = 86_400) -> DataFrame:
+def status_history(actions: DataFrame, slot_seconds: int = 60) -> DataFrame:
     """Type-2 history of each account's status: one row per account and
     distinct action time (read from the 20-digit id), with the action,
     action id and actor of that time (the greatest such row when several
@@ -81,7 +81,7 @@ def status_history(actions: DataFrame, slot_seconds: int = 86_400) -> DataFrame:
     are left out.
 
     The next time is found without ordering a whole account in one task:
-    within each account and day slot a window gives the next time; the last
+    within each account and short slot a window gives the next time; the last
     time of a slot takes the first time of the account's next non-empty
     slot, found by ordering one summary row per slot.
     """

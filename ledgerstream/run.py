@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerstream.plans import analyses, feed_lines, ingest_jobs, investigations
+from ledgerstream.plans import accounts, analyses, feed_lines, ingest_jobs, investigations
 from ledgerstream.session import RECOMMENDED_CONF
 
 PLAN_MODULES = (feed_lines, analyses, ingest_jobs, investigations)
