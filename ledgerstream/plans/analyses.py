@@ -24,6 +24,7 @@ from ledgerstream.plans.sql_rules import (
     parsed_accounts,
     parsed_transfers,
 )
+from ledgerstream.plans.workspace import appended_result
 from ledgerstream.sources import TableSet
 
 
@@ -157,13 +158,16 @@ def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_transfer_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One copy of each transfer message."""
-    return feed_checks.dedupe(_transfer_topic(spark, data_dir), "message_id")
+    """One copy of each transfer message, kept by a stream over the topic that knows
+    every id it has seen."""
+    topic = TableSet(data_dir).stream(spark, "transfer_messages", TRANSFER_MESSAGES)
+    return appended_result(feed_checks.dedupe(topic, "message_id"), "dedupe_transfer_messages")
 
 
 def dedupe_account_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One copy of each account event."""
-    return feed_checks.dedupe(_account_topic(spark, data_dir), "event_id")
+    """One copy of each account event, kept by a stream like that of transfers."""
+    topic = TableSet(data_dir).stream(spark, "account_envelopes", ACCOUNT_ENVELOPES)
+    return appended_result(feed_checks.dedupe(topic, "event_id"), "dedupe_account_envelopes")
 
 
 def late_transfer_messages(spark: SparkSession, data_dir: str,

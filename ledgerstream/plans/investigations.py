@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerstream.operators import asof, graphs, messages, records, scoring, sessions, sketches, status
 from ledgerstream.plans.sql_rules import MESSAGE_EVENT_TIME, ascii_norm, field0_time, parsed_transfers
-from ledgerstream.plans.workspace import Workspace
+from ledgerstream.plans.workspace import Workspace, keyed_result
 from ledgerstream.schemas import (
     ACCOUNT_ACTIVITIES,
     ACCOUNT_ENVELOPES,
@@ -28,15 +28,21 @@ def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfers_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingested transfers counted and totalled per 60-second event-time
-    window, redeliveries counted once."""
-    topic = TableSet(data_dir).read(spark, "transfer_messages", TRANSFER_MESSAGES)
-    return windows.transfers_per_window(topic, "60 seconds")
+    window, redeliveries counted once: a stream over the topic keeps a table of
+    windows current, which is returned as it stands when the topic is read."""
+    topic = TableSet(data_dir).stream(spark, "transfer_messages", TRANSFER_MESSAGES)
+    return keyed_result(windows.transfers_per_window_stream(topic, "60 seconds"), ["window_start"],
+                        "transfers_per_minute")
 
 
 def account_actions_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingested account actions and distinct accounts per event-time hour."""
-    topic = TableSet(data_dir).read(spark, "account_envelopes", ACCOUNT_ENVELOPES)
-    return windows.actions_per_window(topic, "1 hour")
+    """Ingested account actions and distinct accounts per event-time hour.  A stream
+    keeps the actions of each hour and account, which are summed when asked for."""
+    topic = TableSet(data_dir).stream(spark, "account_envelopes", ACCOUNT_ENVELOPES)
+    per_account = keyed_result(windows.actions_per_window_stream(topic, "1 hour"),
+                               ["window_start", "accountnumber"], "account_actions_per_hour")
+    return per_account.groupBy("window_start").agg(
+        F.sum("actions").alias("actions"), F.count(F.lit(1)).alias("accounts"))
 
 
 def current_account_status(spark: SparkSession, data_dir: str) -> DataFrame:

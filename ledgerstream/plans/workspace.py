@@ -12,9 +12,10 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerstream.operators.upserts import start_keyed_table
 from ledgerstream.schemas import LOAD_COLUMNS
 from ledgerstream.session import work_folder
 from ledgerstream.sources import read_table
@@ -74,3 +75,23 @@ class Workspace:
         finally:
             self.spark.catalog.dropTempView(view)
         return table
+
+
+def keyed_result(aggregate_stream: DataFrame, keys: list[str], purpose: str) -> DataFrame:
+    """The table that a streaming aggregate keeps current by ``keys``, once the
+    stream has read what is there."""
+    spark = aggregate_stream.sparkSession
+    ws = Workspace.create(spark, purpose)
+    table = ws.create_table("result", aggregate_stream.schema, managed=False)
+    start_keyed_table(aggregate_stream, table, keys, ws.path("versions"), ws.path("checkpoint"),
+                      available_now=True).awaitTermination()
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def appended_result(stream: DataFrame, purpose: str) -> DataFrame:
+    """The rows that a stream has appended to files once it has read what is there."""
+    ws = Workspace.create(stream.sparkSession, purpose)
+    stream.writeStream.format("parquet").option("path", ws.path("result")) \
+        .option("checkpointLocation", ws.path("checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(ws.path("result"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerstream.plans import accounts, analyses, feed_lines, ingest_jobs, investigations
 from ledgerstream.session import RECOMMENDED_CONF
 
-PLAN_MODULES = (feed_lines, analyses, ingest_jobs, investigations)
+PLAN_MODULES = (feed_lines, accounts, analyses, ingest_jobs, investigations)
 
 
 def find_job(name: str) -> Callable[[SparkSession, str], DataFrame]:

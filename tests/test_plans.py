@@ -8,6 +8,9 @@ import re
 import pytest
 
 from ledgerstream.plans import analyses, feed_lines, investigations
+from ledgerstream.schemas import TRANSFER_MESSAGES
+from ledgerstream.sources import TableSet
+from ledgerstream.streaming import windows
 
 
 def _plan(df) -> str:
@@ -36,10 +39,14 @@ def test_line_level_jobs_do_not_shuffle(spark, tiny_dir, job):
     assert plan.count("ReadSchema:") == 1
 
 
+def minute_windows(spark, data_dir):
+    return windows.transfers_per_window(TableSet(data_dir).read(spark, "transfer_messages", TRANSFER_MESSAGES))
+
+
 ANALYSES = [
     analyses.transfer_volume_by_source_account, analyses.reconcile_transfer_counts,
     analyses.reconcile_account_counts, analyses.reject_counts_by_reason,
-    analyses.event_time_coverage_by_day, investigations.transfers_per_minute,
+    analyses.event_time_coverage_by_day, minute_windows,
     investigations.account_activity_sessions, investigations.transfers_after_credential_change,
     investigations.approx_amount_quantiles_by_action, investigations.score_unusual_transfers,
 ]

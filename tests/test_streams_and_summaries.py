@@ -77,7 +77,7 @@ def test_hourly_actions_stream_gives_batch_result(spark, small_dir, scratch):
                    os.path.join(scratch, "c"))
     derived = spark.table("hourly").groupBy("window_start").agg(
         F.sum("actions").alias("actions"), F.count(F.lit(1)).alias("accounts"))
-    assert _rows(derived) == _rows(investigations.account_actions_per_hour(spark, small_dir))
+    assert _rows(derived) == _rows(windows.actions_per_window(topic))
 
 
 def test_status_merge_is_order_free_and_idempotent(spark, small_dir):
