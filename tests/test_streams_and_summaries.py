@@ -80,6 +80,11 @@ def test_hourly_actions_stream_gives_batch_result(spark, small_dir, scratch):
     assert _rows(derived) == _rows(windows.actions_per_window(topic))
 
 
+def test_hourly_actions_job_gives_batch_result(spark, odd_dir):
+    topic = TableSet(odd_dir).read(spark, "account_envelopes", ACCOUNT_ENVELOPES)
+    assert _rows(investigations.account_actions_per_hour(spark, odd_dir)) == _rows(windows.actions_per_window(topic))
+
+
 def test_status_merge_is_order_free_and_idempotent(spark, small_dir):
     actions = TableSet(small_dir).read(spark, "account_activities")
     arriving = records.account_rows(records.parse_account_activity(messages.account_lines(
