@@ -1,18 +1,22 @@
 """Run one job and write its result.
 
     spark-submit --py-files ledgerstream.zip ledgerstream/run.py \\
-        JOB DATA_DIR OUTPUT [--format parquet] [--mode errorifexists]
+        JOB DATA_DIR OUTPUT [--format parquet] [--mode errorifexists] \\
+        [--raw TABLE] [--typed TABLE] [--rejects TABLE] [--checkpoint FOLDER]
 
 ``JOB`` is the name of a job in :mod:`ledgerstream.plans` (for example
 ``backfill_transfers`` or ``transfer_volume_by_source_account``),
 ``DATA_DIR`` the folder of ``<table>.parquet`` inputs and ``OUTPUT`` where
-the result is written.  The session takes the cluster's settings; those of
+the result is written.  An ingestion job writes to the existing tables named by
+``--raw``, ``--typed`` and ``--rejects``; one that streams goes on where its
+``--checkpoint`` ended.  The session takes the cluster's settings; those of
 :func:`ledgerstream.session.build_session` fill in what is unset.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable
 
@@ -20,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstream.plans import accounts, analyses, feed_lines, ingest_jobs, investigations
 from ledgerstream.session import RECOMMENDED_CONF
+from ledgerstream.streaming.ingest import Targets
 
 PLAN_MODULES = (feed_lines, accounts, analyses, ingest_jobs, investigations)
 
@@ -41,15 +46,23 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--mode", default="errorifexists")
+    for option in ("--raw", "--typed", "--rejects", "--checkpoint"):
+        parser.add_argument(option)
     args = parser.parse_args(argv)
 
-    job = find_job(args.job)
+    job, options = find_job(args.job), {}
+    if args.raw or args.typed or args.rejects:
+        options["targets"] = Targets(args.raw, args.typed, args.rejects)
+    if args.checkpoint:
+        options["checkpoint"] = args.checkpoint
+    if unknown := options.keys() - inspect.signature(job).parameters:
+        parser.error(f"{args.job} takes no {' or '.join(sorted(unknown))}")
     builder = SparkSession.builder.appName(f"ledgerstream-{args.job}")
     spark = builder.getOrCreate()
     for key, value in RECOMMENDED_CONF.items():
         if spark.conf.get(key, None) is None and not key.startswith("spark.ui"):
             spark.conf.set(key, value)
-    job(spark, args.data_dir).write.format(args.format).mode(args.mode).save(args.output)
+    job(spark, args.data_dir, **options).write.format(args.format).mode(args.mode).save(args.output)
     return 0
 
 

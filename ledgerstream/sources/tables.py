@@ -25,16 +25,10 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 @dataclass(frozen=True)
 class TableSet:
-    """A folder of Parquet tables named ``<name>.parquet``.
-
-    ``stream`` opens a table as a file stream.  A file stream must list a
-    folder, so a table stored as a single file is streamed from its folder
-    with a file-name filter; a table stored as a directory is streamed
-    directly (``directory_tables=True``).
-    """
+    """A folder of Parquet tables named ``<name>.parquet``, each one file or
+    a directory of files."""
 
     folder: str
-    directory_tables: bool = False
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
@@ -44,10 +38,11 @@ class TableSet:
         return read_table(spark, self.path(name), schema)
 
     def stream(self, spark: SparkSession, name: str, schema: T.StructType,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               batch_bytes: int | None = None) -> DataFrame:
+        """The table as a file stream, whose batches take whole files of
+        about ``batch_bytes`` together."""
         reader = spark.readStream.schema(schema).format("parquet")
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        if self.directory_tables:
-            return reader.load(self.path(name))
-        return reader.option("pathGlobFilter", f"{name}.parquet").load(self.folder)
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        # Only a pattern may name a single file as the source of a stream.
+        return reader.load(f"{self.path(name)[:-1]}[t]")
