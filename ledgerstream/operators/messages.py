@@ -40,7 +40,12 @@ def with_event_time(messages: DataFrame, attribute: str = "timestamp",
 
 
 def _parsed(envelopes: DataFrame) -> DataFrame:
-    """Envelopes with ``_doc`` (the body parsed once) and ``_error``."""
+    """Envelopes with ``_doc`` (the body parsed once) and ``_error``.
+
+    Of a key that an object repeats, the last value counts.  Spark refuses such
+    objects unless the session allows them, so this turns the setting on.
+    """
+    envelopes.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return (envelopes
             .withColumn("_doc", json_document(F.col("body")))
             .withColumn("_error", envelope_error(F.col("body"), F.col("_doc"))))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ledgerstream.functions import attribute_event_time, strict_decimal
 from ledgerstream.functions.envelopes import envelope_error, json_document
 from ledgerstream.operators import graphs, sketches, status, upserts
+from ledgerstream.operators.messages import decoded_envelopes
+from ledgerstream.schemas import ACCOUNT_ENVELOPES
 from ledgerstream.streaming.ingest import ingest_id
 
 
@@ -84,3 +86,14 @@ def test_components_of_hub_and_chain(spark):
     links = [(0, k) for k in range(1, 300)] + [(k, k + 1) for k in range(1000, 1100)] + [(5000, 5000), (7, None)]
     got = dict(map(tuple, graphs.connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert got == {**dict.fromkeys(range(300), 0), **dict.fromkeys(range(1000, 1101), 1000), 5000: 5000}
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    # made-up envelopes that repeat keys at both levels
+    bodies = ['{"message":{"data":"YQ==","data":"Yg=="}}', '{"message":{"data":"YQ=="},"message":{"data":"Yw=="}}',
+              '{"x":1,"x":2,"message":{"data":"ZA=="}}', '{"message":{"data":"YQ=="},"message":5}']
+    rows = [(str(k), None, None, body) for k, body in enumerate(bodies)]
+    frame = spark.createDataFrame(rows, ACCOUNT_ENVELOPES)
+    found = {r["event_id"]: (r["payload"], r["envelope_error"]) for r in decoded_envelopes(frame).collect()}
+    assert found == {"0": ("b", None), "1": ("c", None), "2": ("d", None), "3": (None, "missing_data")}
