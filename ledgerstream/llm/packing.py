@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstream.llm.tokens import Encoder
+from ledgerstream.llm.tokens import shared_encoder
 
 CAPACITIES = (1024, 2048, 4096, 8192)
 
@@ -87,7 +87,7 @@ def pack_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", tok
                 names=["capacity", "n_tokens", "doc_ids", "starts", "lengths", "tokens"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(tokenizer).encode if tokenizer else lambda t: t.encode("utf-8", "replace")
+        encode = shared_encoder(tokenizer).encode if tokenizer else lambda t: t.encode("utf-8", "replace")
         parts, held = [], 0
         for batch in batches:
             for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):

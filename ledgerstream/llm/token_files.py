@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerstream.llm.tokens import Encoder, tokenizer_path
+from ledgerstream.llm.tokens import shared_encoder, tokenizer_path
 from ledgerstream.session import stored
 
 SEQUENCES_PER_BATCH = 256
@@ -99,13 +99,12 @@ def write_token_files(docs: DataFrame, folder: str, text: str = "text", key: str
                     filesystem, root = _filesystem(folder)
                     filesystem.create_dir(root, recursive=True)
                     sink = filesystem.open_output_stream(f"{root}/{name}")
-                    encoder = Encoder(path)
+                    encoder = shared_encoder(path)
                     out = _SequenceFile(sink, length, max(encoder.n_ids, end_id + 1) > 1 << 16)
                 sizes = []
-                for value in batch.column(1):
-                    ids = np.frombuffer(encoder.encode(value.as_py() or "") + end_id.to_bytes(4, "little"), "<u4")
-                    out.add(ids)
-                    sizes.append(len(ids))
+                for ids in encoder.encode_all([t or "" for t in batch.column(1).to_pylist()]):
+                    out.add(np.append(ids, np.uint32(end_id)))
+                    sizes.append(len(ids) + 1)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([name] * len(sizes)), pa.array(range(position, position + len(sizes)), pa.int64()),
                     batch.column(0), pa.array(sizes, pa.int64())],

@@ -5,13 +5,17 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _SIGNS = (" ", "\n", ",", ".")
-_JOINED_SIGNS = ("..", ",,", ".,", ",.", "\0")
+_JOINED_SIGNS = ("..", ",,", ".,", ",.")
 #: Behind a letter or digit before anything else, and before a space.
 _ANY_CUT = re.compile(r"(?<=[^\W_])(?=[\W_])|(?<=\S)(?= )")
 
@@ -21,16 +25,38 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
+class _Pieces:
+    """Ids of known pieces, end to end, and where those of each piece lie."""
+
+    def __init__(self):
+        self._ids, self._ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def add(self, ids: np.ndarray, sizes: np.ndarray) -> range:
+        """Keep the ids of further pieces; returns the pieces' numbers."""
+        first = len(self._ends) - 1
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
+        self._ids = np.concatenate([self._ids, ids])
+        return range(first, first + len(sizes))
+
+    def ids(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of numbered pieces, end to end, and where each piece's end."""
+        starts = self._ends[numbers]
+        sizes = self._ends[numbers + 1] - starts
+        ends = np.cumsum(sizes)
+        return self._ids[np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)], ends
+
+
 class Encoder:
     """Token ids of texts, equal to encoding each text whole.
 
     Byte-level tokenizers never join a character to a space behind it, nor a
     letter to punctuation, so their texts are cut there and each distinct
-    piece is encoded once.  Texts with special tokens, and all texts of other
-    tokenizers, are encoded whole.
+    piece is encoded once.  Texts with special tokens or zero characters, and all
+    texts of other tokenizers, are encoded whole.
     """
 
     LARGEST = 600_000
+    LOT = 8_000_000
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks share the cores already
@@ -41,64 +67,108 @@ class Encoder:
         split = made_of.get("pre_tokenizer") or {}
         self._by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                           and not split.get("add_prefix_space") and not made_of.get("normalizer"))
-        self._special = [t["content"] for t in made_of.get("added_tokens", [])]
+        self._special = ["\0", *(t["content"] for t in made_of.get("added_tokens", []))]
         self.n_ids = max(self._tokenizer.get_vocab(with_added_tokens=True).values(), default=0) + 1
-        self._line_end = self._tokenizer.encode("\n", add_special_tokens=False).ids[:1]
-        self._odd: dict[str, bytes] = {}
-        self._cut: dict[str, bytes | None] = {"\n": self._whole("\n")}
+        self._line_end = self._whole("\n")[:1]
+        self._forget()
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Add pieces to the known ones; None stands for a piece that might be
-        encoded together with its neighbours: one that is neither a single
+    def _forget(self) -> None:
+        line_end = self._whole("\n")
+        self._pieces = _Pieces()
+        self._sure = {"\n": self._pieces.add(line_end, np.array([len(line_end)]))[0]}
+        self._odd: dict[str, int] = {}
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Add pieces to the known ones.  Number -1 stands for a piece that might
+        be encoded together with its neighbours: one that is neither a single
         sign nor bounded by letters or digits."""
-        if len(self._cut) > self.LARGEST:
-            self._cut.clear()
-            self._cut["\n"] = self._whole("\n")
         sure = []
         for piece in pieces:
-            if piece == "\n":
-                continue
             if piece in _SIGNS[2:] or "\n" not in piece and piece[-1:].isalnum() and (
                     piece[0] == " " or piece[0].isalnum()):
                 sure.append(piece)
             else:
-                self._cut[piece] = None
-        # Line ends are encoded on their own, so they separate the pieces' ids.
-        ids = self._whole("\n".join(sure))
-        ends = np.flatnonzero(np.frombuffer(ids, "<u4") == self._line_end) * 4
-        start = 0
-        for piece, end in zip(sure, [*ends.tolist(), len(ids)]):
-            self._cut[piece] = ids[start:end]
-            start = end + 4
+                self._sure[piece] = -1
+        if sure:
+            # Line ends are encoded on their own, so they separate the pieces' ids.
+            ids = self._whole("\n".join(sure))
+            between = ids == self._line_end
+            ends = np.append(np.flatnonzero(between), len(ids))
+            self._sure.update(zip(sure, self._pieces.add(ids[~between], np.diff(ends, prepend=-1) - 1)))
+
+    def _learn_odd(self, pieces: list[str]) -> None:
+        ids = [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        self._odd.update(zip(pieces, self._pieces.add(np.concatenate(ids), np.array([len(i) for i in ids]))))
+
+    def _numbers(self, pieces: pa.ListArray, alone: bool) -> np.ndarray:
+        """The numbers of all pieces.  With ``alone`` every piece has one."""
+        coded = pieces.flatten().dictionary_encode()
+        # One join and split is far faster than taking strings out one by one.
+        together = pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary)
+        distinct = pc.binary_join(together, "\0")[0].as_py().split("\0")
+        if new := [p for p in distinct if p not in self._sure]:
+            self._learn(new)
+        numbers = np.fromiter(map(self._sure.__getitem__, distinct), np.int64, len(distinct))
+        if alone and (numbers < 0).any():
+            odd = np.flatnonzero(numbers < 0)
+            if new := [distinct[k] for k in odd if distinct[k] not in self._odd]:
+                self._learn_odd(new)
+            numbers[odd] = [self._odd[distinct[k]] for k in odd]
+        return numbers[coded.indices.to_numpy()]
+
+    def _lot(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self._sure) + len(self._odd) > self.LARGEST:
+            self._forget()
+        found: list = [None] * len(texts)
+        plain, rough = [], []
+        for k, text in enumerate(texts):
+            if not self._by_piece or any(s in text for s in self._special):
+                found[k] = self._whole(text)
+            else:
+                (rough if any(s in text for s in _JOINED_SIGNS) else plain).append(k)
+
+        def fill(rows: list[int], ids: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> None:
+            at = np.append(0, ends)[bounds]
+            for k, start, end in zip(rows, at[:-1].tolist(), at[1:].tolist()):
+                found[k] = ids[start:end]
+
+        if plain:
+            cuts = []
+            for k in plain:
+                cut = texts[k]
+                for sign in _SIGNS:
+                    cut = cut.replace(sign, "\0" + sign)
+                cuts.append(cut.replace("\n", "\n\0"))
+            pieces = pc.split_pattern(pa.array(cuts, pa.string()), "\0")
+            numbers, bounds = self._numbers(pieces, alone=False), pieces.offsets.to_numpy()
+            joined = np.logical_or.reduceat(numbers < 0, bounds[:-1])
+            rough += [k for k, j in zip(plain, joined) if j]
+            fill(plain, *self._pieces.ids(np.maximum(numbers, 0)), bounds)
+        if rough:
+            pieces = pa.array([_ANY_CUT.split(texts[k]) for k in rough], pa.list_(pa.string()))
+            fill(rough, *self._pieces.ids(self._numbers(pieces, alone=True)), pieces.offsets.to_numpy())
+        return found
+
+    def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text, as little-endian unsigned 32-bit integers."""
+        found, lot, held = [], [], 0
+        for text in texts:
+            lot.append(text)
+            held += len(text)
+            if held >= self.LOT:
+                found += self._lot(lot)
+                lot, held = [], 0
+        return found + self._lot(lot)
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        if not self._by_piece or any(s in text for s in self._special):
-            return self._whole(text)
-        if not any(s in text for s in _JOINED_SIGNS):
-            cut = text
-            for sign in _SIGNS:
-                cut = cut.replace(sign, "\0" + sign)
-            found = self._found(cut.replace("\n", "\n\0").split("\0"))
-            if None not in found:
-                return b"".join(found)
-        pieces = _ANY_CUT.split(text)
-        return b"".join(self._odd_piece(p) if ids is None else ids
-                        for p, ids in zip(pieces, self._found(pieces)))
-
-    def _found(self, pieces: list[str]) -> list[bytes | None]:
-        distinct = set(pieces)
-        new = distinct.difference(self._cut)
-        if new:
-            self._learn(distinct if len(self._cut) > self.LARGEST else new)
-        return list(map(self._cut.__getitem__, pieces))
-
-    def _odd_piece(self, piece: str) -> bytes:
-        if piece not in self._odd:
-            if len(self._odd) > self.LARGEST:
-                self._odd.clear()
-            self._odd[piece] = self._whole(piece)
-        return self._odd[piece]
+        """The ids of one text as bytes."""
+        return self.encode_all([text])[0].tobytes()
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> Encoder:
+    """An encoder that the tasks of a worker process use one after another."""
+    return Encoder(path)

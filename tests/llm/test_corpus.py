@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerstream.llm.mixing import mix_sources, repetition_rates
 from ledgerstream.llm.near_duplicates import covering_masks, drop_near_duplicates, near_duplicate_groups, near_links, simhash
@@ -128,20 +129,30 @@ def test_mixing_follows_the_rates(spark):
     assert many == pytest.approx(20_000, rel=0.05)
 
 
-def test_encoder_equals_whole_texts():
-    encoder, rng = Encoder(tokenizer_path()), random.Random(1)
+def whole_encoder(path: str):
+    """Encodes a text with the tokenizer alone, to little-endian bytes."""
+    tokenizer = Tokenizer.from_file(path)
+    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def test_encoder_equals_whole_texts(monkeypatch):
+    encoder, whole, rng = Encoder(tokenizer_path()), whole_encoder(tokenizer_path()), random.Random(1)
     signs = ["a", "b", " ", "  ", "\n", "\t", "é", "　", "\xa0", "1", "'s", "!", ".", ",", "<|endoftext|>", "\U0001f600", "\0"]
-    for _ in range(5000):
-        text = "".join(rng.choices(signs, k=rng.randint(0, 14)))
-        assert encoder.encode(text) == encoder._whole(text), repr(text)
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 14))) for _ in range(5000)]
+    for text, ids in zip(texts, encoder.encode_all(texts), strict=True):
+        assert ids.tobytes() == whole(text), repr(text)
+    monkeypatch.setattr(Encoder, "LARGEST", 50)  # forget pieces often
+    monkeypatch.setattr(Encoder, "LOT", 100)
+    assert b"".join(i.tobytes() for i in encoder.encode_all(texts)) == b"".join(map(whole, texts))
+    assert encoder.encode_all([]) == []
 
 
 def test_token_files_round_trip(spark, documents, scratch):
     texts = [None, "", "hello there", "x " * 3000] + [t for t in pieces(1, 40)]
     write_token_files(documents(texts), scratch + "/tokens", length=64)
-    encoder, start, want = Encoder(tokenizer_path()), 0, []
+    encode, start, want = whole_encoder(tokenizer_path()), 0, []
     for k, text in enumerate(texts):
-        ids = encoder._whole(text or "") + bytes(4)
+        ids = encode(text or "") + bytes(4)
         want.append((k, start, len(ids) // 4, zlib.crc32(ids)))
         start += len(ids) // 4
     assert sorted(map(tuple, read_token_files(spark, scratch + "/tokens").collect())) == want
@@ -162,7 +173,7 @@ def test_best_fit_fills_sequences():
 def test_packed_documents_are_whole(documents, tokenizer):
     texts = pieces(2, 60) + ["long text " * 3000]
     path = tokenizer and tokenizer_path()
-    encode = Encoder(path)._whole if path else lambda t: t.encode()
+    encode = whole_encoder(path) if path else lambda t: t.encode()
     width, found = 4 if path else 1, {}
     for row in pack_documents(documents(texts), tokenizer=path).collect():
         at = 0
