@@ -162,8 +162,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     before = Window.orderBy(F.col("first").asc_nulls_first(), F.col("last").asc_nulls_first(), "file") \
         .rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     starts = files.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
+    # The number of tasks is given, as the file names alone would fit into one.
+    spread = files.select("file").repartitionByRange(max(1, files.count()), "file")
     # Stored, as a join would take the size of the short file list for that of its documents.
-    found = stored(files.select("file").repartition("file").mapInArrow(
+    found = stored(spread.mapInArrow(
         read, "file string, position long, offset long, n_tokens long, ids_crc32 long"), "token-documents")
     return (documents.select("file", "position", "doc_id").join(found, ["file", "position"])
             .join(starts, "file")

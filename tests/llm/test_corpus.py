@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerstream.llm import token_files
 from ledgerstream.llm.mixing import mix_sources, repetition_rates
 from ledgerstream.llm.near_duplicates import covering_masks, drop_near_duplicates, near_duplicate_groups, near_links, simhash
 from ledgerstream.llm.nearest_vectors import largest_inner_products
@@ -158,6 +159,21 @@ def test_token_files_round_trip(spark, documents, scratch):
     assert sorted(map(tuple, read_token_files(spark, scratch + "/tokens").collect())) == want
 
 
+def test_token_files_are_read_in_as_many_tasks(spark, documents, scratch, monkeypatch):
+    docs = documents(pieces(1, 60))
+    monkeypatch.setattr(token_files, "stored", lambda frame, purpose: seen.append(frame) or frame)
+    seen = []
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        listing = write_token_files(docs, scratch + "/tokens", length=64)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    n_files = listing.select("file").distinct().count()
+    read_token_files(spark, scratch + "/tokens")
+    tasks = seen[0].select(F.spark_partition_id().alias("task"), "file").distinct()
+    assert n_files > 1 and tasks.select("task").distinct().count() == n_files == tasks.count()
+
+
 def test_best_fit_fills_sequences():
     rng = np.random.default_rng(0)
     lengths = rng.integers(1, 3000, 3000).tolist()
