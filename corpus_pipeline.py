@@ -13,6 +13,7 @@ from ledgerstream.llm.near_duplicates import drop_near_duplicates
 from ledgerstream.llm.packing import pack_documents
 from ledgerstream.llm.personal_data import mask_personal_data
 from ledgerstream.llm.quality_rules import keep_good_documents
+from ledgerstream.llm.tokens import tokenizer_path
 from ledgerstream.session import stored
 
 
@@ -37,8 +38,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences packed from the documents."""
-    return pack_documents(docs)
+    """Training sequences packed from the documents' token ids."""
+    return pack_documents(docs, tokenizer=tokenizer_path())
 
 
 STAGES = [

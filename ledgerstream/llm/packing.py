@@ -86,12 +86,15 @@ def pack_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", tok
                 pa.array([b"".join(p[2] for p in ps) for _, ps in rows], pa.binary())],
                 names=["capacity", "n_tokens", "doc_ids", "starts", "lengths", "tokens"])
 
+    def encoded(texts: list[str]) -> Iterator[bytes]:
+        if tokenizer:
+            return (ids.tobytes() for ids in shared_encoder(tokenizer).encode_all(texts))
+        return (t.encode("utf-8", "replace") for t in texts)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = shared_encoder(tokenizer).encode if tokenizer else lambda t: t.encode("utf-8", "replace")
         parts, held = [], 0
         for batch in batches:
-            for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = encode(value.as_py() or "")
+            for doc, data in zip(batch.column(0).to_pylist(), encoded([t or "" for t in batch.column(1).to_pylist()])):
                 step = largest * width
                 for start in range(0, len(data), step):
                     parts.append((doc, start // width, data[start:start + step]))

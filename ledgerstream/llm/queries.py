@@ -19,6 +19,7 @@ from ledgerstream.llm.quality_model import fit_quality_model, quality_score
 from ledgerstream.llm.quality_rules import quality_measures
 from ledgerstream.llm.repeated_passages import repeated_passages
 from ledgerstream.llm.token_files import read_token_files, write_token_files
+from ledgerstream.llm.tokens import tokenizer_path
 from ledgerstream.session import work_folder
 
 
@@ -99,5 +100,5 @@ def token_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus packed into sequences for a model that reads bytes."""
-    return pack_documents(_read(spark, data_dir, "documents"))
+    """The corpus encoded with the default tokenizer and packed into sequences."""
+    return pack_documents(_read(spark, data_dir, "documents"), tokenizer=tokenizer_path())

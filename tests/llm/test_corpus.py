@@ -13,12 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerstream.llm import token_files
 from ledgerstream.llm.mixing import mix_sources, repetition_rates
 from ledgerstream.llm.near_duplicates import covering_masks, drop_near_duplicates, near_duplicate_groups, near_links, simhash
 from ledgerstream.llm.nearest_vectors import largest_inner_products
 from ledgerstream.llm.packing import CAPACITIES, best_fit, pack_documents
 from ledgerstream.llm.quality_model import features, fit, fit_quality_model, quality_score
+from ledgerstream.llm.queries import packed_sequences
 from ledgerstream.llm.repeated_passages import repeated_passages
 from ledgerstream.llm.token_files import read_token_files, write_token_files
 from ledgerstream.llm.tokens import Encoder, tokenizer_path
@@ -201,6 +203,14 @@ def test_packed_documents_are_whole(documents, tokenizer):
         assert b"".join(found[p] for p in sorted(found) if p[0] == k) == encode(text or "")
 
 
+def test_corpus_is_packed_as_token_ids(spark, documents, scratch):
+    text = "a few common words " * 600  # more than 8192 bytes, but fewer tokens
+    documents([text]).write.parquet(scratch + "/documents.parquet")
+    docs = spark.read.parquet(scratch + "/documents.parquet")
+    for packed in (packed_sequences(spark, scratch), corpus_pipeline.packed(spark, docs, scratch)):
+        assert [bytes(r["tokens"]) for r in packed.collect()] == [whole_encoder(tokenizer_path())(text)]
+
+
 def test_quality_model_on_held_out_documents(spark, small_dir):
     docs, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.col("doc_id") % 4 == 0
