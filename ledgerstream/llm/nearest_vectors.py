@@ -63,7 +63,7 @@ def _spread_out(rows: np.ndarray, n: int) -> np.ndarray:
 
 
 class _Best:
-    """The k best (score, id) of every query so far."""
+    """The k best (score, id) of every query so far, each id once."""
 
     def __init__(self, n: int, k: int):
         self.k, self.found = k, [(np.zeros(0), np.zeros(0, np.int64))] * n
@@ -75,7 +75,8 @@ class _Best:
     def add(self, query: int, scores: np.ndarray, ids: np.ndarray) -> None:
         scores = np.concatenate([self.found[query][0], scores])
         ids = np.concatenate([self.found[query][1], ids])
-        order = np.lexsort((ids, -scores))[:self.k]
+        order = np.lexsort((ids, -scores))
+        order = order[np.sort(np.unique(ids[order], return_index=True)[1])[:self.k]]  # an id counts once
         self.found[query] = scores[order], ids[order]
 
 
@@ -115,12 +116,13 @@ def _search(table: DataFrame, ids: np.ndarray, queries: np.ndarray, pivots: np.n
 def largest_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_id",
                            vector: str = "embedding", scale: int = 1024, n_pivots: int = 32,
                            block: int = 20_000) -> DataFrame:
-    """(query_id, rank, vec_id, score): each query's ``k`` best other rows.
+    """(query_id, rank, vec_id, score): each query's ``k`` best other ids.
 
     Scores are inner products of the vectors as whole numbers of 1/``scale``,
     exact while they stay below 2^53; ties go to the smaller id.  Vectors that
     are null or hold null or non-finite components take no part.  Shorter
-    vectors count as filled up with zeros.
+    vectors count as filled up with zeros.  Repeated rows count once; if rows of
+    one id differ, a query takes the least vector and a result the best score.
 
     Queries are taken in blocks of about ``block``, which bounds what the driver
     and every task hold; each block is one pass over the stored vectors.
@@ -145,7 +147,7 @@ def largest_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, ke
 
     table = stored(usable.mapInArrow(
         with_distances, "id long, vector array<long>, to_pivots array<double>, is_query boolean"), "pivot-table")
-    queries = table.where("is_query").select("id", "vector")
+    queries = table.where("is_query").groupBy("id").agg(F.min("vector").alias("vector"))
     n_blocks = -(-queries.count() // block)
     found = None
     for number in range(n_blocks):
@@ -158,5 +160,5 @@ def largest_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, ke
     if found is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -112,6 +112,8 @@ def test_largest_inner_products(spark):
     for block in (20_000, 2):
         got = largest_inner_products(table, F.col("vec_id") % 100 == 0, block=block).collect()
         assert sorted(map(tuple, got)) == sorted(want)
+    repeated = largest_inner_products(table.union(table).union(table.where("vec_id = 100")), F.col("vec_id") % 100 == 0)
+    assert sorted(map(tuple, repeated.collect())) == sorted(want)
     assert largest_inner_products(table.limit(0), F.lit(True)).count() == 0
 
 
