@@ -110,7 +110,9 @@ def _search(table: DataFrame, ids: np.ndarray, queries: np.ndarray, pivots: np.n
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)],
                                              names=["query_id", "vec_id", "score"])
 
-    return table.mapInArrow(search, "query_id long, vec_id long, score long")
+    found = stored(table.mapInArrow(search, "query_id long, vec_id long, score long"), "nearest-of-block")
+    shared.destroy()
+    return found
 
 
 def largest_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_id",
@@ -125,7 +127,8 @@ def largest_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, ke
     one id differ, a query takes the least vector and a result the best score.
 
     Queries are taken in blocks of about ``block``, which bounds what the driver
-    and every task hold; each block is one pass over the stored vectors.
+    and every task hold; each block is one pass over the stored vectors, whose result
+    is stored before the next block is fetched.
     """
     spark = vectors.sparkSession
     usable = vectors.select(

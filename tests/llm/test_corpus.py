@@ -10,6 +10,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -117,6 +119,15 @@ def test_largest_inner_products(spark):
     assert largest_inner_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_one_block_of_queries_is_held_at_a_time(spark, monkeypatch):
+    share, destroy, seen = SparkContext.broadcast, Broadcast.destroy, []
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: seen.append("held") or share(self, value))
+    monkeypatch.setattr(Broadcast, "destroy", lambda self, *args: seen.append("gone") or destroy(self, *args))
+    table = spark.range(12).select(F.col("id").alias("vec_id"), F.array(F.col("id").cast("float")).alias("embedding"))
+    assert largest_inner_products(table, F.lit(True), k=2, block=4).count() == 24
+    assert len(seen) > 2 and seen == ["held", "gone"] * (len(seen) // 2)
+
+
 def test_mixing_follows_the_rates(spark):
     docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "b").when(
         F.col("id") < 40_000, "a").alias("source"), F.lit("t").alias("text"))
