@@ -83,7 +83,7 @@ def anchors(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     surroundings, hash of the anchor, hash of the surroundings."""
     gram = _gram(length)
     reach = length - gram
-    for first in range(0, max(0, len(data) - length + 1), _BLOCK):
+    for first in range(0, len(data) - gram + 1 if len(data) >= length else 0, _BLOCK):
         low = max(0, first - 2 * length)
         part = data[low:first + _BLOCK + 2 * length]
         hashes = _Hashes(part)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ledgerstream.llm import repeated_passages as passages
 from ledgerstream.llm import token_files
 from ledgerstream.llm.mixing import mix_sources, repetition_rates
 from ledgerstream.llm.near_duplicates import covering_masks, drop_near_duplicates, near_duplicate_groups, near_links, simhash
@@ -60,6 +61,14 @@ def test_repeated_passages(documents, length, crowded):
                                   hashlib.sha256(kept).hexdigest())
 
 
+def test_anchors_do_not_depend_on_blocks(monkeypatch):
+    data = np.random.default_rng(0).integers(0, 256, 400, np.uint8).tobytes()
+    found = lambda n: [np.concatenate(c).tolist() for c in zip(*passages.anchors(data[:n], 40))]
+    whole = {n: found(n) for n in range(30, 400)}
+    monkeypatch.setattr(passages, "_BLOCK", 100)
+    assert {n: found(n) for n in whole} == whole
+
+
 def test_masks_leave_out_any_three_bits():
     masks, rng = covering_masks(3), random.Random(0)
     for _ in range(5000):
