@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerstream.llm import personal_data, secret_scan
 from ledgerstream.llm.columns import span_text
+from ledgerstream.llm.conversation_tree import conversation_tree, ordered_turns, with_shared_openings
 from ledgerstream.llm.mixing import mix_sources
 from ledgerstream.llm.near_duplicates import near_duplicate_groups
 from ledgerstream.llm.nearest_vectors import largest_inner_products
@@ -102,3 +103,9 @@ def token_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus encoded with the default tokenizer and packed into sequences."""
     return pack_documents(_read(spark, data_dir, "documents"), tokenizer=tokenizer_path())
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefix tree of all conversations, after each group of a hundred was given
+    the opening turns of its first one."""
+    return conversation_tree(with_shared_openings(ordered_turns(_read(spark, data_dir, "conversations"))))
