@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstream.llm import personal_data, secret_scan
+from ledgerstream.llm.collocations import collocations
 from ledgerstream.llm.columns import span_text
 from ledgerstream.llm.conversation_tree import conversation_tree, ordered_turns, with_shared_openings
 from ledgerstream.llm.mixing import mix_sources
@@ -109,3 +110,8 @@ def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prefix tree of all conversations, after each group of a hundred was given
     the opening turns of its first one."""
     return conversation_tree(with_shared_openings(ordered_turns(_read(spark, data_dir, "conversations"))))
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations(_read(spark, data_dir, "documents"))
