@@ -16,6 +16,7 @@ from ledgerstream.llm.conversation_tree import conversation_tree, ordered_turns,
 from ledgerstream.llm.mixing import mix_sources
 from ledgerstream.llm.near_duplicates import near_duplicate_groups
 from ledgerstream.llm.nearest_vectors import largest_inner_products
+from ledgerstream.llm.page_text import extract_text
 from ledgerstream.llm.packing import pack_documents
 from ledgerstream.llm.quality_model import fit_quality_model, quality_score
 from ledgerstream.llm.quality_rules import quality_measures
@@ -115,3 +116,8 @@ def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of each language."""
     return collocations(_read(spark, data_dir, "documents"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every stored web page."""
+    return extract_text(_read(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
