@@ -2,9 +2,9 @@
 
 Each task keeps its counts in a trie over word numbers that has hash containers for
 leaves.  Every word position adds one entry: the longest phrase that starts there.  Shorter
-phrases are its beginnings, so their counts are sums over parts of the trie.  A container that
-grows too large bursts into one per next word, and when the trie holds too many entries, its
-largest containers leave it as sorted runs.  Runs are merged over ranges of phrases, so
+phrases are its beginnings, so their counts are sums over parts of the trie.  A container serves
+64 first words until it grows too large and bursts into one per word; when the trie holds too
+many entries, its largest containers leave it as sorted runs.  Runs are merged over ranges of phrases, so
 all counts of a phrase meet and a frequent beginning is still spread over tasks.
 """
 
@@ -26,11 +26,12 @@ from ledgerstream.session import stored
 _BREAK = b"\xff"  # no byte of UTF-8
 _FOLD = bytes(0xff if chr(b) in ".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
-#: Bits of a word number; three of them and a sign fit into 64 bits.
-_BITS = 21
-_WORD = (1 << _BITS) - 1
+#: Bits of a word number, and of it within its container.  An entry takes three whole
+#: numbers and one of the latter, which fit into 63 bits.
+_BITS, _LOW_BITS = 19, 6
+_WORD, _LOW = (1 << _BITS) - 1, (1 << _LOW_BITS) - 1
 
-_LOT_BYTES = 4_000_000
+_LOT_BYTES = 1_000_000
 _PAIR_BITS = 27
 
 
@@ -62,12 +63,12 @@ def _word_hashes(words: list[bytes]) -> np.ndarray:
 class PhraseTrie:
     """Counts of phrases of ``shortest`` to ``longest`` words.
 
-    A container's path is a language, a first word and, once that has burst, a second one.
+    A container's path is a language and a first word, or the first of the words it serves.
     With ``pairs``, a filter of word pairs, phrases end before a pair outside it.
     """
 
     def __init__(self, shortest: int, longest: int, pairs: np.ndarray | None = None,
-                 burst: int = 20_000, entries: int = 1_200_000, words: int = 600_000):
+                 burst: int = 20_000, entries: int = 1_500_000, words: int = 350_000):
         self._lengths, self._pairs = (shortest, longest), pairs
         self._burst, self._entries, self._words_held = burst, entries, words
         self._languages = _Numbers()
@@ -77,7 +78,7 @@ class PhraseTrie:
         self._words = _Numbers(_BREAK)
         self._hashes = np.zeros(0, np.uint64)
         self._containers: dict[int, Counter] = {}
-        self._deep = np.zeros(_WORD + 1, bool)
+        self._alone = np.zeros(_WORD + 1, bool)  # words with containers of their own
         self._held = 0
 
     def add(self, language: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
@@ -115,11 +116,11 @@ class PhraseTrie:
             window.append(np.where(goes_on, ahead[k:n + k], 0))
             sizes += goes_on
         kept = sizes >= shortest
-        first, rest = window[0][kept], np.zeros(int(kept.sum()), np.int64)
+        first = window[0][kept]
+        rest = first & _LOW
         for k in range(1, 4):
             rest = rest << _BITS | (window[k][kept] if k < longest else 0)
-        path = (language << _BITS | first) << _BITS
-        path |= np.where(self._deep[first], rest >> 2 * _BITS, 0)
+        path = language << _BITS | np.where(self._alone[first], first, first & ~_LOW)
 
         order = np.argsort(path, kind="stable")
         path, rest = path[order], rest[order].tolist()
@@ -131,14 +132,14 @@ class PhraseTrie:
             before = len(container)
             container.update(rest[start:end])
             self._held += len(container) - before
-            if len(container) > self._burst and not where & _WORD:
+            if len(container) > self._burst and not self._alone[where & _WORD]:
                 self._split(where)
 
     def _split(self, where: int) -> None:
-        """Burst a container into one for each second word."""
-        self._deep[where >> _BITS & _WORD] = True
+        """Burst a container into one for each of its first words."""
+        self._alone[where & _WORD:(where & _WORD) + _LOW + 1] = True
         for rest, count in self._containers.pop(where).items():
-            self._containers.setdefault(where | rest >> 2 * _BITS, Counter())[rest] += count
+            self._containers.setdefault(where | rest >> 3 * _BITS, Counter())[rest] = count
 
     def runs(self, everything: bool = True) -> Iterator[pa.RecordBatch]:
         """Take out the largest containers, half of all entries, or everything, as
@@ -155,14 +156,14 @@ class PhraseTrie:
             counts.extend(container.values())
         self._held -= len(rests)
         if rests:
-            yield from self._phrases(np.repeat(np.array(paths, np.int64) >> _BITS, sizes),
+            yield from self._phrases(np.repeat(np.array(paths, np.int64) & ~_LOW, sizes),
                                      np.array(rests, np.int64), np.array(counts, np.int64))
         if everything:
             self._forget()
 
     def _phrases(self, first: np.ndarray, rest: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((rest, first))
-        first, rest, counts = first[order], rest[order], counts[order]
+        first, rest, counts = first[order] | rest[order] >> 3 * _BITS, rest[order], counts[order]
         names = pa.array(self._words.names, pa.binary())
         languages = pa.array(self._languages.names, pa.string())
         for size in range(self._lengths[0], self._lengths[1] + 1):
