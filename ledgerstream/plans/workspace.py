@@ -12,7 +12,8 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerstream.operators.upserts import start_keyed_table
@@ -76,6 +77,14 @@ class Workspace:
             self.spark.catalog.dropTempView(view)
         return table
 
+    def copy_spread(self, name: str, rows: DataFrame, by: Column, parts: int = 16) -> str:
+        """A target holding ``rows``, spread over ``parts`` batches by the hash of a column."""
+        table = self.create_table(name, rows.schema)
+        rows.select("*", F.lit(PREEXISTING).alias("load_id"), F.pmod(F.xxhash64(by), F.lit(parts)).alias("batch_id")) \
+            .repartition("batch_id").write.insertInto(table)
+        self.spark.catalog.refreshTable(table)
+        return table
+
 
 def keyed_result(aggregate_stream: DataFrame, keys: list[str], purpose: str) -> DataFrame:
     """The table that a streaming aggregate keeps current by ``keys``, once the
