@@ -61,9 +61,9 @@ def running_totals(numbers: Column) -> Column:
 def matches(text: Column, pattern: str) -> Column:
     """All matches of a Java pattern, leftmost first, without overlaps.
 
-    An array of (start, end, value, before): code point offsets, the matched
-    text, and up to 80 characters between the last match and this one.  The
-    pattern must not match the empty string.
+    An array of (start, end, value, before): code point offsets, the matched text, and
+    up to 400 characters before it, from behind the third last match on.  The pattern
+    must not match the empty string.
     """
     fields = "array<struct<start:int,end:int,value:string,before:string>>"
 
@@ -75,7 +75,8 @@ def matches(text: Column, pattern: str) -> Column:
                 (F.get(ends, k) - F.length(m)).alias("start"),
                 F.get(ends, k).alias("end"),
                 m.alias("value"),
-                F.right(F.get(gaps, k), F.lit(80)).alias("before")))))
+                F.right(F.concat_ws("", F.get(gaps, k - 2), F.get(found, k - 2), F.get(gaps, k - 1), F.get(found, k - 1),
+                                    F.get(gaps, k)), F.lit(400)).alias("before")))))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(
         F.size(found) == 0, F.array().cast(fields)).otherwise(located(found).cast(fields)))

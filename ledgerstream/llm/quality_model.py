@@ -140,10 +140,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text", ke
     rows = (docs.select(F.col(key).alias("__doc"), F.col(f"`{text}`").alias("__text"))
             .join(F.broadcast(chosen), F.col("__doc") == F.col("__key"))
             .select("__label", vector("__text").alias("x")).toArrow())
-    x = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float16).reshape(rows.num_rows, -1)
-    if not len(x):
-        x = np.zeros((0, N_WORDS + len(STATISTICS)), np.float16)
-    return fit(x, rows["__label"].to_numpy())
+    x = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float16)
+    return fit(x.reshape(rows.num_rows, N_WORDS + len(STATISTICS)), rows["__label"].to_numpy())
 
 
 def quality_score(text: Column, model: FactorisationMachine, block: int = 256) -> Column:

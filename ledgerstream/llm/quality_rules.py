@@ -18,12 +18,14 @@ from ledgerstream.llm.columns import let, whole_text, words_of
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French, Spanish, Italian, Portuguese and Dutch.
 STOP_WORDS = (
     "the of and to a in is that it for was on with be as by this are from at or an "
     "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als "
     "de la le et les des en un du une que est pour qui dans par pas au sur avec "
-    "el y los se del las por con no una su para es al lo").split()
+    "el y los se del las por con no una su para es al lo "
+    "il di che non per si della sono come o os das do da em um uma não mais "
+    "het een van dat niet te zijn op voor met").split()
 
 
 @dataclass(frozen=True)
@@ -31,19 +33,22 @@ class Rule:
     """A document passes while ``measure`` lies within the bounds.
 
     The rule applies to documents of at least ``from_words`` words: ratios of
-    a handful of words say little.
+    a handful of words say little.  One for ``latin`` script applies where at least half of
+    the characters in words are basic Latin letters: other scripts have other function
+    words, and some do not part words by spaces.
     """
     measure: str
     least: float | None = None
     most: float | None = None
     from_words: int = 0
+    latin: bool = False
 
 
 RULES = (
-    Rule("mean_word_length", least=2.5, most=12.0),
+    Rule("mean_word_length", least=2.5, most=12.0, latin=True),
     Rule("symbol_ratio", most=0.1),
     Rule("mark_ratio", most=0.3),
-    Rule("stop_word_ratio", least=0.02, from_words=50),
+    Rule("stop_word_ratio", least=0.02, from_words=50, latin=True),
     Rule("duplicate_line_ratio", most=0.5),
 )
 
@@ -82,6 +87,7 @@ def _measures(text: Column, words: Column) -> Column:
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count(text, F.lit(r"[!?]{2}|\.{3}")).cast("long").alias("n_marks"),
+        F.length(F.regexp_replace(text, "[^A-Za-z]++", "")).cast("long").alias("n_latin"),
         F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
         let(lines, lambda x: F.struct(
             F.size(x).cast("long").alias("n"),
@@ -98,7 +104,8 @@ def _verdict(rules: tuple[Rule, ...]) -> Column:
             inside &= value >= rule.least
         if rule.most is not None:
             inside &= value <= rule.most
-        return F.coalesce(inside, F.lit(True)) | (F.col("n_words") < rule.from_words)
+        other = (F.col("latin_ratio") < 0.5) if rule.latin else F.lit(False)
+        return F.coalesce(inside, F.lit(True)) | (F.col("n_words") < rule.from_words) | F.coalesce(other, F.lit(False))
     return reduce(lambda a, b: a & b, map(holds, rules), F.lit(True))
 
 
@@ -124,6 +131,7 @@ def quality_measures(docs: DataFrame, text: str = "text", keep: tuple[str, ...]
         ratio(F.col("__m.word_chars"), n_words).alias("mean_word_length"),
         ratio(F.col("__m.n_symbols"), n_words).alias("symbol_ratio"),
         ratio(F.col("__m.n_marks"), n_words).alias("mark_ratio"),
+        ratio(F.col("__m.n_latin"), F.col("__m.word_chars")).alias("latin_ratio"),
         ratio(F.col("__m.n_stop_words"), n_words).alias("stop_word_ratio"),
         ratio(F.col("__m.lines.dup"), n_lines).alias("duplicate_line_ratio"))
     failed = (F.col("n_words") < min_words) | (

@@ -34,6 +34,8 @@ _TOKEN = re.compile(r"\S+")
 _NAMES = re.compile(r"(?ai:pass|secret|token|key|auth|credential|private)")
 WINDOW = 12
 _EDGES = "\"'`.,;:()[]{}<>!?"
+#: The model names nothing shorter: such values are guessed rather than found.
+_SHORTEST = 8
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int, int]]:
@@ -166,14 +168,14 @@ def find_secrets(text: str, scores: _Scores, model: SecretModel) -> tuple[list,
         start, end = places[first][0], places[last - 1][1]
         start += len(text[start:end]) - len(text[start:end].lstrip(_EDGES))
         end = start + len(text[start:end].rstrip(_EDGES))
-        if start < end and not any(s < end and start < e for s, _, e in known):
+        if end - start >= _SHORTEST and not any(s < end and start < e for s, _, e in known):
             added.append((start, KINDS.index("secret"), end))
     return known, added
 
 
 def training_windows(text: str, width: int = WINDOW) -> list[dict]:
-    """Windows around the known secrets of a text, or else at its middle and end:
-    the shapes of ``width`` + 2 tokens, the file's statistics and the tags."""
+    """Windows around the first 20 known secrets of a text, or else at its middle, its end
+    and its last number: the shapes of ``width`` + 2 tokens, the file's statistics and the tags."""
     places = [m.span() for m in _TOKEN.finditer(text)]
     if not places:
         return []
@@ -186,10 +188,10 @@ def training_windows(text: str, width: int = WINDOW) -> list[dict]:
             tags[first:last + 1] = INSIDE
             tags[first] = BEGIN
     marked = np.flatnonzero(tags == BEGIN)[:20]
-    numbered = sum(any(map(str.isdigit, t)) for t in tokens)
-    file = _file_statistics(text, len(tokens), numbered)
+    numbered = [k for k, t in enumerate(tokens) if any(map(str.isdigit, t))]
+    file = _file_statistics(text, len(tokens), len(numbered))
     out = []
-    for at in marked.tolist() or [len(tokens) // 2, len(tokens) - 1]:
+    for at in marked.tolist() or [len(tokens) // 2, len(tokens) - 1, *numbered[-1:]]:
         first = max(0, at - width // 2)
         shapes, gold = np.zeros((width + 2, N_SHAPE), np.float32), np.full(width, -1, np.float32)
         for k in range(-1, width + 1):

@@ -4,7 +4,7 @@ Documents are ordered by key over range partitions.  Each partition writes one
 stream of record batches with three fixed-size-list columns: ``ids``, the token ids of its
 documents end to end; ``mask``, false for the filling of the last sequence; and ``last``,
 true for the last token of a document.  Ids take two bytes where the vocabulary allows.
-A memory-mapped file gives any sequence without copying.  A table beside the files names
+:class:`SequenceReader` gives any sequence of a mapped file without copying.  A table beside the files names
 them and the documents of each.
 
 File names are unique to a task attempt and enter the table only when the attempt
@@ -52,7 +52,7 @@ class _SequenceFile:
         self._sizes.append(len(ids))
         self._held += len(ids)
         if self._held >= self._length * SEQUENCES_PER_BATCH:
-            self._write(self._held - self._held % self._length)
+            self._write(self._held - self._held % (self._length * SEQUENCES_PER_BATCH))
 
     def _write(self, n: int, fill: int = 0) -> None:
         """Write the first ``n`` ids, the last ``fill`` of which are filling."""
@@ -78,6 +78,39 @@ class _SequenceFile:
         self._writer.close()
 
 
+class SequenceReader:
+    """Random access to the sequences of one local file, without copying.
+
+    All batches but the last are of one size, so the place of any of them is known.
+    """
+
+    def __init__(self, path: str):
+        self._source = pa.memory_map(path)
+        self._schema = pa.ipc.read_schema(pa.ipc.read_message(self._source))
+        self._first = self._source.tell()
+        self._size = 0
+        try:
+            pa.ipc.read_message(self._source)
+            self._size = self._source.tell() - self._first
+        except EOFError:  # a file without a sequence
+            pass
+
+    def __getitem__(self, n: int) -> dict[str, pa.Array]:
+        """``ids``, ``mask`` and ``last`` of sequence ``n``, counted from 0."""
+        batch, row = divmod(n, SEQUENCES_PER_BATCH)
+        at = self._first + batch * self._size
+        if n < 0 or not self._size or at >= self._source.size():
+            raise IndexError(n)
+        self._source.seek(at)
+        try:
+            sequences = pa.ipc.read_record_batch(pa.ipc.read_message(self._source), self._schema)
+        except EOFError:
+            raise IndexError(n) from None
+        if row >= len(sequences):
+            raise IndexError(n)
+        return {name: sequences[name][row].values for name in self._schema.names}
+
+
 def write_token_files(docs: DataFrame, folder: str, text: str = "text", key: str = "doc_id",
                       tokenizer: str | None = None, length: int = 2048, end_id: int = 0) -> DataFrame:
     """Write the ids of all documents, each closed by ``end_id``, to ``folder``.

@@ -25,7 +25,7 @@ from ledgerstream.llm.packing import CAPACITIES, best_fit, pack_documents
 from ledgerstream.llm.quality_model import features, fit, fit_quality_model, quality_score
 from ledgerstream.llm.queries import packed_sequences
 from ledgerstream.llm.repeated_passages import repeated_passages
-from ledgerstream.llm.token_files import read_token_files, write_token_files
+from ledgerstream.llm.token_files import SequenceReader, read_token_files, write_token_files
 from ledgerstream.llm.tokens import Encoder, tokenizer_path
 from ledgerstream.operators.graphs import connected_components
 
@@ -183,6 +183,34 @@ def test_token_files_round_trip(spark, documents, scratch):
     assert sorted(map(tuple, read_token_files(spark, scratch + "/tokens").collect())) == want
 
 
+def test_any_sequence_of_a_token_file_is_read_alone(documents, scratch):
+    texts = pieces(4, 300) * 3
+    listing = write_token_files(documents(texts), scratch + "/tokens", length=16).orderBy("file", "position").collect()
+    encode = whole_encoder(tokenizer_path())
+    for name in {r["file"] for r in listing}:
+        ids = b"".join(encode(texts[r["doc_id"]] or "") + bytes(4) for r in listing if r["file"] == name)
+        ids, reader = np.frombuffer(ids, "<u4"), SequenceReader(f"{scratch}/tokens/{name}")
+        count = -(-len(ids) // 16)
+        for n in random.Random(0).sample(range(count), min(count, 50)) + [count - 1]:
+            found = reader[n]
+            here = np.array(found["mask"].to_pylist())
+            assert found["ids"].to_numpy()[here].tolist() == ids[n * 16:n * 16 + 16].tolist()
+        for n in (-1, count, count + 10_000):
+            with pytest.raises(IndexError):
+                reader[n]
+    assert count > token_files.SEQUENCES_PER_BATCH
+
+
+def test_operators_on_empty_tables(spark, documents, scratch):
+    none = documents(["x"]).limit(0)
+    assert near_duplicate_groups(none).count() == repeated_passages(none).count() == 0
+    assert pack_documents(none, tokenizer=tokenizer_path()).count() == 0
+    write_token_files(none, scratch + "/tokens")
+    assert read_token_files(spark, scratch + "/tokens").count() == 0
+    none.write.parquet(scratch + "/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
 def test_token_files_are_read_in_as_many_tasks(spark, documents, scratch, monkeypatch):
     docs = documents(pieces(1, 60))
     monkeypatch.setattr(token_files, "stored", lambda frame, purpose: seen.append(frame) or frame)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerstream.llm import secret_scan
 from ledgerstream.llm.personal_data import KINDS, find_personal_data, mask_personal_data
+from ledgerstream.llm.quality_model import fit_quality_model, quality_score
 from ledgerstream.llm.quality_rules import keep_good_documents, quality_measures
 
 # Made-up contact data and credentials, partly malformed.
@@ -51,6 +52,16 @@ def test_unknown_formats_are_learnt_from_context(documents):
         assert row["doc_id"] < 12 or not row["spans"]
 
 
+def test_identifiers_in_a_row_are_all_found(documents):
+    """Made-up numbers; the words before a value go past the value before it."""
+    texts = [f"tax number ref u{k}@mail.org" for k in range(12)] + ["tax number ref KX1-88231 , tax number ref KX2-88232"]
+    found = {r["doc_id"]: r["spans"] for r in find_personal_data(documents(texts)).collect()}
+    assert [texts[12][s["start"]:s["end"]] for s in found[12]] == ["KX1-88231", "KX2-88232"]
+    row = ["id a1@mail.org 4412345"] * 2 + [f"id u{k}@mail.org b{k}@mail.org" for k in range(9)]
+    found = find_personal_data(documents(row)).where("doc_id < 2").collect()
+    assert all([KINDS[s["kind"]] for s in r["spans"]] == ["email"] for r in found)
+
+
 def test_masking(documents):
     docs = documents(["mail a@b.co or 1.2.3.4!", None, "", "plain"])
     masked = mask_personal_data(docs)
@@ -88,6 +99,24 @@ def test_good_documents_stay_whole(documents):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 3]
 
 
+def test_texts_in_other_scripts_are_kept(documents):
+    rng = np.random.default_rng(3)
+    words = lambda letters, size: " ".join("".join(rng.choice(list(letters), size)) for _ in range(120))
+    texts = [words("абвгдежзиклмнопрст", 6), words("αβγδεζηθικλμνξοπρστ", 5), words("日本語文章漢字仮名交", 30), words("bcdfgklmpqrtvwxz", 6)]
+    assert sorted(r["doc_id"] for r in keep_good_documents(documents(texts)).collect()) == [0, 1, 2]
+
+
+def test_tables_without_documents(spark, documents):
+    none = documents(["x"]).limit(0)
+    model = secret_scan.fit_secret_model(none)
+    assert quality_measures(none).count() == find_personal_data(none).count() == 0
+    assert none.select(secret_scan.secret_spans(F.col("text"), model)).count() == 0
+    labels = spark.createDataFrame([(1, 1), (None, 0), (2, None)], "doc_id long, quality int")
+    quality = fit_quality_model(none, labels)
+    assert documents(["a"]).select(quality_score(F.col("text"), quality)).first()[0] == 0.5
+    assert none.select(quality_score(F.col("text"), fit_quality_model(none, labels.limit(0)))).count() == 0
+
+
 def test_best_tagging_matches_full_search():
     from itertools import product
     rng = np.random.default_rng(0)
@@ -114,6 +143,7 @@ def test_secrets(documents):
     rows = {r["doc_id"]: r["s"] for r in docs.select("doc_id", secret_scan.secret_spans(F.col("text"), model).alias("s")).collect()}
     assert all(rows[k]["base"] for k in range(120))
     assert not any(rows[k]["base"] or rows[k]["added"] for k in range(120, len(texts)))
+    assert secret_scan.find_secrets(f"{plain} License, version 3.", secret_scan._Scores(model), model) == ([], [])
     unseen = f"{plain} XPTA{key(16, 'ABCDEFGHJKLMNP23456789')} {plain}"
     _, added = secret_scan.find_secrets(unseen, secret_scan._Scores(model), model)
     assert [unseen[a:b] for a, _, b in added] == [unseen.split()[len(plain.split())]]
