@@ -75,8 +75,8 @@ def pack_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", tok
 
     def sequences(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
         packed = best_fit([len(data) // width for *_, data in parts], capacities)
-        for at in range(0, len(packed), 2000):
-            rows = [(capacity, [parts[i] for i in items]) for capacity, items in packed[at:at + 2000]]
+        for at in range(0, len(packed), 500):
+            rows = [(capacity, [parts[i] for i in items]) for capacity, items in packed[at:at + 500]]
             yield pa.RecordBatch.from_arrays([
                 pa.array([c for c, _ in rows], pa.int32()),
                 pa.array([sum(len(p[2]) for p in ps) // width for _, ps in rows], pa.int32()),
@@ -93,7 +93,8 @@ def pack_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", tok
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
-        for batch in batches:
+        some = (batch.slice(at, 800) for batch in batches for at in range(0, len(batch), 800))
+        for batch in some:  # texts and ids of few documents are held at a time
             for doc, data in zip(batch.column(0).to_pylist(), encoded([t or "" for t in batch.column(1).to_pylist()])):
                 step = largest * width
                 for start in range(0, len(data), step):
