@@ -36,9 +36,9 @@ def write_timeline(transfers: DataFrame, actions: DataFrame, folder: str) -> tup
     """
     entries = timeline_entries(transfers, actions)
     day = utc_date(F.col("event_time"))
-    # Days are spread over several tasks by account, so that a busy day is no single task's work.
+    # Adaptive execution splits busy days and joins quiet ones, so that tasks are of one size.
     (entries.where("event_time IS NOT NULL").select(*TIMELINE_COLUMNS, day.alias("day"))
-     .repartition("day", F.pmod(F.xxhash64("account", "event_time"), F.lit(8)))
+     .hint("rebalance", F.col("day"))
      .write.partitionBy("day").parquet(f"{folder}/timeline"))
     entries.where("event_time IS NULL").drop("event_time").write.parquet(f"{folder}/quarantine")
     read = transfers.sparkSession.read

@@ -11,9 +11,10 @@ watermark is set, so a line counts in its own window however late it comes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstream.functions import line_fields, split_lines, strict_decimal
 from ledgerstream.operators import messages, records
 
 
@@ -51,18 +52,26 @@ def transfers_per_window(messages_df: DataFrame, duration: str = "60 seconds") -
     )
 
 
+def _good_amount(line: Column) -> Column:
+    fields = line_fields(line)
+    return F.when(~records.is_short(fields), strict_decimal(F.get(fields, 5)))
+
+
 def transfers_per_window_stream(messages_stream: DataFrame,
                                 duration: str = "60 seconds") -> DataFrame:
     """Streaming form of :func:`transfers_per_window`.
 
-    Message ids are deduplicated in the state store before exploding, and
-    the window aggregate keeps every window in state; run it in ``update``
-    or ``complete`` output mode.  Its final result equals the batch result.
+    Each message is reduced to its id, time and amounts before repeated ids are
+    dropped in the state store, so payloads are never shuffled.  The window
+    aggregate keeps every window in state; run it in ``update`` or
+    ``complete`` output mode.  Its final result equals the batch result.
     """
-    unique = messages_stream.dropDuplicates(["message_id"])
-    lines = transfer_lines_with_event_time(unique)
+    amounts = F.array_compact(F.transform(split_lines(F.col("payload")), _good_amount))
+    unique = messages.with_event_time(messages_stream).where("event_time IS NOT NULL") \
+        .select("message_id", "event_time", amounts.alias("amounts")).dropDuplicates(["message_id"])
     return (
-        lines.groupBy(F.window("event_time", duration).alias("w"))
+        unique.select("event_time", F.explode("amounts").alias("amount"))
+        .groupBy(F.window("event_time", duration).alias("w"))
         .agg(F.count(F.lit(1)).alias("transfers"), F.sum("amount").alias("total_amount"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "transfers", "total_amount")
@@ -93,13 +102,17 @@ def actions_per_window(envelopes_df: DataFrame, duration: str = "1 hour") -> Dat
 def actions_per_window_stream(envelopes_stream: DataFrame,
                               duration: str = "1 hour") -> DataFrame:
     """Streaming form of :func:`actions_per_window` before the distinct
-    count: per window and account, the number of actions.  Summing
+    count: per window and account, the number of actions.  Envelopes are reduced to
+    their account numbers before repeated ones are dropped.  Summing
     ``actions`` and counting rows per window of its final state gives the
     batch result exactly (streaming aggregates cannot count distinct)."""
-    unique = envelopes_stream.dropDuplicates(["event_id"])
-    lines = account_lines_with_event_time(unique)
+    whole = F.filter(split_lines(F.col("payload")), lambda line: ~records.is_short_line(line))
+    accounts = F.transform(whole, lambda line: F.get(line_fields(line), F.lit(3)))
+    unique = messages.decoded_envelopes(envelopes_stream).select("event_id", "event_time", accounts.alias("accounts")) \
+        .dropDuplicates(["event_id"])
     return (
-        lines.groupBy(F.window("event_time", duration).alias("w"), "accountnumber")
+        unique.select("event_time", F.explode("accounts").alias("accountnumber"))
+        .groupBy(F.window("event_time", duration).alias("w"), "accountnumber")
         .agg(F.count(F.lit(1)).alias("actions"))
         .select(F.col("w.start").alias("window_start"), "accountnumber", "actions")
     )
