@@ -22,11 +22,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerstream.plans import accounts, analyses, feed_lines, ingest_jobs, investigations
+from ledgerstream.plans import accounts, analyses, feed_lines, ingest_jobs, investigations, suspicions
 from ledgerstream.session import RECOMMENDED_CONF
 from ledgerstream.streaming.ingest import Targets
 
-PLAN_MODULES = (feed_lines, accounts, analyses, ingest_jobs, investigations)
+PLAN_MODULES = (feed_lines, accounts, analyses, ingest_jobs, investigations, suspicions)
 
 
 def find_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
