@@ -12,8 +12,10 @@ the same offset.  These anchors bring possible copies together:
    by column, rows are kept in the order of their reversed prefixes, match starts are
    looked up only at the ends of runs, and the longest match that ends in a column is
    read from each row's neighbours.  Matches of ``length`` bytes are marked.
-3. Anchors with so many surroundings that one task should not hold them are resolved by
-   counting the hashes of the strings around them, which Spark combines before shuffling.
+3. Surroundings of a frequent anchor are first parted by the bytes right before and right
+   after it, of which every repeated string shares one or the other.  Parts that one task
+   still should not hold are resolved by counting the hashes of the strings in them, which
+   Spark combines before shuffling.
 
 Exact copies of a whole text are known from their digest and indexed once.
 """
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -31,6 +34,8 @@ from pyspark.sql import functions as F
 
 from ledgerstream.session import stored
 
+#: Anchors with more surroundings than this are parted by the bytes beside them.
+FREQUENT = 2_000
 #: A task lays at most this many surroundings under each other, some 70 MB of text.
 CROWDED = 100_000
 _BLOCK = 1 << 21
@@ -98,37 +103,79 @@ def anchors(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield at + low, start + low, end + low, grams[at], around
 
 
-def repeated_ends(rows: np.ndarray, inside: np.ndarray, groups: np.ndarray, length: int) -> np.ndarray:
-    """Where matches of ``length`` bytes with another row of the group end.
+class RunEnds(NamedTuple):
+    """A run-length compressed positional transform, sampled at the ends of its runs.
 
-    ``rows`` has a string per row, of which the columns from ``inside[:, 0]`` up to
-    ``inside[:, 1]`` count, and ``groups`` ascending numbers.  A match has the same bytes
-    in the same columns.  Returns the first and last column in which a match of each
-    row ends, or -1.
+    Column by column, rows are ordered by what they hold before it, read backwards.  Two
+    neighbours stay neighbours within a run of equal bytes; only where a run ends do new
+    ones meet.  Each entry is such a meeting: in ``column``, ``row`` came to lie below
+    ``above``, and the two are equal from column ``since`` on.
+    """
+
+    column: np.ndarray
+    row: np.ndarray
+    above: np.ndarray
+    since: np.ndarray
+
+
+def run_ends(rows: np.ndarray, inside: np.ndarray, groups: np.ndarray, length: int) -> RunEnds:
+    """Index ``rows`` for matches of ``length`` bytes.
+
+    The index opens with the neighbours in the first column that can end a match.  A pair
+    that differs in a column too late for a match to start behind it has its end noted
+    once and then nothing more, so near copies take a few entries each.  The first row of a
+    column has none above it, so its entry never grows to a match.
     """
     n, width = rows.shape
-    ends = np.full((n, 2), -1)
+    latest = width - length  # a match starts here or before
     own, step = 256 + np.arange(n), 256 + n  # outside the text nothing matches
-    order, since = np.arange(n), np.zeros(n + 1, np.int64)  # match starts between neighbours
+    order, since = np.arange(n), np.zeros(n, np.int64)  # of the current column only
+    samples = [np.empty((4, 0), np.int32)]
     for column in range(width):
         there = (inside[order, 0] <= column) & (column < inside[order, 1])
         symbols = groups[order] * step + np.where(there, rows[order, column], own[order])
         moved = np.argsort(symbols, kind="stable")
         before, after = moved[:-1], moved[1:]
         same = symbols[before] == symbols[after]
-        fresh = np.full(n + 1, column + 1, np.int64)
-        within = same & (after == before + 1)  # within a run, neighbours stay neighbours
-        fresh[1:n][within] = since[after[within]]
+        within = same & (after == before + 1)
+        fresh = np.full(n, column + 1, np.int64)
+        fresh[1:][within] = since[after[within]]
         joins = np.flatnonzero(same & ~within)  # the end of a run meets the start of another
         if len(joins):
             spans = np.column_stack([before[joins] + 1, after[joins] + 1]).ravel()
-            fresh[1 + joins] = np.maximum.reduceat(since, spans)[::2]
+            fresh[1 + joins] = np.maximum.reduceat(np.append(since, 0), spans)[::2]
+        met = since[moved] <= latest
+        met[1:] &= ~within
         order, since = order[moved], fresh
         if column + 1 >= length:
-            long = np.flatnonzero(column + 1 - since[1:n] >= length) + 1
-            found = np.concatenate([order[long], order[long - 1]])
-            ends[found[ends[found, 0] < 0], 0] = column
-            ends[found, 1] = column
+            at = np.flatnonzero(met if column + 1 > length else since <= latest)
+            samples.append(np.stack([np.full(len(at), column), order[at], order[at - 1], since[at]]).astype(np.int32))
+    return RunEnds(*np.concatenate(samples, axis=1))
+
+
+def repeated_ends(rows: np.ndarray, inside: np.ndarray, groups: np.ndarray, length: int) -> np.ndarray:
+    """Where matches of ``length`` bytes with another row of the group end.
+
+    ``rows`` has a string per row, of which the columns from ``inside[:, 0]`` up to
+    ``inside[:, 1]`` count, and ``groups`` ascending numbers.  A match has the same bytes
+    in the same columns.  Returns the first and last column in which a match of each
+    row ends, or -1.
+
+    The longest match that ends in a column is one with a neighbour there.  Both are
+    read from the index: an entry holds until the next one of its row.
+    """
+    n, width = rows.shape
+    index = run_ends(rows, inside, groups, length)
+    index = RunEnds(*(values[np.lexsort((index.column, index.row))] for values in index))
+    until = np.append(index.column[1:], width)
+    until[:-1][index.row[1:] != index.row[:-1]] = width
+    first = np.maximum(index.column, index.since + length - 1)
+    long = first < until
+    ends = np.column_stack([np.full(n, width), np.full(n, -1)])
+    for row in (index.row[long], index.above[long]):
+        np.minimum.at(ends[:, 0], row, first[long])
+        np.maximum.at(ends[:, 1], row, until[long] - 1)
+    ends[ends[:, 1] < 0] = -1
     return ends
 
 
@@ -199,6 +246,28 @@ def _matched(surroundings: DataFrame, length: int, lot: int = 6000) -> DataFrame
             .mapInArrow(match, "digest binary, start long, end long"))
 
 
+def _parted(surroundings: DataFrame, length: int) -> DataFrame:
+    """Surroundings whose anchor also tells the bytes on one side, with their number ``n``.
+
+    A string of ``length`` bytes around an anchor reaches at least half of the rest to one
+    side.  Each surrounding is therefore in two parts, and two that share such a string
+    are together in one of them.  Surroundings alone in a part are left out of it.
+    """
+    gram = _gram(length)
+    beside = (length - gram + 1) // 2
+    before = (F.col("at") - F.col("start")).cast("int")
+    behind = before + gram
+
+    def part(side: str, there: Column, first: Column) -> Column:
+        return F.when(there, F.xxhash64("anchor", F.lit(side), F.substring("data", first + 1, F.lit(beside))))
+
+    keyed = surroundings.withColumn("part", F.explode(F.array(
+        part("before", before >= beside, before - beside),
+        part("behind", F.length("data") >= behind + beside, behind)))).where("part is not null")
+    sizes = keyed.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return keyed.drop("anchor", "n").join(sizes, "part").withColumnRenamed("part", "anchor")
+
+
 def _counted(surroundings: DataFrame, length: int) -> DataFrame:
     """The same as ``_matched`` for anchors of any number of surroundings."""
 
@@ -222,7 +291,7 @@ def _counted(surroundings: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 400,
-                      crowded: int = CROWDED) -> DataFrame:
+                      frequent: int = FREQUENT, crowded: int = CROWDED) -> DataFrame:
     """(key, n_bytes, n_removed, n_spans, kept_sha256) of every row.
 
     A byte of the UTF-8 text is removed if a string of ``length`` bytes covers it
@@ -259,10 +328,14 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
 
     everywhere = kinds.where("several").select("anchor", "around")
     covered = found.join(everywhere, ["anchor", "around"]).select("digest", "start", "end")
-    covered = covered.unionByName(_matched(surroundings.where(F.col("n") <= crowded), length))
-    many = surroundings.where(F.col("n") > crowded)
+    covered = covered.unionByName(_matched(surroundings.where(F.col("n") <= frequent), length))
+    many = surroundings.where(F.col("n") > frequent)
     if not many.isEmpty():
-        covered = covered.unionByName(_counted(many, length))
+        parts = stored(_parted(many, length), "parted-surroundings")
+        covered = covered.unionByName(_matched(parts.where(F.col("n") <= crowded), length))
+        rest = parts.where(F.col("n") > crowded)
+        if not rest.isEmpty():
+            covered = covered.unionByName(_counted(rest, length))
 
     # Copies are removed whole, whatever else was found in them.
     single = distinct.where("not copied").select("digest")

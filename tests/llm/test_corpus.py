@@ -43,12 +43,13 @@ def pieces(seed: int, n: int) -> list[str | None]:
     return out + out[10:14]
 
 
-@pytest.mark.parametrize("length, crowded", [(40, 20_000), (40, 2), (7, 20_000)])
-def test_repeated_passages(documents, length, crowded):
+@pytest.mark.parametrize("length, frequent, crowded", [
+    (40, 2000, 20_000), (40, 2, 20_000), (40, 2, 3), (7, 2000, 20_000), (7, 1, 20_000)])
+def test_repeated_passages(documents, length, frequent, crowded):
     texts = pieces(5, 100)
     data = [(t or "").encode() for t in texts]
     seen = Counter(b[k:k + length] for b in data for k in range(len(b) - length + 1))
-    rows = repeated_passages(documents(texts), length=length, crowded=crowded).collect()
+    rows = repeated_passages(documents(texts), length=length, frequent=frequent, crowded=crowded).collect()
     assert len(rows) == len(texts)
     for row in rows:
         body = data[row["doc_id"]]
@@ -61,6 +62,17 @@ def test_repeated_passages(documents, length, crowded):
                                   hashlib.sha256(kept).hexdigest())
 
 
+def test_index_of_near_copies_grows_with_their_differences():
+    rng = np.random.default_rng(3)
+    rows = np.tile(rng.integers(0, 9, 90).astype(np.uint8), (300, 1))
+    rows[np.arange(300), rng.integers(0, 90, 300)] = 9
+    inside, groups = np.tile([0, 90], (300, 1)), np.zeros(300, int)
+    assert len(passages.run_ends(rows, inside, groups, 50).row) < 4 * 300
+    for row, ends in zip(rows, passages.repeated_ends(rows, inside, groups, 50)):
+        matches = [k for k in range(49, 90) if (rows[:, k - 49:k + 1] == row[k - 49:k + 1]).all(axis=1).sum() > 1]
+        assert ends.tolist() == ([matches[0], matches[-1]] if matches else [-1, -1])
+
+
 def test_anchors_do_not_depend_on_blocks(monkeypatch):
     data = np.random.default_rng(0).integers(0, 256, 400, np.uint8).tobytes()
     found = lambda n: [np.concatenate(c).tolist() for c in zip(*passages.anchors(data[:n], 40))]
