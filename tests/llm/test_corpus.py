@@ -4,12 +4,14 @@ versions of the same rules."""
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark import SparkContext
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import functions as F
@@ -166,6 +168,36 @@ def test_mixing_follows_the_rates(spark):
     assert many == pytest.approx(20_000, rel=0.05)
 
 
+def test_every_document_is_repeated_by_its_own_draw(spark):
+    def copies(key: int, rate: float, seed: int) -> int:
+        """The Poisson distribution of mean ``rate`` inverted at a hash of the key."""
+        draws = max(1, math.ceil(rate / 32))
+        return sum(one_draw(key, rate / draws, draw, seed) for draw in range(1, draws + 1))
+
+    def one_draw(key: int, mean: float, draw: int, seed: int) -> int:
+        h = 42
+        for value, size in ((key, 8), (draw, 4), (seed, 4)):
+            h = xxhash.xxh64_intdigest(value.to_bytes(size, "little"), h)
+        n, p = 0, math.exp(-mean)
+        below = p
+        while below <= (h >> 11) / 2 ** 53:
+            n += 1
+            p *= mean / n
+            below += p
+        return n
+
+    sources = ["a"] * 400 + ["b"] * 90 + [None] * 10
+    docs = spark.createDataFrame(list(enumerate(sources)), "doc_id long, source string")
+    for weights, rows in ((None, None), ({"a": 1, None: 9}, 3000)):
+        wanted = Counter()
+        present = Counter(sources)
+        shares = {s: n ** 0.5 if weights is None else weights.get(s, 0) for s, n in present.items()}
+        for key, source in enumerate(sources):
+            wanted[key] = copies(key, shares[source] / sum(shares.values()) * (rows or 500) / present[source], 5)
+        mixed = mix_sources(docs, weights=weights, rows=rows, seed=5)
+        assert Counter(r["doc_id"] for r in mixed.collect()) == +wanted
+
+
 def whole_encoder(path: str):
     """Encodes a text with the tokenizer alone, to little-endian bytes."""
     tokenizer = Tokenizer.from_file(path)
@@ -249,6 +281,25 @@ def test_best_fit_fills_sequences():
     assert sum(lengths) / sum(c for c, _ in packed) > 0.99
 
 
+def test_best_fit_equals_a_plain_search():
+    rng = np.random.default_rng(4)
+    for _ in range(60):
+        lengths = rng.integers(1, rng.integers(2, 100), rng.integers(0, 80)).tolist()
+        open_, left = [], sum(lengths)  # [capacity, used, last change, items]
+        for step, item in enumerate(sorted(range(len(lengths)), key=lambda i: -lengths[i])):
+            size = lengths[item]
+            fitting = [x for x in open_ if x[0] - x[1] >= size]
+            if fitting:
+                best = min(fitting, key=lambda x: (x[0] - x[1], -x[2]))
+            else:
+                best = [min((c for c in (16, 50, 100) if c >= size), key=lambda c: (10 + c) / min(c, left)), 0, 0, []]
+                open_.append(best)
+            best[1:] = best[1] + size, step, best[3] + [item]
+            left -= size
+        assert best_fit(lengths, (100, 16, 50), lambda c: 10 + c) == [
+            (min(c for c in (16, 50, 100) if c >= used), items) for _, used, _, items in open_]
+
+
 @pytest.mark.parametrize("tokenizer", [None, "default"])
 def test_packed_documents_are_whole(documents, tokenizer):
     texts = pieces(2, 60) + ["long text " * 3000]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerstream.llm import secret_scan
 from ledgerstream.llm.personal_data import KINDS, find_personal_data, mask_personal_data
 from ledgerstream.llm.quality_model import fit_quality_model, quality_score
-from ledgerstream.llm.quality_rules import keep_good_documents, quality_measures
+from ledgerstream.llm.quality_rules import STOP_WORDS, keep_good_documents, quality_measures
 
 # Made-up contact data and credentials, partly malformed.
 ODD_TEXTS = [
@@ -92,6 +92,34 @@ def test_quality_measures(documents):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_verdict_of_the_rule_table(documents):
+    rng = np.random.default_rng(8)
+    vocabulary = ["the", "und", "Of", "road", "hill", "a", "i", "b", "#", "&x", "wow!!", "so...", "дом", "река", "z" * 30]
+    texts = []
+    for _ in range(300):
+        weights = rng.dirichlet(np.full(len(vocabulary), 0.4))
+        parts = [f"{w}{k}" if w in ("road", "hill", "дом") else w for k, w in enumerate(
+            rng.choice(vocabulary, rng.integers(20, 90), p=weights))]
+        texts.append("".join(w + ("\n" if rng.random() < 0.3 else " ") for w in parts))
+
+    def passes(text: str) -> bool:
+        words = text.split()
+        n, letters = len(words), sum(map(len, words))
+        lines = [x for x in text.split("\n") if x.strip()]
+        latin = sum(c.isascii() and c.isalpha() for c in text) >= letters / 2
+        return not (
+            latin and not 2.5 <= letters / n <= 12
+            or sum(text.count(c) for c in "#*$%&|<>") > 0.1 * n
+            or len(re.findall(r"[!?]{2}|\.{3}", text)) > 0.3 * n
+            or latin and n >= 50 and sum(w.lower() in STOP_WORDS for w in words) < 0.02 * n
+            or len(lines) - len(set(lines)) > 0.5 * len(lines))
+
+    verdicts = [(r["kept"], not r["base_failed"] and passes(texts[r["doc_id"]]))
+                for r in quality_measures(documents(texts)).collect()]
+    assert all(kept == plain for kept, plain in verdicts)
+    assert 20 < sum(kept for kept, _ in verdicts) < 280
+
+
 def test_good_documents_stay_whole(documents):
     good = "the house is on a hill and we see it from the road when the sun is out in spring or in the fall"
     docs = documents([good, good + " ### $$$ %%% &&&", None, good])
