@@ -1,65 +1,91 @@
 """Latest action per account, kept up to date by merge.
 
-The status table holds one row per account: its greatest id and the
-action, action id and actor of a row with that id.  A merge takes the
-maximum of ``struct(id, action, actionid, actionby)`` per account over the
-stored rows and the new ones, so merging is order-independent and
-idempotent: re-merging the same input changes nothing, and a stored row is
-replaced only by one with a greater id.  The aggregate combines partially
-before the shuffle, so a hot account adds one row per task.
-
-Each merge writes the new table version to a fresh folder and repoints the
-catalog table at it, so readers see either the old or the new version.
+The status holds one row per account: its greatest id and the action, action id
+and actor of a row with that id.  Merging is idempotent, and does not depend on the order
+of merges: a row gives way only to one with a greater id.
+
+A merge writes the latest action of the accounts it touches, nothing else.  Readers use a
+view that takes the latest of all merges; a filter on accounts reaches the stored
+files.  When the changes outnumber the rows they apply to, they are folded into one row per
+account, so each row is rewritten a few times at most however often merges happen, and
+readers never go through more than twice the rows of the status.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstream.functions import field0_instant, slot_start
 
 STATUS_COLUMNS = ["accountnumber", "last_id", "action", "actionid", "actionby"]
+#: Merges are folded when there are this many, so that small ones do not leave small files for long.
+MOST_MERGES = 50
 
+_LATEST = """
+SELECT accountnumber, latest.last_id, latest.action, latest.actionid, latest.actionby
+FROM (SELECT accountnumber, max(struct(last_id, -merge AS earlier, action, actionid, actionby)) AS latest
+      FROM {changes} GROUP BY accountnumber)"""
 
-def latest_per_account(actions: DataFrame, preferred: Column | None = None) -> DataFrame:
-    """One row per account from rows with ``id`` (or ``last_id``).  Of rows
-    with the greatest id, one for which ``preferred`` is true wins."""
-    id_col = "id" if "id" in actions.columns else "last_id"
-    best = F.max(F.struct(
-        F.col(id_col).alias("last_id"), F.lit(False) if preferred is None else preferred, "action", "actionid", "actionby"))
+
+def latest_per_account(actions: DataFrame) -> DataFrame:
+    """One row per account, with its greatest ``id``."""
+    best = F.max(F.struct(F.col("id").alias("last_id"), "action", "actionid", "actionby"))
     return (
-        actions.where(F.col("accountnumber").isNotNull() & F.col(id_col).isNotNull())
+        actions.where(F.col("accountnumber").isNotNull() & F.col("id").isNotNull())
         .groupBy("accountnumber").agg(best.alias("s"))
         .select("accountnumber", "s.last_id", "s.action", "s.actionid", "s.actionby")
     )
 
 
+def _merges(spark: SparkSession, changes: str) -> list[int]:
+    return sorted(int(row[0].rpartition("=")[2]) for row in spark.sql(f"SHOW PARTITIONS {changes}").collect())
+
+
+def _add(rows: DataFrame, changes: str, folder: str) -> None:
+    """Store rows as the next merge; readers see all of them or none."""
+    spark = rows.sparkSession
+    path = f"{folder.rstrip('/')}/_merge-{uuid.uuid4().hex}"  # readers by path skip such names
+    rows.write.parquet(path)
+    spark.sql(f"ALTER TABLE {changes} ADD PARTITION (merge = {max(_merges(spark, changes), default=0) + 1}) "
+              f"LOCATION '{path}'")
+    spark.catalog.refreshTable(changes)
+
+
 def merge_status(updates: DataFrame, table: str, folder: str) -> None:
-    """Upsert account actions into the status ``table``, creating it on the
-    first merge.  ``folder`` holds the table's versions."""
-    spark = updates.sparkSession
+    """Upsert account actions into the status view ``table``, creating it on the first
+    merge.  The merges are kept in ``folder``, as the table ``<table>_changes``."""
+    spark, changes = updates.sparkSession, f"{table}_changes"
     new = latest_per_account(updates)
-    if spark.catalog.tableExists(table):
-        stored = spark.table(table).select(*STATUS_COLUMNS).withColumn("_stored", F.lit(True))
-        merged = latest_per_account(
-            stored.unionByName(new.withColumn("_stored", F.lit(False))), F.col("_stored"))
-    else:
-        merged = new
-    version = f"{folder.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    merged.write.parquet(version)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{version}'")
+    if not spark.catalog.tableExists(changes):
+        columns = ", ".join(f"{name} {kind}" for name, kind in new.dtypes)
+        spark.sql(f"CREATE TABLE {changes} ({columns}, merge INT) USING parquet PARTITIONED BY (merge) "
+                  f"LOCATION '{folder}'")
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {table} AS {_LATEST.format(changes=changes)}")
+    _add(new, changes, folder)
+    fold_status(spark, table, folder)
+
+
+def fold_status(spark: SparkSession, table: str, folder: str, most: int = MOST_MERGES) -> None:
+    """Replace the merges of a status by one, if there are more than ``most`` or the later
+    ones hold more rows than the first."""
+    changes = f"{table}_changes"
+    merges = _merges(spark, changes)
+    if len(merges) < 2:
+        return
+    rows = spark.table(changes).agg(F.count_if(F.col("merge") == merges[0]).alias("first"), F.count("*").alias("all")).first()
+    if len(merges) > most or rows["all"] > 2 * rows["first"]:
+        _add(spark.table(table), changes, folder)
+        # What was folded only repeats what the new merge says, so it may go at any time.
+        spark.sql(f"ALTER TABLE {changes} DROP IF EXISTS " + ", ".join(f"PARTITION (merge = {m})" for m in merges))
+        spark.catalog.refreshTable(changes)
 
 
 def start_status_merge(actions_stream: DataFrame, table: str, folder: str, checkpoint: str,
                        available_now: bool = False):
-    """Keep the status table current from a stream of typed account rows.
+    """Keep the status current from a stream of typed account rows.
     A replayed micro-batch re-merges rows already merged, which changes
     nothing."""
     def merge_batch(batch: DataFrame, batch_id: int) -> None:

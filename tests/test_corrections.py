@@ -75,6 +75,25 @@ def test_equal_id_keeps_stored_status(spark, scratch):
     assert spark.table("kept_status").first()["action"] == "CLOSE"
 
 
+def test_status_merges_are_folded_when_they_outgrow_the_rest(spark, scratch):
+    rows = lambda ids: spark.createDataFrame(
+        [(f"{i:020}", f"acct{i % 10}", "OPEN", 1, "x") for i in ids], "id string, accountnumber string, action string, actionid int, actionby string")
+    files = lambda: spark.table("folded_status_changes").count()
+    status.merge_status(rows(range(10)), "folded_status", f"{scratch}/folded")
+    for k, stored in ((11, 11), (12, 12), (1, 13)):
+        status.merge_status(rows([k]), "folded_status", f"{scratch}/folded")
+        assert files() == stored  # one account changed, one row written
+    status.merge_status(rows([]), "folded_status", f"{scratch}/folded")
+    expected = [f"{i:020}" for i in (0, 11, 12, *range(3, 10))]
+    latest = lambda: [r["last_id"] for r in spark.table("folded_status").orderBy("accountnumber").collect()]
+    assert latest() == expected
+    status.merge_status(rows(range(20, 30)), "folded_status", f"{scratch}/folded")
+    assert files() == 10 and latest() == [f"{i:020}" for i in range(20, 30)]
+    status.merge_status(rows([31]), "folded_status", f"{scratch}/folded")
+    status.fold_status(spark, "folded_status", f"{scratch}/folded", most=1)
+    assert files() == 10 and latest()[1] == f"{31:020}"
+
+
 def test_null_key_is_replaced(spark, scratch):
     for n in (1, 2):
         upserts.replace_by_key(spark.createDataFrame([(None, n)], "k string, n int"), "null_keys", ["k"],
