@@ -2,9 +2,9 @@
 
 Two names match if they share enough of their trigrams.  Comparing all pairs is avoided by
 prefix filtering: with the trigrams of each name in one order, rarest first, names
-that match must share one of their first few, or two if one more is looked at.  Short
-names are compared if they share two of these, which few others do; long ones, of
-which there are few, if they share one.  Every candidate is then checked exactly.
+that match must share one of their first few.  Names that do are compared where they meet, by
+bits that stand for their trigrams, so pairs that differ too much are never stored or
+shuffled.  The few that are left are checked exactly.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerstream.session import stored
 
-#: Names of up to this many trigrams are compared by pairs of trigrams.
-_SHORT = 64
+#: Trigrams are counted by this many hashes to order them.
+_HASHES = 4096
 
 
 def folded_name(name: Column) -> Column:
@@ -23,30 +23,47 @@ def folded_name(name: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(name), r"[^\p{L}\p{M}\p{Nd}]+", " "))
 
 
-def _trigrams(names: DataFrame) -> DataFrame:
-    """(id, grams): the distinct trigrams of each name, rarest first."""
-    padded = F.concat(F.lit(" "), "name", F.lit(" "))
-    grams = stored(names.select("id", F.explode(F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.char_length("name")), lambda k: F.substring(padded, k, F.lit(3))))).alias("gram")), "trigrams")
-    rarity = stored(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")), "trigram-counts")
-    return grams.join(rarity, "gram").groupBy("id") \
-        .agg(F.sort_array(F.collect_list(F.struct("n", "gram"))).alias("g")).select("id", F.col("g.gram").alias("grams"))
+def _trigrams(name: str) -> Column:
+    """The distinct trigrams of a name with a space at each end."""
+    signs = F.split(F.concat(F.lit(" "), name, F.lit(" ")), "")
+    from_place = lambda k: F.slice(signs, k, F.char_length(name))
+    join = lambda x, y: F.concat(x, y)
+    return F.array_distinct(F.zip_with(F.zip_with(from_place(1), from_place(2), join), from_place(3), join))
+
+
+def _hash(gram: Column) -> Column:
+    return F.pmod(F.xxhash64(gram), F.lit(_HASHES)).cast("int")
+
+
+def _trigram_sets(names: DataFrame) -> DataFrame:
+    """(id, name, size, grams, even, odd): the trigrams of each name, rarest first, their
+    number, and 128 bits of which each trigram sets one."""
+    counts = names.select(F.explode(_trigrams("name")).alias("gram")).groupBy(_hash(F.col("gram")).alias("hash")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    rarity = stored(names.sparkSession.range(_HASHES).select(F.col("id").cast("int").alias("hash")).join(counts, "hash", "left")
+                    .agg(F.sort_array(F.collect_list(F.struct("hash", F.coalesce("n", F.lit(0)).alias("n")))).alias("c"))
+                    .select(F.col("c.n").alias("counts")), "trigram-counts")  # one row
+    ordered = F.sort_array(F.transform(_trigrams("name"), lambda g: F.struct(F.get("counts", _hash(g)).alias("n"), g.alias("gram"))))
+    bits = lambda half: F.aggregate("grams", F.lit(0).cast("long"), lambda found, g: F.when(
+        _hash(g) % 2 == half, found.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), (_hash(g) / 2).cast("int") % 64)))
+        .otherwise(found))
+    return names.crossJoin(F.broadcast(rarity)).select("id", "name", ordered.getField("gram").alias("grams")) \
+        .select("id", "name", F.size("grams").alias("size"), "grams", bits(0).alias("even"), bits(1).alias("odd"))
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b): ids of names that may match, a < b, each pair once."""
-    size = F.size("grams")
-    prefix = size - F.ceil(size * percent / 100).cast("int")  # and one or two more
-    first = lambda n: F.slice("grams", F.lit(1), F.least(size, prefix + n))
-    pairs = F.flatten(F.transform("_p", lambda x, i: F.transform(
-        F.slice("_p", i + 2, F.size("_p")), lambda y: F.concat(x, y))))
-    short = sets.where(size <= _SHORT).select("id", size.alias("size"), first(2).alias("_p")) \
-        .select("id", "size", F.explode(pairs).alias("key"))
-    long = sets.where(size * 100 >= _SHORT * percent).select("id", size.alias("size"), F.explode(first(1)).alias("key"))
-    keys = stored(short.unionByName(long), "name-keys")
-    a, b = keys.alias("a"), keys.alias("b")
-    alike = F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent
-    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & alike) \
+    """(a, b): ids of names that may match, each pair once."""
+    # The smaller of two sets shares more of its trigrams, so fewer of its first ones are looked at.
+    first = lambda share: F.slice("grams", F.lit(1), F.col("size") - F.ceil(F.col("size") * share[0] / share[1]).cast("int") + 1)
+    keys = lambda share: sets.select("id", "size", "even", "odd", F.explode(first(share)).alias("gram")) \
+        .select("id", "size", "even", "odd", F.xxhash64("gram").alias("key"))
+    a, b = keys((2 * percent, 100 + percent)).alias("a"), keys((percent, 100)).alias("b")
+    ordered = (F.col("a.size") < F.col("b.size")) | (F.col("a.size") == F.col("b.size")) & (F.col("a.id") < F.col("b.id"))
+    # A trigram that only one of both has changes one bit at most.
+    differ = F.bit_count(F.col("a.even").bitwiseXOR(F.col("b.even"))) + F.bit_count(F.col("a.odd").bitwiseXOR(F.col("b.odd")))
+    alike = (differ * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)) \
+        & (F.col("a.size") * 100 >= F.col("b.size") * percent)
+    return a.join(b, (F.col("a.key") == F.col("b.key")) & alike & ordered) \
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
@@ -56,12 +73,11 @@ def matching_names(uses: DataFrame, percent: int = 60) -> DataFrame:
     in both.  Accounts count once; null and empty names are left out."""
     uses = stored(uses.select("account", folded_name(F.col("name")).alias("name")).where("name <> ''").distinct(), "name-uses")
     names = stored(uses.select("name").distinct().withColumn("id", F.monotonically_increasing_id()), "names")
-    sets = stored(_trigrams(names), "name-trigrams")
-    side = lambda c: sets.join(names, "id").select(F.col("id").alias(c), F.col("grams").alias(f"grams_{c}"),
-                                                   F.col("name").alias(f"name_{c}"))
+    sets = stored(_trigram_sets(names), "name-trigrams")
+    side = lambda c: sets.select(F.col("id").alias(c), F.col("grams").alias(f"grams_{c}"), F.col("name").alias(f"name_{c}"))
     both = F.size(F.array_intersect("grams_a", "grams_b"))
     matches = stored(
-        _candidates(sets, percent).join(side("a"), "a").join(side("b"), "b")
+        stored(_candidates(sets, percent), "name-candidates").join(side("a"), "a").join(side("b"), "b")
         .withColumn("both", both).withColumn("either", F.size("grams_a") + F.size("grams_b") - F.col("both"))
         .where(F.col("both") * 100 >= F.col("either") * percent)
         .select(F.least("name_a", "name_b").alias("name_a"), F.greatest("name_a", "name_b").alias("name_b"),

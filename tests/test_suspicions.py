@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerstream.operators import erasure, silence
+from ledgerstream.operators import erasure, name_matching, silence
 from ledgerstream.operators.flow_rank import flow_rank
 from ledgerstream.operators.name_matching import matching_names
 from ledgerstream.operators.rings import returning_money
@@ -147,6 +147,27 @@ def test_long_names_are_compared_too(spark):
     assert len(expected) > 6
 
 
+def test_names_that_only_share_syllables_are_not_kept_as_candidates(spark, monkeypatch):
+    rng = random.Random(8)
+    syllables = ["ran", "sha", "ler", "cal", "bex", "tem", "vo", "mir", "dan", "zu", "nes", "qui"]
+    word = lambda: "".join(rng.choices(syllables, k=rng.randint(2, 3)))
+    names = sorted({f"{word()} {word()}" for _ in range(600)})
+    compared = []
+
+    def candidates(sets, percent, find=name_matching._candidates):
+        found = find(sets, percent)
+        compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(name_matching, "_candidates", candidates)
+    grams = [{f" {n} "[k:k + 3] for k in range(len(n))} for n in names]
+    expected = {(names[i], names[j]) for i in range(len(names)) for j in range(i + 1, len(names))
+                if 5 * len(grams[i] & grams[j]) >= 3 * len(grams[i] | grams[j])}
+    found = matching_names(spark.createDataFrame([(n, n) for n in names], "account string, name string"))
+    assert {(r["name_a"], r["name_b"]) for r in found.collect()} == expected
+    assert len(expected) <= compared[0] < 4 * len(expected)
+
+
 def test_uses_meet_across_slots_and_at_the_limit(spark):
     minute = 60_000_000
     rows = [("a", "ip", 29), ("b", "ip", 31), ("c", "ip", 61), ("d", "ip", 200), ("a", "other", 30), ("b", "third", 30)]
