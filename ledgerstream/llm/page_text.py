@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -28,8 +29,8 @@ from ledgerstream.session import stored
 
 _REPEATED = re.compile(r"([^()].{0,23}?|\([^()]*\))\1+", re.S)
 _GROUP = re.compile(r"\(([^()]+)\)")
-#: Beyond this many pairs of signs, parts that differ are not aligned within.
-_LARGEST_ALIGNMENT = 4_000_000
+#: Beyond this many pairs of signs, common parts are found by ranks, which is faster for long pages.
+_FEW_PAIRS = 100_000
 #: From this many pages on, a text that never changes belongs to the host.
 _PAGES_TO_TELL = 3
 _HOSTS_AT_ONCE = 5_000
@@ -64,6 +65,61 @@ def _in_groups(signs: str, origins: list[list[int]], bodies: frozenset[str] = fr
     return signs, origins
 
 
+def _longest_common(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
+    """Start in a, start in b and size of the longest part of both; of several, the first in a, then in b.
+
+    Parts of one size get equal ranks if they are equal.  Ranks of doubled sizes come from
+    pairs of ranks, and the longest size is put together from these.
+    """
+    both = np.concatenate([a, [-1], b, [-2]]).astype(np.int64)
+
+    def common(ranks: np.ndarray, size: int) -> tuple[int, int] | None:
+        in_a, in_b = ranks[:max(0, len(a) - size + 1)], ranks[len(a) + 1:len(a) + 1 + max(0, len(b) - size + 1)]
+        shared = np.isin(in_a, in_b)
+        return (int(shared.argmax()), int((in_b == in_a[shared.argmax()]).argmax())) if shared.any() else None
+
+    def followed(ranks: np.ndarray, by: np.ndarray, size: int) -> np.ndarray:
+        behind = np.zeros(len(ranks), np.int64)
+        behind[:max(0, len(ranks) - size)] = by[size:] + 1
+        return np.unique(ranks * (len(ranks) + 1) + behind, return_inverse=True)[1]
+
+    doubled = [np.unique(both, return_inverse=True)[1]]
+    best = common(doubled[0], 1)
+    if best is None:
+        return 0, 0, 0
+    while True:
+        longer = followed(doubled[-1], doubled[-1], 1 << len(doubled) - 1)
+        found = common(longer, 1 << len(doubled))
+        if found is None:
+            break
+        doubled.append(longer)
+        best = found
+    ranks, size = doubled[-1], 1 << len(doubled) - 1
+    for k in range(len(doubled) - 2, -1, -1):
+        longer = followed(ranks, doubled[k], size)
+        found = common(longer, size + (1 << k))
+        if found is not None:
+            ranks, size, best = longer, size + (1 << k), found
+    return *best, size
+
+
+def _common_parts(a: str, b: str) -> list[tuple[int, int, int]]:
+    """(start in a, start in b, size) of common parts in order: the longest one, then those on either side of it."""
+    codes_a, codes_b = (np.frombuffer(t.encode("utf-32-le", "surrogatepass"), "<u4") for t in (a, b))
+    parts, todo = [], [(0, len(a), 0, len(b))]
+    while todo:
+        a1, a2, b1, b2 = todo.pop()
+        if (a2 - a1) * (b2 - b1) <= _FEW_PAIRS:
+            found = SequenceMatcher(None, a[a1:a2], b[b1:b2], autojunk=False).get_matching_blocks()
+            parts += [(a1 + i, b1 + j, size) for i, j, size in found if size]
+            continue
+        i, j, size = _longest_common(codes_a[a1:a2], codes_b[b1:b2])
+        if size:
+            parts.append((a1 + i, b1 + j, size))
+            todo += [(a1, a1 + i, b1, b1 + j), (a1 + i + size, a2, b1 + j + size, b2)]
+    return sorted(parts)
+
+
 @lru_cache(maxsize=20_000)
 def _align(a: str, b: str) -> tuple[tuple[int, int, int, int], ...]:
     """Parts (start and end in a, in b) that are equal, or stand in one only."""
@@ -74,16 +130,13 @@ def _align(a: str, b: str) -> tuple[tuple[int, int, int, int], ...]:
                min(len(a), len(b)) - start)
     middle_a, middle_b = a[start:len(a) - end], b[start:len(b) - end]
     parts = [(0, start, 0, start)] if start else []
-    if len(middle_a) * len(middle_b) > _LARGEST_ALIGNMENT:
-        steps = [("replace", 0, len(middle_a), 0, len(middle_b))]
-    else:
-        steps = SequenceMatcher(None, middle_a, middle_b, autojunk=False).get_opcodes()
-    for kind, a1, a2, b1, b2 in steps:
-        if kind == "equal":
-            parts.append((start + a1, start + a2, start + b1, start + b2))
-        else:
-            parts += [(start + a1, start + a2, start + b1, start + b1)] if a2 > a1 else []
-            parts += [(start + a2, start + a2, start + b1, start + b2)] if b2 > b1 else []
+    at_a = at_b = start
+    for i, j, size in [*_common_parts(middle_a, middle_b), (len(middle_a), len(middle_b), 0)]:
+        i, j = start + i, start + j
+        parts += [(at_a, i, at_b, at_b)] if i > at_a else []
+        parts += [(i, i, at_b, j)] if j > at_b else []
+        parts += [(i, i + size, j, j + size)] if size else []
+        at_a, at_b = i + size, j + size
     return tuple(parts) + (((len(a) - end, len(a), len(b) - end, len(b)),) if end else ())
 
 

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import random
+from difflib import SequenceMatcher
 
+import pytest
+
+from ledgerstream.llm import page_text
 from ledgerstream.llm.page_blocks import read_page
 from ledgerstream.llm.page_text import Wrapper, extract_text, host_wrappers
 
@@ -71,3 +75,33 @@ def test_wrapper_has_groups_optional_parts_and_slots(spark):
     assert slots[h1][0] == slots[h1][2] == 6  # the same on all pages
     assert slots[h2][0] == 1  # optional
     assert slots[pre][0] == 6 > 2 * slots[pre][2]  # differs
+
+
+@pytest.mark.parametrize("blocks", [40, 3_000])
+def test_links_are_told_from_the_article_on_pages_of_any_length(spark, blocks):
+    rng = random.Random(blocks)
+    menu = rng.choices(["td", "th", "li", "dt", "dd"], k=40)
+
+    def page(n: int) -> tuple[str, str]:
+        some = lambda tags, k: [(rng.choice(tags), f"Text {n} {rng.random()}") for _ in range(k)]
+        top, bottom = some(["p", "h2", "h3", "pre"], blocks), some(["p", "h4", "h5", "pre"], blocks)
+        html = lambda part: "".join(f"<{tag}>{text}</{tag}>" for tag, text in part)
+        # All pages have the same menu.
+        links = "".join(f"<{tag}><a href=/{n}>Elsewhere {n} {k}</a></{tag}>" for k, tag in enumerate(menu))
+        return html(top) + links + html(bottom), "\n".join(text for _, text in top + bottom)
+
+    pages = [page(n) for n in range(3)]
+    rows = [(n, "http://h.example/", html, "", 0, "") for n, (html, _) in enumerate(pages)]
+    found = extract_text(spark.createDataFrame(rows, COLUMNS).coalesce(1)).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {n: text for n, (_, text) in enumerate(pages)}
+
+
+def test_common_parts_do_not_depend_on_how_they_are_found(monkeypatch):
+    rng = random.Random(2)
+    for _ in range(300):
+        signs = "abcdefgh"[:rng.randint(1, 8)]
+        a, b = ("".join(rng.choices(signs, k=rng.randint(0, 60))) for _ in range(2))
+        expected = SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks()
+        monkeypatch.setattr(page_text, "_FEW_PAIRS", rng.choice([0, 30, 300]))
+        pairs = lambda parts: [(i + k, j + k) for i, j, size in parts for k in range(size)]
+        assert pairs(page_text._common_parts(a, b)) == pairs(expected)
