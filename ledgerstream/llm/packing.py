@@ -75,8 +75,8 @@ def pack_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", tok
 
     def sequences(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
         packed = best_fit([len(data) // width for *_, data in parts], capacities)
-        for at in range(0, len(packed), 500):
-            rows = [(capacity, [parts[i] for i in items]) for capacity, items in packed[at:at + 500]]
+        for at in range(0, len(packed), 100):
+            rows = [(capacity, [parts[i] for i in items]) for capacity, items in packed[at:at + 100]]
             yield pa.RecordBatch.from_arrays([
                 pa.array([c for c, _ in rows], pa.int32()),
                 pa.array([sum(len(p[2]) for p in ps) // width for _, ps in rows], pa.int32()),

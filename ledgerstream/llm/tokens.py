@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 import re
@@ -25,6 +26,19 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
+@lru_cache(maxsize=1)
+def _c_library() -> ctypes.CDLL | None:
+    library = ctypes.CDLL(None) if os.name == "posix" else None
+    return library if hasattr(library, "malloc_trim") else None
+
+
+def _give_back_memory() -> None:
+    """Return freed memory to the system, as worker processes outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    if library := _c_library():
+        library.malloc_trim(0)
+
+
 class _Pieces:
     """Ids of known pieces, end to end, and where those of each piece lie."""
 
@@ -57,6 +71,8 @@ class Encoder:
 
     LARGEST = 600_000
     LOT = 8_000_000
+    #: The tokenizer takes over 100 bytes for each token of a text while it encodes it.
+    LEARNT_AT_ONCE = 20_000
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks share the cores already
@@ -92,12 +108,13 @@ class Encoder:
                 sure.append(piece)
             else:
                 self._sure[piece] = -1
-        if sure:
+        for at in range(0, len(sure), self.LEARNT_AT_ONCE):
+            some = sure[at:at + self.LEARNT_AT_ONCE]
             # Line ends are encoded on their own, so they separate the pieces' ids.
-            ids = self._whole("\n".join(sure))
+            ids = self._whole("\n".join(some))
             between = ids == self._line_end
             ends = np.append(np.flatnonzero(between), len(ids))
-            self._sure.update(zip(sure, self._pieces.add(ids[~between], np.diff(ends, prepend=-1) - 1)))
+            self._sure.update(zip(some, self._pieces.add(ids[~between], np.diff(ends, prepend=-1) - 1)))
 
     def _learn_odd(self, pieces: list[str]) -> None:
         ids = [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
@@ -150,6 +167,8 @@ class Encoder:
         if rough:
             pieces = pa.array([_ANY_CUT.split(texts[k]) for k in rough], pa.list_(pa.string()))
             fill(rough, *self._pieces.ids(self._numbers(pieces, alone=True)), pieces.offsets.to_numpy())
+        pieces = None
+        _give_back_memory()
         return found
 
     def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:

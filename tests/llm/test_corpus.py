@@ -216,6 +216,16 @@ def test_encoder_equals_whole_texts(monkeypatch):
     assert encoder.encode_all([]) == []
 
 
+def test_pieces_are_learnt_in_short_texts(monkeypatch):
+    """The tokenizer takes much memory for a long text."""
+    encoder, whole, asked = Encoder(tokenizer_path()), whole_encoder(tokenizer_path()), []
+    text = " ".join(f"word{chr(97 + k % 26)}{chr(97 + k // 26 % 26)}{chr(97 + k // 676)}" for k in range(3000))
+    monkeypatch.setattr(Encoder, "LEARNT_AT_ONCE", 100, raising=False)
+    monkeypatch.setattr(encoder, "_whole", lambda t, encode=encoder._whole: asked.append(t) or encode(t))
+    assert encoder.encode(text) == whole(text)
+    assert len(asked) >= 30 and max(t.count("\n") for t in asked) < 100
+
+
 def test_token_files_round_trip(spark, documents, scratch):
     texts = [None, "", "hello there", "x " * 3000] + [t for t in pieces(1, 40)]
     write_token_files(documents(texts), scratch + "/tokens", length=64)
