@@ -5,9 +5,10 @@ from __future__ import annotations
 import ctypes
 import json
 import os
-import re
+import unicodedata
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,9 @@ import pyarrow.compute as pc
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SIGNS = (" ", "\n", ",", ".")
-_JOINED_SIGNS = ("..", ",,", ".,", ",.")
-#: Behind a letter or digit before anything else, and before a space.
-_ANY_CUT = re.compile(r"(?<=[^\W_])(?=[\W_])|(?<=\S)(?= )")
+#: Kinds of characters: unclear ones, letters and digits, signs, apostrophes, spaces,
+#: other ASCII white space, and further ones that are no white space.
+_UNCLEAR, _WORD, _SIGN, _APOSTROPHE, _SPACE, _BREAK, _FURTHER = range(7)
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -39,6 +39,54 @@ def _give_back_memory() -> None:
         library.malloc_trim(0)
 
 
+@lru_cache(maxsize=1)
+def _kinds_of_characters() -> np.ndarray:
+    """The kind of each character below U+10000.  Those that are not the same in
+    all versions of Unicode are unclear, as tokenizers may use any."""
+    kinds = np.full(1 << 16, _UNCLEAR, np.uint8)
+    names = {"L": _WORD, "N": _WORD, "M": _SIGN, "P": _SIGN, "S": _SIGN}
+    for code in range(1 << 16):
+        kind = unicodedata.category(chr(code))[0]
+        if kind == unicodedata.ucd_3_2_0.category(chr(code))[0]:
+            kinds[code] = names.get(kind, _UNCLEAR)
+    kinds[[ord(c) for c in "' \n\t\r"]] = _APOSTROPHE, _SPACE, _BREAK, _BREAK, _BREAK
+    return kinds
+
+
+def _cutting_rules() -> np.ndarray:
+    """For two neighbours of kinds a and b, at 8 * a + b: 1 if texts are cut between
+    them, 2 if before the first, 3 if at both places."""
+    rules, solid = np.zeros((8, 8), np.uint8), [_WORD, _SIGN, _APOSTROPHE, _FURTHER]
+    rules[np.ix_(solid, [_SPACE, _BREAK])] = 1
+    rules[_WORD, [_SIGN, _APOSTROPHE]] = rules[_SIGN, _WORD] = 1  # but "'s" may be one token
+    rules[_SPACE, solid], rules[_BREAK, solid] = 2, 3  # one space goes with the word behind it
+    return rules.ravel()
+
+
+_RULES = _cutting_rules()
+
+
+def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where the pieces of UTF-8 texts start, which lie end to end between ``bounds``."""
+    table = _kinds_of_characters()
+    kinds = np.append(table[:128], np.full(128, _FURTHER, np.uint8))[data]
+    for lead, size in ((0xC0, 2), (0xE0, 3)):
+        at = np.flatnonzero((data >= lead) & (data < lead + (0x40 >> size - 1)))
+        code = data[at].astype(np.int32) - lead
+        for k in range(1, size):
+            code = code << 6 | data[at + k] & 63
+        for k in range(size):
+            kinds[at + k] = table[code]
+    pairs = kinds << 3
+    pairs[:-1] |= kinds[1:]
+    pairs[bounds[1:] - 1] &= 0x38  # the next text does not matter
+    rules = _RULES[pairs]
+    cut = rules > 1
+    cut[1:] |= (rules[:-1] & 1).view(bool)
+    cut[bounds[bounds < len(data)]] = True
+    return np.flatnonzero(cut)
+
+
 class _Pieces:
     """Ids of known pieces, end to end, and where those of each piece lie."""
 
@@ -63,10 +111,10 @@ class _Pieces:
 class Encoder:
     """Token ids of texts, equal to encoding each text whole.
 
-    Byte-level tokenizers never join a character to a space behind it, nor a
-    letter to punctuation, so their texts are cut there and each distinct
-    piece is encoded once.  Texts with special tokens or zero characters, and all
-    texts of other tokenizers, are encoded whole.
+    Byte-level tokenizers never join letters to signs, nor any character to white space
+    behind it, so their texts are cut there and each distinct piece is encoded once.
+    Texts with special tokens or zero characters, and all texts of other tokenizers,
+    are encoded whole.
     """
 
     LARGEST = 600_000
@@ -92,82 +140,57 @@ class Encoder:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _forget(self) -> None:
-        line_end = self._whole("\n")
-        self._pieces = _Pieces()
-        self._sure = {"\n": self._pieces.add(line_end, np.array([len(line_end)]))[0]}
-        self._odd: dict[str, int] = {}
+        self._pieces, self._known = _Pieces(), {}
 
     def _learn(self, pieces: list[str]) -> None:
-        """Add pieces to the known ones.  Number -1 stands for a piece that might
-        be encoded together with its neighbours: one that is neither a single
-        sign nor bounded by letters or digits."""
-        sure = []
+        """Add pieces to the known ones."""
+        solid, others = [], []
         for piece in pieces:
-            if piece in _SIGNS[2:] or "\n" not in piece and piece[-1:].isalnum() and (
-                    piece[0] == " " or piece[0].isalnum()):
-                sure.append(piece)
-            else:
-                self._sure[piece] = -1
-        for at in range(0, len(sure), self.LEARNT_AT_ONCE):
-            some = sure[at:at + self.LEARNT_AT_ONCE]
+            body = piece[1:] if piece[0] == " " else piece
+            together = body.isalnum() or body and body.isascii() and body.isprintable() and " " not in body
+            (solid if together else others).append(piece)
+        for at in range(0, len(solid), self.LEARNT_AT_ONCE):
+            some = solid[at:at + self.LEARNT_AT_ONCE]
             # Line ends are encoded on their own, so they separate the pieces' ids.
             ids = self._whole("\n".join(some))
             between = ids == self._line_end
             ends = np.append(np.flatnonzero(between), len(ids))
-            self._sure.update(zip(some, self._pieces.add(ids[~between], np.diff(ends, prepend=-1) - 1)))
-
-    def _learn_odd(self, pieces: list[str]) -> None:
-        ids = [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        self._odd.update(zip(pieces, self._pieces.add(np.concatenate(ids), np.array([len(i) for i in ids]))))
-
-    def _numbers(self, pieces: pa.ListArray, alone: bool) -> np.ndarray:
-        """The numbers of all pieces.  With ``alone`` every piece has one."""
-        coded = pieces.flatten().dictionary_encode()
+            self._known.update(zip(some, self._pieces.add(ids[~between], np.diff(ends, prepend=-1) - 1)))
+        if others:
+            ids = [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+            self._known.update(zip(others, self._pieces.add(np.concatenate(ids), np.array([len(i) for i in ids]))))
+
+    def _numbers(self, pieces: pa.StringArray) -> np.ndarray:
+        """The numbers of all pieces."""
+        coded = pieces.dictionary_encode()
         # One join and split is far faster than taking strings out one by one.
         together = pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary)
         distinct = pc.binary_join(together, "\0")[0].as_py().split("\0")
-        if new := [p for p in distinct if p not in self._sure]:
-            self._learn(new)
-        numbers = np.fromiter(map(self._sure.__getitem__, distinct), np.int64, len(distinct))
-        if alone and (numbers < 0).any():
-            odd = np.flatnonzero(numbers < 0)
-            if new := [distinct[k] for k in odd if distinct[k] not in self._odd]:
-                self._learn_odd(new)
-            numbers[odd] = [self._odd[distinct[k]] for k in odd]
+        numbers = np.fromiter(map(self._known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            pieces = [distinct[k] for k in new.tolist()]
+            self._learn(pieces)
+            numbers[new] = [self._known[piece] for piece in pieces]
         return numbers[coded.indices.to_numpy()]
 
     def _lot(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self._sure) + len(self._odd) > self.LARGEST:
+        if len(self._known) > self.LARGEST:
             self._forget()
-        found: list = [None] * len(texts)
-        plain, rough = [], []
-        for k, text in enumerate(texts):
-            if not self._by_piece or any(s in text for s in self._special):
-                found[k] = self._whole(text)
-            else:
-                (rough if any(s in text for s in _JOINED_SIGNS) else plain).append(k)
-
-        def fill(rows: list[int], ids: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> None:
-            at = np.append(0, ends)[bounds]
-            for k, start, end in zip(rows, at[:-1].tolist(), at[1:].tolist()):
-                found[k] = ids[start:end]
-
-        if plain:
-            cuts = []
-            for k in plain:
-                cut = texts[k]
-                for sign in _SIGNS:
-                    cut = cut.replace(sign, "\0" + sign)
-                cuts.append(cut.replace("\n", "\n\0"))
-            pieces = pc.split_pattern(pa.array(cuts, pa.string()), "\0")
-            numbers, bounds = self._numbers(pieces, alone=False), pieces.offsets.to_numpy()
-            joined = np.logical_or.reduceat(numbers < 0, bounds[:-1])
-            rough += [k for k, j in zip(plain, joined) if j]
-            fill(plain, *self._pieces.ids(np.maximum(numbers, 0)), bounds)
-        if rough:
-            pieces = pa.array([_ANY_CUT.split(texts[k]) for k in rough], pa.list_(pa.string()))
-            fill(rough, *self._pieces.ids(self._numbers(pieces, alone=True)), pieces.offsets.to_numpy())
-        pieces = None
+        whole = {k: self._whole(text) for k, text in enumerate(texts)
+                 if not self._by_piece or any(s in text for s in self._special)}
+        joined = pa.array(["" if k in whole else text for k, text in enumerate(texts)] if whole else texts, pa.string())
+        found = [np.zeros(0, "<u4")] * len(texts)
+        _, bounds, data = joined.buffers()
+        bounds = np.frombuffer(bounds, np.int32)[:len(texts) + 1] if texts else np.zeros(1, np.int32)
+        if bounds[-1]:
+            cuts = _cuts(np.frombuffer(data, np.uint8)[:bounds[-1]], bounds)
+            starts = pa.py_buffer(np.append(cuts, bounds[-1]).astype(np.int32))
+            ids, ends = self._pieces.ids(self._numbers(pa.StringArray.from_buffers(len(cuts), starts, data)))
+            at = np.append(0, ends)[np.searchsorted(cuts, bounds)].tolist()
+            found = [ids[start:end] for start, end in zip(at, at[1:])]
+        for k, ids in whole.items():
+            found[k] = ids
         _give_back_memory()
         return found
 

@@ -216,6 +216,25 @@ def test_encoder_equals_whole_texts(monkeypatch):
     assert encoder.encode_all([]) == []
 
 
+def test_encoder_on_signs_of_many_scripts():
+    encoder, whole, rng = Encoder(tokenizer_path()), whole_encoder(tokenizer_path()), random.Random(2)
+    signs = [*"aB1 \n\t\r'#.-_\x0b\x1c\x85\xa0É×²…»’中。１한еπ", "'s", "\n\n", "\r\n", "e\u0301", "\u200b", "\u180e",
+             "\u2003", "\u2028", "\u0378", "\U0001f600", "\U00010400"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(20_000)]
+    for text, ids in zip(texts, encoder.encode_all(texts), strict=True):
+        assert ids.tobytes() == whole(text), repr(text)
+
+
+def test_words_are_learnt_apart_from_signs(monkeypatch):
+    """Else a word would be encoded anew with every sign that follows it."""
+    encoder, learnt = Encoder(tokenizer_path()), []
+    monkeypatch.setattr(encoder, "_learn", lambda pieces, learn=encoder._learn: learnt.extend(pieces) or learn(pieces))
+    words, signs = ["one", "deux", "drei", "été", "cinco"], ["###", "...", ",", ",,", "!", "$$", ".\n", "\n"]
+    text = "".join(f" {word}{sign}" for word in words for sign in signs)
+    assert encoder.encode(text) == whole_encoder(tokenizer_path())(text)
+    assert len(learnt) == len(set(learnt)) <= len(words) + len(signs)
+
+
 def test_pieces_are_learnt_in_short_texts(monkeypatch):
     """The tokenizer takes much memory for a long text."""
     encoder, whole, asked = Encoder(tokenizer_path()), whole_encoder(tokenizer_path()), []
