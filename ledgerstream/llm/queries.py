@@ -69,8 +69,9 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 400 bytes that occur
-    more than once in the corpus."""
-    return repeated_passages(_read(spark, data_dir, "documents"))
+    more than once in the corpus, and how many of its words lie in repeated
+    passages of 50 words."""
+    return repeated_passages(_read(spark, data_dir, "documents"), words=50)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

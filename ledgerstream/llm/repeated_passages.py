@@ -18,6 +18,8 @@ the same offset.  These anchors bring possible copies together:
    Spark combines before shuffling.
 
 Exact copies of a whole text are known from their digest and indexed once.
+
+Short passages are found by the same search over words: each word is one symbol, its hash.
 """
 
 from __future__ import annotations
@@ -29,8 +31,10 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from ledgerstream.session import stored
 
@@ -41,6 +45,7 @@ CROWDED = 100_000
 _BLOCK = 1 << 21
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+_WORD = 8  # bytes of a word's hash
 
 
 def _gram(length: int) -> int:
@@ -72,33 +77,46 @@ def _sliding(x: np.ndarray, width: int, best: np.ufunc, worst: int) -> np.ndarra
     return best(behind[:n], ahead[width - 1:width - 1 + n])
 
 
+def _word_hashes(data: bytes) -> bytes:
+    """The hashes of all words of a text, one behind the other."""
+    return b"".join(map(xxhash.xxh64_digest, data.split()))
+
+
+def _symbols(data: bytes, width: int) -> np.ndarray:
+    return np.frombuffer(data, np.uint8 if width == 1 else np.uint64)
+
+
 class _Hashes:
-    """Hashes of any substring of a block of bytes."""
+    """Hashes of any substring of a block of symbols, each of ``width`` bytes."""
 
-    def __init__(self, data: bytes):
-        codes = _CODES[np.frombuffer(data, np.uint8)]
+    def __init__(self, data: bytes, width: int = 1):
+        codes = _symbols(data, width)
+        if width == 1:
+            codes = _CODES[codes]
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * _UP[:len(codes)], dtype=np.uint64)])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return _mixed((self._sums[end] - self._sums[start]) * _DOWN[start])
 
 
-def anchors(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+def anchors(data: bytes, length: int, width: int = 1) -> Iterator[tuple[np.ndarray, ...]]:
     """Anchors of a text in blocks: position, start and end of the
-    surroundings, hash of the anchor, hash of the surroundings."""
+    surroundings, hash of the anchor, hash of the surroundings.  All are
+    counted in symbols of ``width`` bytes."""
     gram = _gram(length)
     reach = length - gram
-    for first in range(0, len(data) - gram + 1 if len(data) >= length else 0, _BLOCK):
+    size = len(data) // width
+    for first in range(0, size - gram + 1 if size >= length else 0, _BLOCK):
         low = max(0, first - 2 * length)
-        part = data[low:first + _BLOCK + 2 * length]
-        hashes = _Hashes(part)
-        starts = np.arange(len(part) - gram + 1)
+        part = data[low * width:(first + _BLOCK + 2 * length) * width]
+        hashes, held = _Hashes(part, width), len(part) // width
+        starts = np.arange(held - gram + 1)
         grams = hashes.of(starts, starts + gram)
         smallest = _sliding(grams, reach + 1, np.minimum, (1 << 64) - 1)
         padded = np.concatenate([np.zeros(reach, np.uint64), smallest, np.zeros(reach, np.uint64)])
         at = np.flatnonzero(_sliding(padded, reach + 1, np.maximum, 0) == grams)
         at = at[(at + low >= first) & (at + low < first + _BLOCK)]
-        start, end = np.maximum(at - reach, 0), np.minimum(at + length, len(part))
+        start, end = np.maximum(at - reach, 0), np.minimum(at + length, held)
         around = hashes.of(start, end) ^ _mixed((at - start).astype(np.uint64))
         yield at + low, start + low, end + low, grams[at], around
 
@@ -128,7 +146,8 @@ def run_ends(rows: np.ndarray, inside: np.ndarray, groups: np.ndarray, length: i
     """
     n, width = rows.shape
     latest = width - length  # a match starts here or before
-    own, step = 256 + np.arange(n), 256 + n  # outside the text nothing matches
+    above = int(rows.max(initial=0)) + 1
+    own, step = above + np.arange(n), above + n  # outside the text nothing matches
     order, since = np.arange(n), np.zeros(n, np.int64)  # of the current column only
     samples = [np.empty((4, 0), np.int32)]
     for column in range(width):
@@ -183,14 +202,15 @@ def _digest(text: Column) -> Column:
     return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
 
 
-def _anchor_rows(texts: DataFrame, length: int) -> DataFrame:
+def _anchor_rows(texts: DataFrame, length: int, width: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["digest", "at", "start", "end", "anchor", "around"]
         for batch in batches:
             digests, found = batch.column(0), []
             held = 0
             for row, value in enumerate(batch.column(1)):
-                for part in anchors(value.as_buffer().to_pybytes(), length):
+                body = value.as_buffer().to_pybytes()
+                for part in anchors(_word_hashes(body) if width == _WORD else body, length, width):
                     found.append((np.full(len(part[0]), row), *part))
                     held += len(part[0])
                 if held > 100_000 or row + 1 == len(digests) and held:
@@ -203,7 +223,7 @@ def _anchor_rows(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(scan, "digest binary, at long, start long, end long, anchor long, around long")
 
 
-def _matched(surroundings: DataFrame, length: int, lot: int = 6000) -> DataFrame:
+def _matched(surroundings: DataFrame, length: int, width: int, lot: int = 6000) -> DataFrame:
     """(digest, start, end) repeated among surroundings of the same anchor."""
     reach = length - _gram(length)
     schema = pa.schema([("digest", pa.binary()), ("start", pa.int64()), ("end", pa.int64())])
@@ -217,10 +237,12 @@ def _matched(surroundings: DataFrame, length: int, lot: int = 6000) -> DataFrame
         chosen = np.flatnonzero(first)  # equal surroundings are equal rows
         groups = np.cumsum(np.concatenate([[0], key[chosen][1:] != key[chosen][:-1]]))
         shift = (reach - (at - rows["start"].to_numpy()))[chosen]
-        inside = np.column_stack([shift, shift + [len(data[row]) for row in chosen]])
-        symbols = np.zeros((len(chosen), reach + length), np.uint8)
+        inside = np.column_stack([shift, shift + [len(data[row]) // width for row in chosen]])
+        symbols = np.zeros((len(chosen), reach + length), np.uint8 if width == 1 else np.uint64)
         for row, (start, end), source in zip(symbols, inside, chosen):
-            row[start:end] = np.frombuffer(data[source], np.uint8)
+            row[start:end] = _symbols(data[source], width)
+        if width > 1:  # number the different words
+            symbols = pd.factorize(symbols.ravel())[0].reshape(symbols.shape)
         # All matches of a row cover its anchor, so together they cover one span.
         out = [(rows["digest"][int(row)].as_py(), int(at[row]) - reach + int(a) - length + 1, int(at[row]) - reach + int(b) + 1)
                for row, (a, b) in zip(chosen, repeated_ends(symbols, inside, groups, length)) if a >= 0]
@@ -246,7 +268,7 @@ def _matched(surroundings: DataFrame, length: int, lot: int = 6000) -> DataFrame
             .mapInArrow(match, "digest binary, start long, end long"))
 
 
-def _parted(surroundings: DataFrame, length: int) -> DataFrame:
+def _parted(surroundings: DataFrame, length: int, width: int) -> DataFrame:
     """Surroundings whose anchor also tells the bytes on one side, with their number ``n``.
 
     A string of ``length`` bytes around an anchor reaches at least half of the rest to one
@@ -259,26 +281,26 @@ def _parted(surroundings: DataFrame, length: int) -> DataFrame:
     behind = before + gram
 
     def part(side: str, there: Column, first: Column) -> Column:
-        return F.when(there, F.xxhash64("anchor", F.lit(side), F.substring("data", first + 1, F.lit(beside))))
+        return F.when(there, F.xxhash64("anchor", F.lit(side), F.substring("data", first * width + 1, F.lit(beside * width))))
 
     keyed = surroundings.withColumn("part", F.explode(F.array(
         part("before", before >= beside, before - beside),
-        part("behind", F.length("data") >= behind + beside, behind)))).where("part is not null")
+        part("behind", F.length("data") >= (behind + beside) * width, behind)))).where("part is not null")
     sizes = keyed.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     return keyed.drop("anchor", "n").join(sizes, "part").withColumnRenamed("part", "anchor")
 
 
-def _counted(surroundings: DataFrame, length: int) -> DataFrame:
+def _counted(surroundings: DataFrame, length: int, width: int) -> DataFrame:
     """The same as ``_matched`` for anchors of any number of surroundings."""
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for digest, place, start, data in zip(*(c.to_pylist() for c in batch.columns)):
-                at = np.arange(len(data) - length + 1)
+                at = np.arange(len(data) // width - length + 1)
                 if len(at):
                     yield pa.RecordBatch.from_arrays([
                         pa.array([digest] * len(at), pa.binary()), pa.array(np.full(len(at), place)),
-                        pa.array(at + start), pa.array(_Hashes(data).of(at, at + length).view(np.int64))],
+                        pa.array(at + start), pa.array(_Hashes(data, width).of(at, at + length).view(np.int64))],
                         names=["digest", "at", "start", "string"])
 
     rows = stored(surroundings.select("digest", "at", "start", "data").mapInArrow(
@@ -290,29 +312,20 @@ def _counted(surroundings: DataFrame, length: int) -> DataFrame:
         F.min("start").alias("start"), (F.max("start") + length).alias("end")).select("digest", "start", "end")
 
 
-def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 400,
-                      frequent: int = FREQUENT, crowded: int = CROWDED) -> DataFrame:
-    """(key, n_bytes, n_removed, n_spans, kept_sha256) of every row.
+@F.pandas_udf(BinaryType())
+def _hashed_words(data: pd.Series) -> pd.Series:
+    return data.map(_word_hashes)
 
-    A byte of the UTF-8 text is removed if a string of ``length`` bytes covers it
-    that also starts elsewhere in the corpus, in the same text or another.  Spans
-    are maximal runs of removed bytes.  Null texts count as empty; repeated rows
-    are copies of each other.
-    """
-    body = F.encode(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")), "UTF-8")
-    texts = docs.select(F.col(f"`{key}`").alias("doc"), body.alias("data")).withColumn("digest", _digest(F.col("data")))
-    listed = stored(texts.select("doc", "digest", F.length("data").cast("long").alias("n_bytes"),
-                                 F.sha2("data", 256).alias("sha")), "passage-texts")
-    distinct = stored(listed.groupBy("digest").agg(
-        F.min("doc").alias("first"), (F.count(F.lit(1)) > 1).alias("copied"),
-        F.first("n_bytes").alias("n_bytes")), "passage-digests")
 
-    found = stored(_anchor_rows(texts.where(F.length("data") >= length).select("digest", "data"), length), "anchors")
-    place = F.struct("digest", "at")
-    kinds = found.groupBy("anchor", "around").agg(
-        F.min(place).alias("place"), (F.min(place) != F.max(place)).alias("several"),
-        F.min(F.struct("digest", "at", "start", "end")).alias("one"))
-    kinds = stored(kinds, "anchor-surroundings")
+def _repeated(texts: DataFrame, distinct: DataFrame, length: int, width: int, frequent: int,
+              crowded: int) -> tuple[DataFrame, DataFrame]:
+    """Surroundings of all anchors, and what is repeated in texts that differ, both as
+    (digest, start, end) in symbols of ``width`` bytes."""
+    found = stored(_anchor_rows(texts.where(F.length("data") >= length).select("digest", "data"), length, width), "anchors")
+    kinds = stored(found.groupBy("anchor", "around").agg(
+        F.min(F.struct("digest", "at", "start", "end")).alias("one"), F.max(F.struct("digest", "at")).alias("last"))
+        .select("anchor", "around", "one", (F.struct("one.digest", "one.at") != F.col("last")).alias("several")),
+        "anchor-surroundings")
     shared = stored(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.bool_and("several").alias("known"))
                     .where("n > 1 and not known").select("anchor", "n"), "shared-anchors")
 
@@ -322,20 +335,60 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
                     "wanted-surroundings")
     cut = texts.alias("t").join(wanted.alias("w"), (F.col("t.digest") == F.col("w.digest"))
                                 & F.col("t.doc").eqNullSafe(F.col("w.first"))).select(
-        F.col("t.digest").alias("digest"), "data", F.explode("places").alias("p"))
-    surroundings = stored(cut.select("digest", "p.*", F.expr(
-        "substring(data, cast(p.start as int) + 1, cast(p.end - p.start as int))").alias("data")), "surroundings")
+        F.col("t.digest").alias("digest"), (_hashed_words("data") if width == _WORD else F.col("data")).alias("data"),
+        "places").select("digest", "data", F.explode("places").alias("p"))
+    surroundings = stored(cut.select("digest", "p.*", F.substring(
+        "data", (F.col("p.start") * width + 1).cast("int"), ((F.col("p.end") - F.col("p.start")) * width).cast("int"))
+        .alias("data")), "surroundings")
 
     everywhere = kinds.where("several").select("anchor", "around")
     covered = found.join(everywhere, ["anchor", "around"]).select("digest", "start", "end")
-    covered = covered.unionByName(_matched(surroundings.where(F.col("n") <= frequent), length))
+    covered = covered.unionByName(_matched(surroundings.where(F.col("n") <= frequent), length, width))
     many = surroundings.where(F.col("n") > frequent)
     if not many.isEmpty():
-        parts = stored(_parted(many, length), "parted-surroundings")
-        covered = covered.unionByName(_matched(parts.where(F.col("n") <= crowded), length))
+        parts = stored(_parted(many, length, width), "parted-surroundings")
+        covered = covered.unionByName(_matched(parts.where(F.col("n") <= crowded), length, width))
         rest = parts.where(F.col("n") > crowded)
         if not rest.isEmpty():
-            covered = covered.unionByName(_counted(rest, length))
+            covered = covered.unionByName(_counted(rest, length, width))
+    return found.select("digest", "start", "end"), covered
+
+
+def _repeated_words(texts: DataFrame, distinct: DataFrame, length: int, frequent: int, crowded: int) -> DataFrame:
+    """(digest, n_repeated_words) of texts with a run of ``length`` words that also starts elsewhere."""
+    found, covered = _repeated(texts, distinct, length, _WORD, frequent, crowded)
+    copies = found.join(distinct.where("copied").select("digest"), "digest")  # all their words are repeated
+    spans = covered.unionByName(copies).groupBy("digest").agg(
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    nothing = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("at"))
+    return stored(spans.select("digest", F.aggregate("spans", nothing, lambda sum_, span: F.struct(
+        (sum_["n"] + F.greatest(F.lit(0), span["end"] - F.greatest(span["start"], sum_["at"]))).alias("n"),
+        F.greatest(sum_["at"], span["end"]).alias("at")), lambda sum_: sum_["n"]).alias("n_repeated_words")),
+        "repeated-words")
+
+
+def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 400,
+                      frequent: int = FREQUENT, crowded: int = CROWDED, words: int | None = None) -> DataFrame:
+    """(key, n_bytes, n_removed, n_spans, kept_sha256) of every row.
+
+    A byte of the UTF-8 text is removed if a string of ``length`` bytes covers it
+    that also starts elsewhere in the corpus, in the same text or another.  Spans
+    are maximal runs of removed bytes.  Null texts count as empty; repeated rows
+    are copies of each other.
+
+    ``words`` adds ``n_repeated_words``: how many words of the text, parted by ASCII
+    white space, lie in a run of that many words that also starts elsewhere.  It shows
+    passages too short for ``length``, and those set in other white space.
+    """
+    body = F.encode(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")), "UTF-8")
+    texts = docs.select(F.col(f"`{key}`").alias("doc"), body.alias("data")).withColumn("digest", _digest(F.col("data")))
+    listed = stored(texts.select("doc", "digest", F.length("data").cast("long").alias("n_bytes"),
+                                 F.sha2("data", 256).alias("sha")), "passage-texts")
+    distinct = stored(listed.groupBy("digest").agg(
+        F.min("doc").alias("first"), (F.count(F.lit(1)) > 1).alias("copied"),
+        F.first("n_bytes").alias("n_bytes")), "passage-digests")
+
+    covered = _repeated(texts, distinct, length, 1, frequent, crowded)[1]
 
     # Copies are removed whole, whatever else was found in them.
     single = distinct.where("not copied").select("digest")
@@ -362,6 +415,10 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
     results = stored(distinct.where(F.col("copied") & (F.col("n_bytes") >= length)).select(
         "digest", F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"),
         F.lit(hashlib.sha256().hexdigest()).alias("kept")).unionByName(partly), "passage-results")
-    return listed.join(results, "digest", "left").select(
+    rows, counted = listed.join(results, "digest", "left"), []
+    if words is not None:
+        rows = rows.join(_repeated_words(texts, distinct, words, frequent, crowded), "digest", "left")
+        counted = [F.coalesce("n_repeated_words", F.lit(0)).alias("n_repeated_words")]
+    return rows.select(
         F.col("doc").alias(key), "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept", "sha").alias("kept_sha256"))
+        F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept", "sha").alias("kept_sha256"), *counted)

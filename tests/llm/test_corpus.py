@@ -25,7 +25,7 @@ from ledgerstream.llm.near_duplicates import covering_masks, drop_near_duplicate
 from ledgerstream.llm.nearest_vectors import largest_inner_products
 from ledgerstream.llm.packing import CAPACITIES, best_fit, pack_documents
 from ledgerstream.llm.quality_model import features, fit, fit_quality_model, quality_score
-from ledgerstream.llm.queries import packed_sequences
+from ledgerstream.llm.queries import packed_sequences, repeated_passage_report
 from ledgerstream.llm.repeated_passages import repeated_passages
 from ledgerstream.llm.token_files import SequenceReader, read_token_files, write_token_files
 from ledgerstream.llm.tokens import Encoder, tokenizer_path
@@ -64,6 +64,26 @@ def test_repeated_passages(documents, length, frequent, crowded):
                                   hashlib.sha256(kept).hexdigest())
 
 
+@pytest.mark.parametrize("frequent, crowded", [(2000, 20_000), (2, 20_000), (2, 3)])
+def test_words_in_repeated_passages(documents, frequent, crowded):
+    texts = [t and t.replace("a", " ") for t in pieces(6, 100)] + ["b  c\n" * 9, "b c " * 9]
+    split = [(t or "").split() for t in texts]
+    seen = Counter(tuple(w[k:k + 9]) for w in split for k in range(len(w) - 8))
+    expected = {doc: len({at for k in range(len(w) - 8) if seen[tuple(w[k:k + 9])] > 1 for at in range(k, k + 9)})
+                for doc, w in enumerate(split)}
+    rows = repeated_passages(documents(texts), frequent=frequent, crowded=crowded, words=9).collect()
+    assert {row["doc_id"]: row["n_repeated_words"] for row in rows} == expected
+    assert len(rows) == len(texts) and 0 < sum(n > 0 for n in expected.values()) < len(texts)
+
+
+def test_short_repeated_passage_is_reported(spark, scratch):
+    passage = " ".join(f"w{k}" for k in range(60))  # under 400 bytes
+    texts = [f"one {passage} two", f"three {passage}", " ".join(f"v{k}" for k in range(90))]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = repeated_passage_report(spark, scratch).orderBy("doc_id").collect()
+    assert [(row["n_removed"], row["n_repeated_words"]) for row in rows] == [(0, 60), (0, 60), (0, 0)]
+
+
 def test_index_of_near_copies_grows_with_their_differences():
     rng = np.random.default_rng(3)
     rows = np.tile(rng.integers(0, 9, 90).astype(np.uint8), (300, 1))
