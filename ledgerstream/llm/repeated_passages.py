@@ -4,8 +4,9 @@ Every string of ``length`` bytes that starts in two places is found, wherever th
 places are.  Equal strings have the same smallest hash of their short substrings, at
 the same offset.  These anchors bring possible copies together:
 
-1. One scan hashes the anchors of every text with their surroundings.  Where equal
-   surroundings occur twice, all strings around the anchor are repeated.
+1. One scan hashes the anchors of every text with their surroundings.  Most anchors occur
+   once and are left behind there.  Where equal surroundings occur twice, all strings
+   around the anchor are repeated.
 2. Surroundings that differ but share an anchor are laid under each other and
    indexed by a run-length compressed positional Burrows-Wheeler transform (Cozzi et
    al., "mu-PBWT: a lightweight r-indexing of the PBWT", Bioinformatics 2023): column
@@ -42,6 +43,8 @@ from ledgerstream.session import stored
 FREQUENT = 2_000
 #: A task lays at most this many surroundings under each other, some 70 MB of text.
 CROWDED = 100_000
+#: Keys of more rows than this are broadcast in joins: they are few, and their rows stay spread over all tasks.
+COMMON = 10_000
 _BLOCK = 1 << 21
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -98,6 +101,11 @@ class _Hashes:
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return _mixed((self._sums[end] - self._sums[start]) * _DOWN[start])
 
+    def every(self, size: int) -> np.ndarray:
+        """Hashes of all substrings of ``size`` symbols, by their start."""
+        sums = self._sums[size:] - self._sums[:-size]
+        return _mixed(sums * _DOWN[:len(sums)])
+
 
 def anchors(data: bytes, length: int, width: int = 1) -> Iterator[tuple[np.ndarray, ...]]:
     """Anchors of a text in blocks: position, start and end of the
@@ -110,8 +118,7 @@ def anchors(data: bytes, length: int, width: int = 1) -> Iterator[tuple[np.ndarr
         low = max(0, first - 2 * length)
         part = data[low * width:(first + _BLOCK + 2 * length) * width]
         hashes, held = _Hashes(part, width), len(part) // width
-        starts = np.arange(held - gram + 1)
-        grams = hashes.of(starts, starts + gram)
+        grams = hashes.every(gram)
         smallest = _sliding(grams, reach + 1, np.minimum, (1 << 64) - 1)
         padded = np.concatenate([np.zeros(reach, np.uint64), smallest, np.zeros(reach, np.uint64)])
         at = np.flatnonzero(_sliding(padded, reach + 1, np.maximum, 0) == grams)
@@ -203,16 +210,19 @@ def _digest(text: Column) -> Column:
 
 
 def _anchor_rows(texts: DataFrame, length: int, width: int) -> DataFrame:
+    """Anchors of all texts; ``size`` is that of the text, in symbols of ``width`` bytes."""
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["digest", "at", "start", "end", "anchor", "around"]
+        names = ["digest", "at", "size", "anchor", "around"]
         for batch in batches:
             digests, found = batch.column(0), []
             held = 0
             for row, value in enumerate(batch.column(1)):
                 body = value.as_buffer().to_pybytes()
-                for part in anchors(_word_hashes(body) if width == _WORD else body, length, width):
-                    found.append((np.full(len(part[0]), row), *part))
-                    held += len(part[0])
+                data = _word_hashes(body) if width == _WORD else body
+                for at, _, _, anchor, around in anchors(data, length, width):
+                    found.append((np.full(len(at), row), at, np.full(len(at), len(data) // width), anchor, around))
+                    held += len(at)
                 if held > 100_000 or row + 1 == len(digests) and held:
                     columns = [np.concatenate(c) for c in zip(*found)]
                     yield pa.RecordBatch.from_arrays(
@@ -220,7 +230,14 @@ def _anchor_rows(texts: DataFrame, length: int, width: int) -> DataFrame:
                         names=names)
                     found, held = [], 0
 
-    return texts.mapInArrow(scan, "digest binary, at long, start long, end long, anchor long, around long")
+    return texts.mapInArrow(scan, "digest binary, at long, size long, anchor long, around long")
+
+
+def _reach(length: int) -> tuple[Column, Column]:
+    """Start and end of the surroundings of an anchor."""
+    at = F.col("at")
+    return (F.greatest(F.lit(0), at - (length - _gram(length))).alias("start"),
+            F.least(at + length, F.col("size")).alias("end"))
 
 
 def _matched(surroundings: DataFrame, length: int, width: int, lot: int = 6000) -> DataFrame:
@@ -317,19 +334,31 @@ def _hashed_words(data: pd.Series) -> pd.Series:
     return data.map(_word_hashes)
 
 
+def _among(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
+    """``rows`` whose key is in ``keys``, which tells how many rows each key has as ``n``."""
+    on = list(on)
+    common = F.broadcast(keys.where(F.col("n") > COMMON).select(on))
+    return rows.join(common, on, "left_semi").unionByName(
+        rows.join(common, on, "left_anti").join(keys.select(on), on, "left_semi"))
+
+
 def _repeated(texts: DataFrame, distinct: DataFrame, length: int, width: int, frequent: int,
               crowded: int) -> tuple[DataFrame, DataFrame]:
-    """Surroundings of all anchors, and what is repeated in texts that differ, both as
-    (digest, start, end) in symbols of ``width`` bytes."""
+    """Anchors of all texts, and what is repeated in texts that differ as (digest, start,
+    end), in symbols of ``width`` bytes."""
     found = stored(_anchor_rows(texts.where(F.length("data") >= length).select("digest", "data"), length, width), "anchors")
-    kinds = stored(found.groupBy("anchor", "around").agg(
-        F.min(F.struct("digest", "at", "start", "end")).alias("one"), F.max(F.struct("digest", "at")).alias("last"))
-        .select("anchor", "around", "one", (F.struct("one.digest", "one.at") != F.col("last")).alias("several")),
+    again = stored(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-anchors")
+    places = stored(_among(found, again, "anchor"), "anchor-places")
+    kinds = stored(places.groupBy("anchor", "around").agg(
+        F.min(F.struct("digest", "at", "size")).alias("one"), F.max(F.struct("digest", "at")).alias("last"),
+        F.count(F.lit(1)).alias("n"))
+        .select("anchor", "around", "n", "one", (F.struct("one.digest", "one.at") != F.col("last")).alias("several")),
         "anchor-surroundings")
     shared = stored(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.bool_and("several").alias("known"))
                     .where("n > 1 and not known").select("anchor", "n"), "shared-anchors")
 
-    wanted = stored(kinds.join(shared, "anchor").select("anchor", "around", "n", "one.*")
+    wanted = stored(kinds.drop("n").join(shared, "anchor").select("anchor", "around", "n", "one.*")
+                    .select("digest", "anchor", "around", "n", "at", *_reach(length))
                     .groupBy("digest").agg(F.collect_list(F.struct("anchor", "around", "n", "at", "start", "end"))
                                            .alias("places")).join(distinct.select("digest", "first"), "digest"),
                     "wanted-surroundings")
@@ -337,12 +366,11 @@ def _repeated(texts: DataFrame, distinct: DataFrame, length: int, width: int, fr
                                 & F.col("t.doc").eqNullSafe(F.col("w.first"))).select(
         F.col("t.digest").alias("digest"), (_hashed_words("data") if width == _WORD else F.col("data")).alias("data"),
         "places").select("digest", "data", F.explode("places").alias("p"))
-    surroundings = stored(cut.select("digest", "p.*", F.substring(
+    surroundings = stored(cut.select("digest", "p.anchor", "p.around", "p.n", "p.at", "p.start", F.substring(
         "data", (F.col("p.start") * width + 1).cast("int"), ((F.col("p.end") - F.col("p.start")) * width).cast("int"))
         .alias("data")), "surroundings")
 
-    everywhere = kinds.where("several").select("anchor", "around")
-    covered = found.join(everywhere, ["anchor", "around"]).select("digest", "start", "end")
+    covered = _among(places, kinds.where("several"), "anchor", "around").select("digest", *_reach(length))
     covered = covered.unionByName(_matched(surroundings.where(F.col("n") <= frequent), length, width))
     many = surroundings.where(F.col("n") > frequent)
     if not many.isEmpty():
@@ -351,13 +379,14 @@ def _repeated(texts: DataFrame, distinct: DataFrame, length: int, width: int, fr
         rest = parts.where(F.col("n") > crowded)
         if not rest.isEmpty():
             covered = covered.unionByName(_counted(rest, length, width))
-    return found.select("digest", "start", "end"), covered
+    return found, covered
 
 
 def _repeated_words(texts: DataFrame, distinct: DataFrame, length: int, frequent: int, crowded: int) -> DataFrame:
     """(digest, n_repeated_words) of texts with a run of ``length`` words that also starts elsewhere."""
     found, covered = _repeated(texts, distinct, length, _WORD, frequent, crowded)
-    copies = found.join(distinct.where("copied").select("digest"), "digest")  # all their words are repeated
+    copies = found.groupBy("digest").agg(F.lit(0).cast("long").alias("start"), F.max("size").alias("end")).join(
+        distinct.where("copied").select("digest"), "digest")  # all their words are repeated
     spans = covered.unionByName(copies).groupBy("digest").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     nothing = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("at"))

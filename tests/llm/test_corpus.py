@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ledgerstream import session
 from ledgerstream.llm import repeated_passages as passages
 from ledgerstream.llm import token_files
 from ledgerstream.llm.mixing import mix_sources, repetition_rates
@@ -84,6 +85,32 @@ def test_short_repeated_passage_is_reported(spark, scratch):
     assert [(row["n_removed"], row["n_repeated_words"]) for row in rows] == [(0, 60), (0, 60), (0, 0)]
 
 
+def test_anchors_that_occur_once_are_stored_once(documents, monkeypatch):
+    rows = {}
+
+    def stored(frame, purpose):
+        table = session.stored(frame, purpose)
+        rows[purpose] = table.count()
+        return table
+
+    monkeypatch.setattr(passages, "stored", stored)
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdefgh", k=5000)) for _ in range(20)]
+    texts[1] += "-" + texts[0][1000:1600]
+    removed = repeated_passages(documents(texts)).where("n_removed > 0").collect()
+    assert sorted((row["doc_id"], row["n_removed"]) for row in removed) == [(0, 600), (1, 600)]
+    assert rows.pop("anchors") > 500
+    assert all(n <= len(texts) for n in rows.values())
+
+
+@pytest.mark.parametrize("length", [40, 7])
+def test_passages_of_common_anchors(documents, monkeypatch, length):
+    texts = pieces(9, 60)
+    expected = sorted(repeated_passages(documents(texts), length=length, words=9).collect())
+    monkeypatch.setattr(passages, "COMMON", 3)
+    assert sorted(repeated_passages(documents(texts), length=length, words=9).collect()) == expected
+
+
 def test_index_of_near_copies_grows_with_their_differences():
     rng = np.random.default_rng(3)
     rows = np.tile(rng.integers(0, 9, 90).astype(np.uint8), (300, 1))
